@@ -23,9 +23,9 @@ LONGEST_LEAD_DAYS = 7
 FEWEST_PAIRS = 30
 
 
-def plausible_days(daily: DataFrame) -> DataFrame:
-    """The daily rows of fuels sold by the litre that no mistyped price distorts."""
-    return daily.where(sold_by_litre() & is_plausible(MIN_PRICE) & is_plausible(MAX_PRICE))
+def is_plausible_day() -> Column:
+    """Whether a daily row is of a fuel sold by the litre, and no mistyped price distorts it."""
+    return sold_by_litre() & is_plausible(MIN_PRICE) & is_plausible(MAX_PRICE)
 
 
 def daily_by_region_filled(closes: DataFrame, stations: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def cycle_period(daily: DataFrame) -> DataFrame:
     """The lag in days at which each series best correlates with itself."""
     day = F.struct(F.unix_date("report_date").alias("day"), F.col(AVG_PRICE).cast("double").alias("price"))
     series = (
-        plausible_days(daily)
+        daily.where(is_plausible_day())
         .groupBy(SUBURB_FUEL)
         .agg(F.sort_array(F.collect_list(day)).alias("rows"))
         .select(*SUBURB_FUEL, F.col("rows.day").alias("days"), F.col("rows.price").alias("prices"))
@@ -167,7 +167,7 @@ def cycle_period(daily: DataFrame) -> DataFrame:
 
 def lead_lag(daily: DataFrame) -> DataFrame:
     """By how many days each series trails the whole market; negative if it leads."""
-    days = materialize(plausible_days(daily).select(*SUBURB_DAY, AVG_PRICE, "station_count"))
+    days = materialize(daily.where(is_plausible_day()).select(*SUBURB_DAY, AVG_PRICE, "station_count"))
     # In decimals, so that a market that never moves is exactly constant.
     total = F.sum(F.col(AVG_PRICE).cast("decimal(12,9)") * F.col("station_count")).cast("decimal(24,9)")
     shifted = (

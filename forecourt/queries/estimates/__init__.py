@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.market import Market
+from forecourt.models import anomalies, forecasts, pricing_styles, silent_prices, suburbs, troughs
 from forecourt.plans import sketches
 
 
@@ -20,3 +21,42 @@ def approx_active_stations(spark: SparkSession, location: str) -> DataFrame:
 def approx_heavy_reporters(spark: SparkSession, location: str) -> DataFrame:
     """The stations that flood the feed each day, with approximate counts."""
     return sketches.heavy_reporters(Market(spark, location).raw_prices)
+
+
+def forecast_suburb_price(spark: SparkSession, location: str) -> DataFrame:
+    """Each suburb's next daily average, forecast from its history and tested on the last four weeks."""
+    return forecasts.forecast_suburb_price(Market(spark, location).daily)
+
+
+def predict_price_hike(spark: SparkSession, location: str) -> DataFrame:
+    """The probability that a station's next close jumps by 10 cents or more, over the last four weeks."""
+    market = Market(spark, location)
+    return forecasts.predict_price_hike(market.closes, market.stations)
+
+
+def estimate_unreported_prices(spark: SparkSession, location: str) -> DataFrame:
+    """What a station charges after days of silence, estimated from its past and the stations around it."""
+    market = Market(spark, location)
+    return silent_prices.estimate_unreported_prices(market.closes, market.stations)
+
+
+def cluster_station_pricing(spark: SparkSession, location: str) -> DataFrame:
+    """Stations in four pricing styles, by how dear, how volatile and how active they are."""
+    market = Market(spark, location)
+    return pricing_styles.cluster_station_pricing(market.closes, market.stations)
+
+
+def infer_missing_suburb(spark: SparkSession, location: str) -> DataFrame:
+    """A suburb, from position and postcode, for stations whose address didn't parse."""
+    return suburbs.infer_missing_suburb(Market(spark, location).stations)
+
+
+def forecast_next_trough(spark: SparkSession, location: str) -> DataFrame:
+    """The date and price of the next cycle trough for each suburb and fuel."""
+    return troughs.forecast_next_trough(Market(spark, location).daily)
+
+
+def score_price_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    """How unlikely each reported price is, given the station's history, its neighbours and the cycle."""
+    market = Market(spark, location)
+    return anomalies.score_price_anomalies(market.prices, market.stations)
