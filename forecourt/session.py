@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.files import Folder
 
+_DEFAULTS = {
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
 
 def build_session(app_name: str = "forecourt", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the cluster."""
-    return SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def _shared_folder(spark: SparkSession) -> str:

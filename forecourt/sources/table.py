@@ -113,11 +113,17 @@ class Table:
 
     def obsolete_folders(self, keep_versions: int) -> list[str]:
         """The data folders that none of the newest versions uses. Ask while no write is running."""
+        if keep_versions < 1:
+            raise ValueError("The newest version must be kept")
         newest = self.version().number
         kept = [self.version(number) for number in range(max(1, newest - keep_versions + 1), newest + 1)]
-        in_use = {folder.split("/")[0] for state in kept for folders in state.folders.values() for folder in folders}
-        data = Folder(self.spark, f"{self.path}/data")
-        return [f"{data.path}/{name}" for name in data.names() if name not in in_use]
+        in_use = {folder for state in kept for folders in state.folders.values() for folder in folders}
+        live_writes = {folder.split("/")[0] for folder in in_use}
+        data, folders = Folder(self.spark, f"{self.path}/data"), []
+        for write in data.names() if newest else []:
+            parts = [f"{write}/{part}" for part in data.names(f"{write}/{_PERIOD}=*")]
+            folders += parts if write in live_writes else [write]
+        return [f"{data.path}/{folder}" for folder in folders if folder not in in_use]
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows if self._period is None else rows.withColumn(_PERIOD, self._period)

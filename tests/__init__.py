@@ -1 +1,5 @@
 """Tests of the library. All stations, prices and responses that they build are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 from forecourt.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import odd_market
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +34,8 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_location(spark, tmp_path_factory) -> str:
+    return odd_market.write(tmp_path_factory.mktemp("odd"), seed=1)

@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results with SQL run by DuckDB."""
 
 import json
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -90,6 +92,18 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def failing_once(owner: type, method: str):
+    """Expect the block to be stopped by a made-up failure of one method."""
+
+    def fail(*_args, **_kwargs):
+        raise InterruptedError("made-up failure")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, method, fail)
+        yield
+
+
 def defined_result(location: Path | str, name: str) -> pa.Table:
     """What the SQL definition ``name`` gives for the raw tables at ``location``."""
     with duckdb.connect() as connection:
@@ -108,10 +122,9 @@ def _comparable(table: pa.Table) -> pa.Table:
     return plain.sort_by([(field.name, "ascending") for field in order])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order. Only doubles may differ, and only by rounding."""
-    left = _comparable(actual.toArrow())
-    right = _comparable(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    left, right = (_comparable(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
     assert list(left.schema) == list(right.schema)
     assert left.num_rows == right.num_rows
     for name in left.column_names:
