@@ -110,11 +110,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the superseded folders of the tables and exports in a location. Nothing is deleted."""
-    folders = obsolete_snapshots(spark, Outputs(spark, args.location).exports)
+    """List the superseded files of the tables and exports in a location. Nothing is deleted."""
+    paths = obsolete_snapshots(spark, Outputs(spark, args.location).exports)
     for name in Folder(spark, args.location).names():
-        folders += Table(spark, f"{args.location}/{name}").obsolete_folders(args.keep)
-    print(*folders, sep="\n")
+        paths += Table(spark, f"{args.location}/{name}").obsolete_paths(args.keep)
+    for path in paths:
+        print(path)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,9 +7,7 @@ from forecourt.domain import PRICE_TYPE
 
 _BARE_NUMBER = r"\A[0-9.]+\z"
 _NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
-_DAY_OF_ANY_YEAR = r"(?:(?:0[1-9]|1\d|2[0-8])/(?:0[1-9]|1[0-2])|(?:29|30)/(?:0[13-9]|1[0-2])|31/(?:0[13578]|1[02]))"
-_PADDED_TIME = rf"\A{_DAY_OF_ANY_YEAR}/[1-9]\d\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
-_LOOSE_TIME = r"\A\s*(\d\d?/\d\d?/(?!0000)\d{4})\s+(\d\d?:\d\d?:\d\d?)\s*\z"
+_LOOSE_TIME = r"\A\s*(\d\d?/\d\d?/\d{4})\s+(\d\d?:\d\d?:\d\d?)\s*\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -44,18 +42,16 @@ def parse_finite_double(text: Column) -> Column:
 def parse_feed_time(text: Column, zone: str = "UTC") -> Column:
     """The instant that 'day/month/year hour:minute:second' names on a clock in ``zone``.
 
-    Nearly all times are fully padded, and are read by position, at a third of the cost of Spark's
-    parser. That gets the rest: unpadded fields, extra white space and leap days.
+    Unpadded fields and extra white space are accepted. Only those rare spellings pay for a
+    regular expression.
     """
-    characters = text.cast("binary")
-    day, month, year, hour, minute, second = (
-        F.substring(characters, start, length).cast("string").try_cast("int")
-        for start, length in ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2))
-    )
-    days = F.unix_date(F.make_date(year, month, day)).cast("bigint")
-    padded = F.timestamp_seconds(((days * 24 + hour) * 60 + minute) * 60 + second)
+    padded = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("dd/MM/yyyy HH:mm:ssX"))
     loose = F.try_to_timestamp(F.regexp_replace(text, _LOOSE_TIME, "$1 $2Z"), F.lit("d/M/yyyy H:m:sX"))
-    as_utc = F.when(text.rlike(_PADDED_TIME), padded).when(text.rlike(_LOOSE_TIME), loose)
+    year_exists = ~text.contains("/0000")
+    as_utc = F.when(
+        year_exists,
+        F.coalesce(F.when(F.octet_length(text) == 19, padded), F.when(text.rlike(_LOOSE_TIME), loose)),
+    )
     return as_utc if zone == "UTC" else F.to_utc_timestamp(as_utc, zone)
 
 

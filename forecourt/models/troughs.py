@@ -1,6 +1,6 @@
 """Predict when each suburb's price will next bottom out, and at what level."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.domain import AVG_PRICE, HIKE_CENTS, SUBURB_FUEL
@@ -17,66 +17,75 @@ _GRACE = 0.25
 def forecast_next_trough(daily: DataFrame) -> DataFrame:
     """One row per suburb and fuel with its next trough on or after ``as_of_date``, the newest date of all.
 
-    Cycles are counted on from the series' last trough. Their length, ``cycle_days``, is the median
-    over the suburb's fuels, since these cycle together and a thinly reported one misses troughs.
-    ``margin_days`` is how far those cycles typically were from it. A series that shows no cycle, as
-    is usual for diesel and gas, has no prediction.
+    Cycles of ``cycle_days`` are counted on from the series' last trough. That length is taken from
+    all the suburb's fuels, since they cycle together and a thinly reported one misses troughs.
+    ``regularity`` is the share of the series' past troughs that came within two days of such a
+    count, and says how far to trust the date. A series that shows no cycle, as is usual for diesel
+    and gas, has no prediction.
     """
-    series = materialize(_cycle_records(daily))
+    series = materialize(_trough_records(daily))
     cycle_days = F.col("cycle_days")
-    cycles_on = F.ceil(F.datediff("as_of_date", "last_trough_date") / cycle_days - _GRACE)
-    due = F.date_add("last_trough_date", F.round(F.greatest(cycles_on, F.lit(1)) * cycle_days).cast("int"))
-    return series.withColumn("as_of_date", series.agg(F.max("newest_date")).scalar()).select(
-        *SUBURB_FUEL,
-        "as_of_date",
-        "troughs_seen",
-        "last_trough_date",
-        *(
-            F.when(due.isNotNull(), value).alias(name)
-            for name, value in {
-                "cycle_days": cycle_days,
-                "predicted_date": F.greatest(due, "as_of_date"),
-                "margin_days": F.col("margin_days"),
-                "predicted_price": F.col("level"),
-            }.items()
-        ),
+    cycles_on = F.greatest(F.ceil(F.datediff("as_of_date", "last_trough_date") / cycle_days - _GRACE), F.lit(1))
+    due = F.date_add("last_trough_date", F.round(cycles_on * cycle_days).cast("int"))
+    on_time = F.filter("lengths", lambda days: F.abs(days - _whole_cycles(days, cycle_days) * cycle_days) <= 2)
+    return (
+        _with_cycle_days(series)
+        .withColumn("as_of_date", series.agg(F.max("newest_date")).scalar())
+        .select(
+            *SUBURB_FUEL,
+            "as_of_date",
+            "troughs_seen",
+            "last_trough_date",
+            cycle_days,
+            F.try_divide(F.size(on_time), F.size("lengths")).alias("regularity"),
+            F.when(due.isNotNull(), F.greatest(due, "as_of_date")).alias("predicted_date"),
+            F.when(due.isNotNull(), F.col("level")).alias("predicted_price"),
+        )
     )
 
 
 def with_cycle_troughs(daily: DataFrame) -> DataFrame:
-    """Add ``trough_date``, set on the lows that a rise of a hike's size follows within the week.
+    """Add ``trough_date``, set on the lows that a lasting rise of a hike's size follows within the week.
 
     Lesser lows are only the noise of different stations reporting on different days.
     """
     price = F.col("amount")
     before, after = suburb_series().rangeBetween(-TURNING_DAYS, -1), suburb_series().rangeBetween(1, TURNING_DAYS)
     lowest = (price < F.min(price).over(before)) & (price <= F.min(price).over(after))
-    return daily.withColumn("amount", F.when(is_plausible_day(), F.col(AVG_PRICE).cast("double"))).withColumn(
-        "trough_date", F.when(lowest & (F.max(price).over(after) - price >= HIKE_CENTS), F.col("report_date"))
-    )
+    rises = (F.max(price).over(after) - price >= HIKE_CENTS) & (F.avg(price).over(after) - price >= HIKE_CENTS / 2)
+    priced = daily.withColumn("amount", F.when(is_plausible_day(), F.col(AVG_PRICE).cast("double")))
+    return priced.withColumn("trough_date", F.when(lowest & rises, F.col("report_date")))
 
 
-def _cycle_records(daily: DataFrame) -> DataFrame:
+def _trough_records(daily: DataFrame) -> DataFrame:
+    """Per series: its last trough, the ``level`` of the recent ones and the ``lengths`` between all."""
     earlier = suburb_series().rowsBetween(Window.unboundedPreceding, -1)
-    troughs_from_here = F.count("trough_date").over(Window.partitionBy(*SUBURB_FUEL)) - F.count("trough_date").over(earlier)
-    is_recent = F.col("trough_date").isNotNull() & (troughs_from_here <= _TROUGHS_FOR_LEVEL)
-    series = (
+    troughs = F.count("trough_date")
+    is_recent = troughs.over(Window.partitionBy(*SUBURB_FUEL)) - troughs.over(earlier) <= _TROUGHS_FOR_LEVEL
+    return (
         with_cycle_troughs(daily)
         .withColumn("length", F.datediff("trough_date", F.max("trough_date").over(earlier)))
-        .withColumn("recent_level", F.when(is_recent, F.col("amount")))
+        .withColumn("recent_level", F.when(F.col("trough_date").isNotNull() & is_recent, F.col("amount")))
         .groupBy(SUBURB_FUEL)
         .agg(
             F.max("report_date").alias("newest_date"),
-            F.count("trough_date").alias("troughs_seen"),
+            troughs.alias("troughs_seen"),
             F.max("trough_date").alias("last_trough_date"),
             F.avg("recent_level").alias("level"),
             F.collect_list("length").alias("lengths"),
         )
     )
+
+
+def _with_cycle_days(series: DataFrame) -> DataFrame:
+    """Add the suburb's mean cycle length, counting a gap of about twice the median as two cycles."""
     pooled = F.sort_array(F.flatten(F.collect_list("lengths").over(Window.partitionBy("suburb"))))
-    lower, median, upper = (F.get("lengths", (F.size("lengths") * share).cast("int")) for share in (0.25, 0.5, 0.75))
-    return (
-        series.withColumn("lengths", pooled)
-        .withColumns({"cycle_days": median, "margin_days": (upper - lower) / 2})
-        .drop("lengths")
-    )
+    median = F.get("pooled", (F.size("pooled") / 2).cast("int"))
+    days = F.aggregate("pooled", F.lit(0.0), lambda total, length: total + length)
+    cycles = F.aggregate("pooled", F.lit(0.0), lambda total, length: total + _whole_cycles(length, median))
+    mean_length = F.when(F.col("troughs_seen") > 0, F.try_divide(days, cycles))
+    return series.withColumn("pooled", pooled).withColumn("cycle_days", mean_length)
+
+
+def _whole_cycles(days: Column, cycle_days: Column) -> Column:
+    return F.greatest(F.rint(days / cycle_days), F.lit(1.0))

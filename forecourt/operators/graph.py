@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 
 from forecourt.session import materialize
 
+# Following pointers joins only nodes, and saves steps that would each shuffle all edges.
+_POINTER_JUMPS = 2
+
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, equal on exactly those rows whose nodes a chain of edges links.
 
     Edges have no direction, and a node on none is a component of its own. The method is
-    randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into whichever of
-    itself and its neighbours has the least hash. That shrinks the graph by a constant factor,
-    so even a long chain takes a logarithmic number of steps, and no step lists a node's neighbours.
+    randomised contraction (Bögeholz, Brand and Todor, 2020): each node points to whichever of
+    itself and its neighbours has the least hash, and nodes whose pointers lead to the same node
+    merge. That shrinks the graph by a constant factor, so even a long chain takes a logarithmic
+    number of steps, and no step lists a node's neighbours.
     """
     edges = _simplified(edges)
     merges = []
     while not edges.isEmpty():
-        merged_into = materialize(_least_neighbours(edges, seed=len(merges)))
+        merged_into = materialize(_merges(edges, seed=len(merges)))
         merges.append(merged_into)
         edges = _simplified(_renamed(_renamed(edges, "source", merged_into), "target", merged_into))
     rows = rows.withColumn("component", F.col(node))
@@ -39,10 +43,15 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ends.where("source != target").distinct())
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node, as ``_old``, with the node ``_new`` that a few pointers in a row lead it to."""
     ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in edges.columns)
     offers = edges.select(F.explode(F.array("source", "target")).alias("_old"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("_old").agg(F.min("offer")["end"].alias("_new"))
+    pointers = offers.groupBy("_old").agg(F.min("offer")["end"].alias("_new"))
+    reached = pointers.toDF("start", "node")
+    for _ in range(_POINTER_JUMPS):
+        reached = _renamed(reached, "node", pointers)
+    return reached.toDF("_old", "_new")
 
 
 def _renamed(rows: DataFrame, node: str, merged_into: DataFrame) -> DataFrame:

@@ -24,11 +24,17 @@ def in_chunks(rows: DataFrame, keys: Sequence[str], chunk: Column) -> DataFrame:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    columns: Sequence[str],
+    where: Column | None = None,
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the row before, null on a series' first row.
 
-    ``order`` must not tie within a series.
+    ``order`` must not tie within a series. ``where`` filters the result; giving it here lets most
+    unwanted rows be dropped before the seams are shuffled.
     """
     within = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     # The first and last rows of all chunks share the null lane, where the row before a first row
@@ -36,11 +42,14 @@ def with_previous(
     across = Window.partitionBy(*keys, "_lane").orderBy(*order)
     carried = F.struct(*columns)
     interior = F.col("previous").isNotNull() & F.col("_followed")
+    wanted = F.lit(True) if where is None else where
     return (
         rows.withColumn("_chunk", chunk)
         .withColumns({"previous": F.lag(carried).over(within), "_followed": F.lead(F.lit(True)).over(within)})
         .withColumn("_lane", F.when(interior, F.col("_chunk")))
+        .where(F.col("_lane").isNull() | wanted)
         .withColumn("previous", F.coalesce("previous", F.lag(carried).over(across)))
+        .where(wanted)
         .drop("_chunk", "_followed", "_lane")
     )
 

@@ -11,12 +11,15 @@ from forecourt.functions.clock import HOUR, period_number, utc_date
 from forecourt.functions.parsing import parse_feed_time, parse_price
 from forecourt.operators.keyed import greatest_per_key, union_all
 from forecourt.operators.series import with_previous, with_running_total
+from forecourt.plans.upserts import stored_matches
 from forecourt.session import materialize
 from forecourt.sources import responses
 from forecourt.sources.raw import PRICE_KEY
 from forecourt.sources.responses import ARRIVAL_ORDER, OK
 
 SNAPSHOT, DELTA = "snapshot", "delta"
+# The feed's allowance of calls for each subscription.
+CALLS_PER_MONTH, CALLS_PER_MINUTE = 2500, 5
 
 
 def with_numeric_price(rows: DataFrame) -> DataFrame:
@@ -91,19 +94,43 @@ def schedule_audit(opened: DataFrame) -> DataFrame:
     )
 
 
+def call_budget(*payloads: DataFrame) -> DataFrame:
+    """Per feed and UTC month: its calls of all kinds against the allowance.
+
+    ``projected_calls`` is a whole month at the pace from the first to the last day with a call.
+    """
+    calls = union_all(table.select("payload_id", "feed_id", "fetched_at").distinct() for table in payloads)
+    days_active = F.datediff(F.max("date"), F.min("date")) + 1
+    return (
+        calls.groupBy("feed_id", utc_date("fetched_at").alias("date"), period_number("fetched_at", 60))
+        .count()
+        .groupBy("feed_id", F.trunc("date", "month").alias("month_start"))
+        .agg(
+            F.sum("count").alias("calls"),
+            (F.sum("count") * F.day(F.last_day(F.max("date"))) / days_active).alias("projected_calls"),
+            F.max("count").alias("busiest_minute_calls"),
+        )
+        .withColumn(
+            "over_allowance",
+            (F.col("projected_calls") > CALLS_PER_MONTH) | (F.col("busiest_minute_calls") > CALLS_PER_MINUTE),
+        )
+    )
+
+
 def price_corrections(raw_prices: DataFrame, elements: DataFrame) -> DataFrame:
     """The elements that gave an already known station, fuel and time another price."""
     arrivals = with_numeric_price(elements.dropna(subset=PRICE_KEY)).select(*PRICE_KEY, *ARRIVAL_ORDER, "price")
-    versions = with_previous(arrivals, PRICE_KEY, ARRIVAL_ORDER, period_number("fetched_at", HOUR), ["price"])
     repeats = F.col("previous").isNotNull() & F.col("price").eqNullSafe(F.col("previous.price"))
-    stored = raw_prices.select(*PRICE_KEY, F.struct("price").alias("stored"))
+    versions = materialize(
+        with_previous(arrivals, PRICE_KEY, ARRIVAL_ORDER, period_number("fetched_at", HOUR), ["price"], where=~repeats)
+    )
+    stored = stored_matches(raw_prices, versions).select(*PRICE_KEY, F.struct("price").alias("stored"))
     # Only a key's first arrival is compared with the stored row.
     before = F.coalesce(
         "previous", F.when(F.col("stored").isNotNull(), F.struct(parse_price(F.col("stored.price")).alias("price")))
     )
     return (
-        versions.where(~repeats)
-        .join(stored, PRICE_KEY, "left")
+        versions.join(stored, PRICE_KEY, "left")
         .withColumn("previous", before)
         .where(F.col("previous").isNotNull() & ~repeats)
         .select(
@@ -120,18 +147,16 @@ def price_corrections(raw_prices: DataFrame, elements: DataFrame) -> DataFrame:
 def missed_by_deltas(raw_prices: DataFrame, opened: DataFrame) -> DataFrame:
     """New prices that a snapshot brought in although good deltas had been fetched since they were set."""
     good = materialize(opened.where(F.col("status") == OK).drop("body"))
-    first_seen = (
+    reported_at = parse_feed_time(F.col("lastupdated")).alias(UPDATED_AT)
+    debuts = materialize(
         responses.PRICES.elements(good)
         .dropna(subset=PRICE_KEY)
         .groupBy(PRICE_KEY)
         .agg(F.min(F.struct(*ARRIVAL_ORDER, "feed_id", "endpoint")).alias("first"))
         .where(F.col("first.endpoint") == SNAPSHOT)
-    )
-    reported_at = parse_feed_time(F.col("lastupdated")).alias(UPDATED_AT)
-    new_keys = first_seen.join(raw_prices, PRICE_KEY, "left_anti").select(
-        *PRICE_KEY, reported_at, "first.feed_id", "first.payload_id", "first.fetched_at"
-    )
-    late = materialize(new_keys).where(F.col(UPDATED_AT) < F.col("fetched_at"))
+        .select(*PRICE_KEY, reported_at, "first.feed_id", "first.payload_id", "first.fetched_at")
+    ).where(F.col(UPDATED_AT) < F.col("fetched_at"))
+    late = materialize(debuts.join(stored_matches(raw_prices, debuts), PRICE_KEY, "left_anti"))
 
     # A feed's deltas are counted along its timeline, and the count is read off where each wait
     # starts and ends. At one instant a wait ends first and starts last, so both ends are open.

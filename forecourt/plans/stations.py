@@ -25,8 +25,11 @@ def detail_changes(elements: DataFrame) -> DataFrame:
     """The sightings at which a station first appears or differs from the sighting before."""
     last_mentions = greatest_per_key(elements.dropna(subset="code"), ["code", "payload_id"], ["position"])
     sightings = stage_stations(last_mentions, *_SIGHTING_ORDER)
-    compared = with_previous(sightings, ["stationcode"], _SIGHTING_ORDER, period_number("fetched_at", HOUR), _TRACKED)
-    return materialize(compared.where(~F.col("previous").eqNullSafe(F.struct(*_TRACKED))).drop("previous"))
+    differs = ~F.col("previous").eqNullSafe(F.struct(*_TRACKED))
+    changes = with_previous(
+        sightings, ["stationcode"], _SIGHTING_ORDER, period_number("fetched_at", HOUR), _TRACKED, where=differs
+    )
+    return materialize(changes.drop("previous"))
 
 
 def history(changes: DataFrame) -> DataFrame:

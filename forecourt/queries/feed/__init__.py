@@ -9,6 +9,7 @@ from forecourt.market import Market
 from forecourt.plans import feed
 from forecourt.session import scratch_folder
 from forecourt.sources import raw, responses
+from forecourt.sources.landing import read_payloads
 from forecourt.streaming.ingest import ingest
 from forecourt.streaming.runner import await_all
 
@@ -60,6 +61,19 @@ def sync_feed_stream(spark: SparkSession, location: str) -> DataFrame:
     return prices.join(stations, "stationcode", "left")
 
 
+def sync_rejects(spark: SparkSession, location: str) -> DataFrame:
+    """What a sync refuses to apply: each failed response, and each element that lacks its key."""
+    store = RawStore(spark, scratch_folder(spark))
+    store.sync(location)
+    return store.rejects()
+
+
+def feed_call_budget(spark: SparkSession, location: str) -> DataFrame:
+    """Each feed's calls per month against its allowance, to warn before calls are refused."""
+    tables = (raw.PRICE_PAYLOADS, raw.REFERENCE_PAYLOADS)
+    return feed.call_budget(*(read_payloads(spark, location, name) for name in tables))
+
+
 def sync_schedule_audit(spark: SparkSession, location: str) -> DataFrame:
     """Check that each feed took a snapshot first on every UTC day, and only deltas after it."""
     return feed.schedule_audit(Market(spark, location).price_responses)

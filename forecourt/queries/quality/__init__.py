@@ -12,7 +12,10 @@ from forecourt.sources import raw
 
 
 def quality_report(spark: SparkSession, location: str) -> DataFrame:
-    """Pass, warn or error for each of the 34 checks on the two staged and three derived tables."""
+    """Pass, warn or error for each of the 34 checks on the two staged and three derived tables.
+
+    To fail on errors and not on warnings, pass its rows to ``jobs.refresh.raise_on_errors``.
+    """
     return quality.quality_report(_checked_tables(Market(spark, location)))
 
 
@@ -50,6 +53,11 @@ def check_accepted_range(spark: SparkSession, location: str) -> DataFrame:
     return quality.implausible_values({LATEST: market.latest, DAILY: market.daily})
 
 
+def check_has_rows(spark: SparkSession, location: str) -> DataFrame:
+    """The size of each derived table and whether it is empty, which every other check would let pass."""
+    return quality.emptiness(_checked_tables(Market(spark, location)))
+
+
 def row_count_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Account for every raw price row on its way to the daily table, so that a loss shows as a gap."""
     market = Market(spark, location)

@@ -1,14 +1,15 @@
 """Session set-up, and working storage that outlives the loss of an executor."""
 
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.files import Folder
+from forecourt.sources.files import TemporaryFolder
 
 _DEFAULTS = {
     # Recording the Python call site of every column makes building a plan several times slower.
@@ -17,6 +18,8 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(app_name: str = "forecourt", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the cluster."""
@@ -36,12 +39,21 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in shared storage that lasts until the application ends."""
-    folder = Folder(spark, f"{_shared_folder(spark)}/forecourt-{uuid.uuid4().hex}")
-    folder.create_until_exit()
+    """Make a new, empty folder in shared storage. It lasts until its scope or the application ends."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, as a long-lived job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and return them without their lineage.
 
@@ -57,5 +69,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -51,10 +51,16 @@ class Folder:
         if not self._system.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
-    def create_until_exit(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        folder = self._to_path(self.path)
-        if self._system.exists(folder):
-            raise FileExistsError(self.path)
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
+
+class TemporaryFolder(Folder):
+    """A new folder with a name of its own inside ``parent``, removed at the latest on exit."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/forecourt-{uuid.uuid4().hex}")
+        self._made = self._to_path(self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

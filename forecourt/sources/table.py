@@ -6,8 +6,8 @@ folder, and a small JSON file, published last, says which folders make up the ta
     <table>/data/<write id>/period=2026-05/part-....parquet
     <table>/versions/0000000007.json
 
-A table has one writer at a time; of two that overlap, the later fails. Nothing is ever deleted:
-``obsolete_folders`` lists what a retention job may remove.
+A table is meant to have one writer at a time; a write that finds itself overtaken by another fails.
+Nothing is ever deleted: ``obsolete_paths`` lists what a retention job may remove.
 """
 
 import json
@@ -36,6 +36,9 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
 
+    def fragmented_periods(self) -> list[str]:
+        return [period for period, folders in self.folders.items() if len(folders) >= _FOLDERS_BEFORE_COMPACTION]
+
 
 class Table:
     """A table at ``path``, split by the text expression ``period`` if one is given.
@@ -83,9 +86,8 @@ class Table:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored so that they need not be computed again."""
         base = self.version()
-        crowded = [period for period, folders in base.folders.items() if len(folders) >= _FOLDERS_BEFORE_COMPACTION]
-        if crowded:
-            self._commit(base, self._labelled(self.read(crowded)), crowded, base.note)
+        if fragmented := base.fragmented_periods():
+            self._commit(base, self._labelled(self.read(fragmented)), fragmented, base.note)
             base = self.version()
         return self._commit(base, self._clustered(rows), [], base.note)
 
@@ -94,15 +96,15 @@ class Table:
     ) -> None:
         """Remove the stored rows whose key is in ``replacing`` (by default ``rows``); add ``rows``.
 
-        Only the periods of ``replacing`` are read and rewritten. It is evaluated more than once,
-        so it should be cheap to read, and it must cover the keys of ``rows``.
+        Only the periods of ``replacing`` are read and rewritten; rows of other periods are appended.
+        It must cover every stored key of ``rows``, and be cheap to read, since it is read twice.
         """
         base = self.version()
         if not base.number:
             self._commit(base, self._clustered(rows), [], note)
             return
         replacing = rows if replacing is None else replacing
-        periods = self.periods_of(replacing)
+        periods = {*self.periods_of(replacing), *base.fragmented_periods()}
         kept = without_keys(self.read(periods, base.number), replacing, keys)
         self._commit(base, self._labelled(kept).unionByName(self._clustered(rows)), periods, note)
 
@@ -111,19 +113,22 @@ class Table:
         surviving = changes.where(changes["change_type"] != DELETED).drop("change_type")
         self.merge(surviving, keys, replacing=changes, note=note)
 
-    def obsolete_folders(self, keep_versions: int) -> list[str]:
-        """The data folders that none of the newest versions uses. Ask while no write is running."""
+    def obsolete_paths(self, keep_versions: int) -> list[str]:
+        """The files of older versions, and the folders that only they use. Ask while no write runs."""
         if keep_versions < 1:
             raise ValueError("The newest version must be kept")
-        newest = self.version().number
-        kept = [self.version(number) for number in range(max(1, newest - keep_versions + 1), newest + 1)]
+        names = self._versions.names("*.json")
+        kept = [self.version(int(name.removesuffix(".json"))) for name in names[-keep_versions:]]
         in_use = {folder for state in kept for folders in state.folders.values() for folder in folders}
         live_writes = {folder.split("/")[0] for folder in in_use}
         data, folders = Folder(self.spark, f"{self.path}/data"), []
-        for write in data.names() if newest else []:
+        for write in data.names() if kept else []:
             parts = [f"{write}/{part}" for part in data.names(f"{write}/{_PERIOD}=*")]
             folders += parts if write in live_writes else [write]
-        return [f"{data.path}/{folder}" for folder in folders if folder not in in_use]
+        return [
+            *(f"{self._versions.path}/{name}" for name in names[:-keep_versions]),
+            *(f"{data.path}/{folder}" for folder in folders if folder not in in_use),
+        ]
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows if self._period is None else rows.withColumn(_PERIOD, self._period)
@@ -133,7 +138,9 @@ class Table:
         return rows if self._period is None else self._labelled(rows).hint("rebalance", _PERIOD)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+        # The limit tells the optimizer that there are no rows, so that it drops joins with them.
+        return rows if folders else rows.limit(0)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write labelled rows where no reader looks yet, and return each period's folder."""

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.domain import STATION_FUEL, SUBURB_DAY
 from forecourt.jobs.outputs import monthly_table
+from forecourt.operators.keyed import with_keys
 from forecourt.plans import deltas, marts
 from forecourt.plans.staging import stage_prices
 from forecourt.session import materialize
@@ -38,9 +39,12 @@ def maintain_daily(
     daily, closes = monthly_table(spark, path), monthly_table(spark, f"{path}_closes")
 
     def apply(prices: DataFrame, _batch_id: int) -> None:
-        arrived = closes.append(marts.daily_close(prices))
-        touched = marts.at_stations(arrived, stations, "suburb").select(SUBURB_DAY).distinct()
-        candidates = closes.read(closes.periods_of(arrived))
-        daily.merge(deltas.daily_rows(candidates, stations, touched), SUBURB_DAY, replacing=touched)
+        before = closes.version().number
+        reports = arrived = deltas.with_daily_key(closes.append(marts.daily_close(prices)), stations)
+        touched = arrived.select(SUBURB_DAY).distinct()
+        if before:
+            earlier = deltas.with_daily_key(closes.read(closes.periods_of(arrived), before), stations)
+            reports = arrived.unionByName(with_keys(earlier, touched, SUBURB_DAY))
+        daily.merge(deltas.daily_rows(reports), SUBURB_DAY, replacing=touched)
 
     return start(stage_prices(raw_prices), apply, checkpoint, every)

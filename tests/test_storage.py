@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs.archive import PriceArchive
 from forecourt.plans.staging import stage_prices
-from forecourt.session import materialize, scratch_folder
+from forecourt.session import concurrently, materialize, scratch_folder, scratch_scope
 from forecourt.sources import table as table_module
 from forecourt.sources.csv_export import obsolete_snapshots, read_snapshot, write_snapshot
 from forecourt.sources.files import Folder
@@ -77,16 +77,16 @@ def test_appends_are_compacted_without_loss(spark, table, monkeypatch):
 def test_only_unused_folders_are_obsolete(table):
     first = Path(table.path, "data", table.version().folders["05"][0]).parent
     table.replace(table.read(), ["05"])
-    assert table.obsolete_folders(keep_versions=2) == []
-    assert table.obsolete_folders(keep_versions=1) == [str(first / "period=05")]
+    assert table.obsolete_paths(keep_versions=2) == []
+    assert table.obsolete_paths(keep_versions=1) == [f"{table.path}/versions/0000000001.json", f"{first}/period=05"]
     table.replace(table.read())
-    assert str(first) in table.obsolete_folders(keep_versions=1)
+    assert str(first) in table.obsolete_paths(keep_versions=1)
     assert first.exists()
 
 
 def test_a_folder_that_is_no_table_has_nothing_obsolete(spark, tmp_path):
     (tmp_path / "data" / "precious").mkdir(parents=True)
-    assert Table(spark, str(tmp_path)).obsolete_folders(keep_versions=1) == []
+    assert Table(spark, str(tmp_path)).obsolete_paths(keep_versions=1) == []
 
 
 def test_one_archived_month_can_be_replaced_alone(spark, tmp_path):
@@ -161,6 +161,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        within = [scratch_folder(spark), *concurrently(spark, lambda: scratch_folder(spark))]
+    after = scratch_folder(spark)
+    assert [Path(folder).exists() for folder in (before, *within, after)] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
