@@ -8,6 +8,7 @@ Only rows in adjacent grid cells ever meet. A cell can still hold a third of all
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from forecourt.functions.clock import HOUR, period_number
 from forecourt.operators.keyed import union_all
 from forecourt.session import materialize
 
-# A box is cut into this many parts along each axis. A power of two, so that grids nest exactly.
-_CUTS = 8
 _SMALLEST_BOX_KM = 1e-6
 _WHOLE_GLOBE_KM = 16384.0
+# More than any error in a computed distance.
+_ROUNDING_KM = 1e-9
 # Distances that agree to this many decimal places of a kilometre are a tie.
 _TIE_PLACES = 6
 
@@ -69,19 +70,25 @@ def summarise_within(
     expression over it. The sites of a group are also all within ``km`` of each other.
     """
     reach = geo.chord_spanning(km)
-    spots = sites.groupBy(*by, "position").agg(F.count("*").alias("site_count"), F.min(least).alias("least"))
+    spots = materialize(
+        sites.groupBy(*by, "position").agg(F.count("*").alias("site_count"), F.min(least).alias("least"))
+    )
     summary = [F.sum("site_count").alias("site_count"), F.min("least").alias("least")]
-    *box_layers, spot_layer = _layers(materialize(spots), by, 2 * km, box_size, summary)
+    # An ordinary town is compared directly. In a crowd, every box on the rim of a probe's circle
+    # has to be opened, so boxes are made much smaller than a town.
+    sides = _box_sides(spots, by, 2 * km, cuts=4, top_size=box_size, leaf_size=max(box_size // 32, 1))
+    *box_layers, spot_layer = _layers(spots, by, sides, summary)
 
     here = F.col("position")
-    settled = (_farthest_corner(here) <= reach) & (geo.chord(F.col("_low"), F.col("_high")) <= reach)
+    gap, radius = geo.chord(here, F.col("_centre")), F.col("_radius")
+    settled = gap <= F.when(2 * radius <= reach, reach - radius).otherwise(-1.0)
     frontier = _dealt_out(probes, probes.columns).withColumn("_parent", F.explode(geo.cells_around(here, 2 * km)))
     groups = []
     for layer in box_layers:
-        in_reach = frontier.join(layer, [*by, "_parent"]).where(_nearest_corner(here) <= reach)
-        groups.append(in_reach.where(settled))
-        frontier = in_reach.where(~settled).select(*probes.columns, F.col("_box").alias("_parent"))
-    groups.append(frontier.join(spot_layer, [*by, "_parent"]).where(geo.chord(here, F.col("_low")) <= reach))
+        boxes = _contents(frontier, layer, by)
+        groups.append(boxes.where(settled))
+        frontier = boxes.where((gap <= reach + radius) & ~settled).select(*probes.columns, F.col("_box").alias("_parent"))
+    groups.append(_contents(frontier, _dealt_out(spot_layer, [*by, "_parent"]), by).where(gap <= reach))
     return union_all(group.select(*probes.columns, "site_count", "least") for group in groups)
 
 
@@ -107,21 +114,23 @@ def nearest(probes: DataFrame, sites: DataFrame, by: Sequence[str] = (), box_siz
         .select(*by, "position", site.alias("_first"), site.alias("_last"))
     )
     summary = [F.min("_first").alias("_first"), F.max("_last").alias("_last")]
-    *box_layers, spot_layer = _layers(spots, by, _WHOLE_GLOBE_KM, box_size, summary)
+    sides = _box_sides(spots, by, _WHOLE_GLOBE_KM, cuts=8, top_size=box_size, leaf_size=box_size)
+    *box_layers, spot_layer = _layers(spots, by, sides, summary)
 
     here, probe = F.col("position"), [*by, "id", "label", "position"]
     candidate = F.coalesce(*(F.when(end["label"] != F.col("label"), end) for end in map(F.col, ("_first", "_last"))))
+    at_least = geo.chord(here, F.col("_centre")) - F.col("_radius")
     best_so_far = F.min(geo.chord(here, candidate["position"])).over(Window.partitionBy("id", *by))
     frontier = _dealt_out(probes, ["id"]).select(*probe, geo.cell(here, _WHOLE_GLOBE_KM).alias("_parent"))
     for layer in box_layers:
         frontier = (
-            frontier.join(layer, [*by, "_parent"])
+            _contents(frontier, layer, by)
             .where(candidate.isNotNull())
-            .select(*probe, "_box", _nearest_corner(here).alias("_at_least"), best_so_far.alias("_at_most"))
+            .select(*probe, "_box", at_least.alias("_at_least"), best_so_far.alias("_at_most"))
             .where(F.col("_at_least") <= F.col("_at_most") + 2 * 10.0**-_TIE_PLACES)
             .select(*probe, F.col("_box").alias("_parent"))
         )
-    distance = geo.distance_km(here, F.col("_low"))
+    distance = geo.distance_km(here, F.col("_centre"))
     ranked = F.struct(
         F.floor(distance * 10**_TIE_PLACES + 0.5).alias("rounded"),
         F.col("_first.id").alias("site_id"),
@@ -129,7 +138,7 @@ def nearest(probes: DataFrame, sites: DataFrame, by: Sequence[str] = (), box_siz
         distance.alias("distance_km"),
     )
     return (
-        frontier.join(spot_layer, [*by, "_parent"])
+        _contents(frontier, spot_layer, by)
         .where(candidate.isNotNull())
         .groupBy(*by, "id")
         .agg(F.min(ranked).alias("best"))
@@ -137,49 +146,53 @@ def nearest(probes: DataFrame, sites: DataFrame, by: Sequence[str] = (), box_siz
     )
 
 
-def _dealt_out(probes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spread probes over a fixed number of tasks. Each meets many sites, which AQE cannot foresee."""
-    return probes.repartition(int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def _dealt_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread rows over a fixed number of tasks. Each will meet many others, which AQE cannot foresee."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def _layers(
-    spots: DataFrame, by: Sequence[str], top_km: float, box_size: int, summary: Sequence[Column]
-) -> list[DataFrame]:
-    """Ever finer summaries of ``spots``, down to where no box holds more than ``box_size``.
+def _box_sides(
+    spots: DataFrame, by: Sequence[str], top_km: float, cuts: int, top_size: int, leaf_size: int
+) -> list[float]:
+    """The sides of ever finer grids, from ``top_km`` down to one whose cells hold ``leaf_size`` at most.
 
-    A row is a box with its bounds ``_low`` and ``_high`` and the ``_parent`` it lies in. The first
-    layer's parents are grid cells of side ``top_km``; the last layer is the spots themselves.
+    The top grid is not cut at all if none of its cells holds more than ``top_size``. ``cuts`` is
+    a power of two, so that the grids nest exactly.
     """
-    here = F.col("position")
     sides = [float(top_km)]
     while sides[-1] > _SMALLEST_BOX_KM:
-        sides.append(sides[-1] / _CUTS)
-    finest_crowded = (
-        spots.select(*by, "position", F.explode(F.lit(sides[:-1])).alias("side"))
-        .groupBy(*by, "side", geo.cell(here, F.col("side")))
-        .count()
-        .agg(F.min(F.when(F.col("count") > box_size, F.col("side"))))
-        .first()[0]
-    )
-    depth = 0 if finest_crowded is None else sides.index(finest_crowded) + 1
+        sides.append(sides[-1] / cuts)
+
+    def finest_crowded(among: list[float], size: int) -> float | None:
+        placed = spots.select(*by, "position", F.explode(F.lit(among)).alias("side"))
+        cells = placed.groupBy(*by, "side", geo.cell(F.col("position"), F.col("side"))).count()
+        return cells.where(F.col("count") > size).agg(F.min("side")).first()[0]
+
+    if top_size > leaf_size and finest_crowded(sides[:1], top_size) is None:
+        return sides[:1]
+    crowded = finest_crowded(sides[:-1], leaf_size)
+    return sides[: 1 if crowded is None else sides.index(crowded) + 2]
+
 
+def _layers(spots: DataFrame, by: Sequence[str], sides: Sequence[float], summary: Sequence[Column]) -> list[DataFrame]:
+    """One layer per grid: what each of its cells, the ``_parent``, holds.
+
+    That is boxes of the next grid, each with its ``summary`` and the ``_centre`` and ``_radius`` of
+    a ball around its spots, and in the last layer the spots themselves.
+    """
+    here = F.col("position")
     low, high = (F.struct(*(bound(here[axis]).alias(axis) for axis in geo.AXES)) for bound in (F.min, F.max))
+    centre = F.struct(*(((low[axis] + high[axis]) / 2).alias(axis) for axis in geo.AXES))
+    ball = [centre.alias("_centre"), (geo.chord(low, high) / 2 + _ROUNDING_KM).alias("_radius")]
     boxes = [
-        spots.groupBy(*by, geo.cell(here, side).alias("_parent"), geo.cell(here, side / _CUTS).alias("_box")).agg(
-            low.alias("_low"), high.alias("_high"), *summary
-        )
-        for side in sides[:depth]
+        spots.groupBy(*by, geo.cell(here, side).alias("_parent"), geo.cell(here, finer).alias("_box")).agg(*ball, *summary)
+        for side, finer in pairwise(sides)
     ]
-    return [*boxes, spots.withColumn("_parent", geo.cell(here, sides[depth])).withColumnRenamed("position", "_low")]
-
-
-def _nearest_corner(here: Column) -> Column:
-    """No site in the box is nearer than this."""
-    low, high = F.col("_low"), F.col("_high")
-    return geo.length(*(F.greatest(low[axis] - here[axis], here[axis] - high[axis], F.lit(0.0)) for axis in geo.AXES))
+    return [*boxes, spots.withColumn("_parent", geo.cell(here, sides[-1])).withColumnRenamed("position", "_centre")]
 
 
-def _farthest_corner(here: Column) -> Column:
-    """No site in the box is farther than this."""
-    low, high = F.col("_low"), F.col("_high")
-    return geo.length(*(F.greatest(here[axis] - low[axis], high[axis] - here[axis]) for axis in geo.AXES))
+def _contents(frontier: DataFrame, layer: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each probe with what its ``_parent`` holds."""
+    # This coalesce moves no rows. It keeps Spark from fusing the joins of all layers into one
+    # method, which would be too long for the JVM to compile and run many times slower.
+    return frontier.coalesce(2**31 - 1).join(layer, [*by, "_parent"])

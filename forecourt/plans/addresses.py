@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import STATE_NAMES, STATES
 from forecourt.functions import address
+from forecourt.functions.parsing import evaluated_once
 
 _COUNTRY = ", AU"
 _ENDING = rf" (?:{'|'.join(STATES + STATE_NAMES)}) (\d{{4}})\z"
@@ -35,8 +36,8 @@ def repair_suburbs(stations: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(address.normalised(F.col("address")), rf"{_COUNTRY}\z", "")
     place = F.rtrim(F.regexp_replace("text", _ENDING, ""), F.lit(", "))
-    split = stations.select("stationcode", "suburb", text.alias("text")).select(
-        "stationcode", "suburb", address.captured(F.col("text"), _ENDING).alias("postcode"), place.alias("place")
+    split = stations.select("stationcode", "suburb", evaluated_once(text=text)).select(
+        "stationcode", "suburb", evaluated_once(postcode=address.captured(F.col("text"), _ENDING), place=place)
     )
     marked = F.col("postcode").isNotNull() & F.col("place").contains(",")
     split = split.withColumn("after_comma", F.when(marked, address.last_part(F.col("place"))))

@@ -58,7 +58,8 @@ def usable_reports(prices: DataFrame) -> DataFrame:
 def stage_stations(raw_stations: DataFrame, *carried: str) -> DataFrame:
     """Typed stations, with suburb, postcode and coordinates, then any ``carried`` raw columns."""
     point = parse_json_object(F.col("location"), "latitude: string, longitude: string")
-    return raw_stations.where(F.col("code").isNotNull()).select(
+    coded = raw_stations.where(F.col("code").isNotNull())
+    return coded.withColumn("point", point).select(
         station_key("code"),
         "brand",
         F.col("name").alias("station_name"),
@@ -66,7 +67,7 @@ def stage_stations(raw_stations: DataFrame, *carried: str) -> DataFrame:
         "state",
         address.suburb(F.col("address")).alias("suburb"),
         address.postcode(F.col("address")).alias("postcode"),
-        parse_finite_double(point["latitude"]).alias("latitude"),
-        parse_finite_double(point["longitude"]).alias("longitude"),
+        parse_finite_double(F.col("point.latitude")).alias("latitude"),
+        parse_finite_double(F.col("point.longitude")).alias("longitude"),
         *carried,
     )
