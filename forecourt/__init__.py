@@ -1,3 +1 @@
 """Fuel-price analytics on Spark: from landed feed responses to tables, checks and dashboards."""
-
-__version__ = "0.1.0"

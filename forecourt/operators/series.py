@@ -18,11 +18,6 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def in_chunks(rows: DataFrame, keys: Sequence[str], chunk: Column) -> DataFrame:
-    """Add the column ``chunk`` and bring each chunk together, for several steps on one shuffle."""
-    return rows.withColumn("chunk", chunk).repartition(*keys, "chunk")
-
-
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

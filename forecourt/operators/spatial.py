@@ -87,7 +87,8 @@ def summarise_within(
     for layer in box_layers:
         boxes = _contents(frontier, layer, by)
         groups.append(boxes.where(settled))
-        frontier = boxes.where((gap <= reach + radius) & ~settled).select(*probes.columns, F.col("_box").alias("_parent"))
+        on_the_rim = boxes.where((gap <= reach + radius) & ~settled)
+        frontier = on_the_rim.select(*probes.columns, F.col("_box").alias("_parent"))
     groups.append(_contents(frontier, _dealt_out(spot_layer, [*by, "_parent"]), by).where(gap <= reach))
     return union_all(group.select(*probes.columns, "site_count", "least") for group in groups)
 
@@ -184,10 +185,10 @@ def _layers(spots: DataFrame, by: Sequence[str], sides: Sequence[float], summary
     low, high = (F.struct(*(bound(here[axis]).alias(axis) for axis in geo.AXES)) for bound in (F.min, F.max))
     centre = F.struct(*(((low[axis] + high[axis]) / 2).alias(axis) for axis in geo.AXES))
     ball = [centre.alias("_centre"), (geo.chord(low, high) / 2 + _ROUNDING_KM).alias("_radius")]
-    boxes = [
-        spots.groupBy(*by, geo.cell(here, side).alias("_parent"), geo.cell(here, finer).alias("_box")).agg(*ball, *summary)
-        for side, finer in pairwise(sides)
-    ]
+    boxes = []
+    for side, finer in pairwise(sides):
+        parent, box = geo.cell(here, side).alias("_parent"), geo.cell(here, finer).alias("_box")
+        boxes.append(spots.groupBy(*by, parent, box).agg(*ball, *summary))
     return [*boxes, spots.withColumn("_parent", geo.cell(here, sides[-1])).withColumnRenamed("position", "_centre")]
 
 

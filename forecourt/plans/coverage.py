@@ -41,13 +41,13 @@ def orphan_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
     """Per unknown station and fuel, how many reports are dropped and what the newest says."""
     time = F.col(UPDATED_AT)
     return (
-        prices.join(stations, "stationcode", "left_anti")
-        .groupBy(STATION_FUEL)
+        prices.groupBy(STATION_FUEL)
         .agg(
             F.count("*").alias("row_count"),
             F.min(time).alias("first_updated_at"),
             F.max(F.when(time.isNotNull(), F.struct(UPDATED_AT, PRICE))).alias("newest"),
         )
+        .join(stations, "stationcode", "left_anti")
         .select(*STATION_FUEL, "row_count", "first_updated_at", "newest.*")
     )
 

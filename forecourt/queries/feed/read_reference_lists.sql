@@ -2,7 +2,8 @@
 WITH good AS MATERIALIZED (
     FROM opened_responses WHERE source_table = 'reference_payloads' AND status = 'ok'
 ), lists AS (
-    SELECT fetched_at, payload_id, 'brands' AS list_name, 'name' AS field, body -> '$.brands.items[*]' AS items FROM good
+    SELECT fetched_at, payload_id, 'brands' AS list_name, 'name' AS field, body -> '$.brands.items[*]' AS items
+    FROM good
     UNION ALL
     SELECT fetched_at, payload_id, 'fueltypes', 'code', body -> '$.fueltypes.items[*]' FROM good
 ), listed AS (

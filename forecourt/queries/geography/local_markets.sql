@@ -4,7 +4,9 @@ WITH RECURSIVE reached (stationcode, origin) AS (
     UNION
     SELECT neighbour_code, origin FROM reached JOIN station_neighbours USING (stationcode) WHERE origin < neighbour_code
 ), members AS (
-    SELECT stationcode, brand, min(origin) AS market_id FROM reached JOIN located_stations USING (stationcode) GROUP BY ALL
+    SELECT stationcode, brand, min(origin) AS market_id
+    FROM reached JOIN located_stations USING (stationcode)
+    GROUP BY ALL
 )
 SELECT stationcode, market_id, count(*) OVER market AS market_size, count(DISTINCT brand) OVER market AS market_brands
 FROM members

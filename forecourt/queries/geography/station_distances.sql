@@ -5,7 +5,8 @@ SELECT
     there.stationcode AS neighbour_code,
     2 * 6371 * asin(least(1, sqrt(
         sin(radians(there.latitude - here.latitude) / 2) ** 2
-        + cos(radians(here.latitude)) * cos(radians(there.latitude)) * sin(radians(there.longitude - here.longitude) / 2) ** 2
+        + cos(radians(here.latitude)) * cos(radians(there.latitude))
+        * sin(radians(there.longitude - here.longitude) / 2) ** 2
     ))) AS distance_km,
     coalesce(here.brand = there.brand, false) AS same_brand
 FROM located_stations AS here JOIN located_stations AS there

@@ -6,7 +6,8 @@ WITH counts AS (
             WHEN suburb IS NOT NULL THEN 'parsed'
             WHEN address IS NULL OR trim(address, ' ') = '' THEN 'missing'
             WHEN rtrim(address, ' ') LIKE '%, AU' THEN 'trailing_country'
-            WHEN regexp_matches(address, 'NEW SOUTH WALES|TASMANIA|AUSTRALIAN CAPITAL TERRITORY') THEN 'state_spelled_out'
+            WHEN regexp_matches(address, 'NEW SOUTH WALES|TASMANIA|AUSTRALIAN CAPITAL TERRITORY')
+                THEN 'state_spelled_out'
             WHEN contains(address, ',') THEN 'other'
             WHEN address[1] BETWEEN '0' AND '9' THEN 'no_comma'
             ELSE 'no_street'

@@ -5,7 +5,9 @@ WITH split AS (
         suburb,
         regexp_replace(trim(regexp_replace(upper(address), '[\s\v\x{a0}]+', ' ', 'g'), ' '), ', AU$', '') AS text,
         regexp_extract(
-            text, '^(.*) (?:NSW|TAS|ACT|NEW SOUTH WALES|TASMANIA|AUSTRALIAN CAPITAL TERRITORY) (\d{4})$', ['head', 'digits']
+            text,
+            '^(.*) (?:NSW|TAS|ACT|NEW SOUTH WALES|TASMANIA|AUSTRALIAN CAPITAL TERRITORY) (\d{4})$',
+            ['head', 'digits']
         ) AS part,
         nullif(part['digits'], '') AS digits,
         rtrim(part['head'], ', ') AS place,

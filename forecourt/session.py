@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.sources.files import TemporaryFolder
 
 _DEFAULTS = {
+    # Split a hot join key even where the next step must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates more classes than the default cache holds, and would compile them again.

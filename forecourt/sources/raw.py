@@ -54,7 +54,8 @@ def read_prices(spark: SparkSession, location: str) -> DataFrame:
     prices = read_table(spark, location, PRICES)
     cores = spark.sparkContext.defaultParallelism
     size = int(prices._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return prices.repartition(cores, "lastupdated", "stationcode") if size < cores * _SMALLEST_SPLIT_BYTES / 2 else prices
+    most_cores_idle = size < cores / 2 * _SMALLEST_SPLIT_BYTES
+    return prices.repartition(cores, "lastupdated", "stationcode") if most_cores_idle else prices
 
 
 def stream_table(spark: SparkSession, location: str, name: str, files_per_batch: int = 10_000) -> DataFrame:

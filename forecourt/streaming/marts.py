@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.domain import STATION_FUEL, SUBURB_DAY
 from forecourt.jobs.outputs import monthly_table
-from forecourt.operators.keyed import with_keys
 from forecourt.plans import deltas, marts
 from forecourt.plans.staging import stage_prices
 from forecourt.session import materialize
@@ -40,11 +39,11 @@ def maintain_daily(
 
     def apply(prices: DataFrame, _batch_id: int) -> None:
         before = closes.version().number
-        reports = arrived = deltas.with_daily_key(closes.append(marts.daily_close(prices)), stations)
-        touched = arrived.select(SUBURB_DAY).distinct()
+        current = arrived = closes.append(marts.daily_close(prices))
+        touched = deltas.daily_keys(arrived, stations)
         if before:
-            earlier = deltas.with_daily_key(closes.read(closes.periods_of(arrived), before), stations)
-            reports = arrived.unionByName(with_keys(earlier, touched, SUBURB_DAY))
-        daily.merge(deltas.daily_rows(reports), SUBURB_DAY, replacing=touched)
+            earlier = deltas.counting_for(closes.read(closes.periods_of(arrived), before), stations, touched)
+            current = marts.daily_close(arrived.unionByName(earlier))
+        daily.merge(marts.daily_by_region(current, stations), SUBURB_DAY, replacing=touched)
 
     return start(stage_prices(raw_prices), apply, checkpoint, every)

@@ -1,18 +1,38 @@
-"""Windowed measures of a stream of raw price rows. Their state grows with time, not with volume."""
+"""Windowed measures of a stream of raw price rows.
 
-from pyspark.sql import DataFrame
+Both need each report's station. Joining the stream itself to the stations would send all reports of
+a flooding station to one task, and a stateful query gets no adaptive help with that. So each batch
+is first summed up per station, and the windows are kept in the stored table.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.domain import PRICE, UPDATED_AT
-from forecourt.functions.clock import DAY, HOUR, month_label, period_start, seconds_between, utc_date
+from forecourt.domain import PRICE, STATION_FUEL, UPDATED_AT
+from forecourt.functions.clock import DAY, HOUR, period_start, seconds_between
 from forecourt.functions.prices import is_plausible, sold_by_litre
 from forecourt.plans.marts import at_stations
 from forecourt.plans.staging import is_admitted, stage_prices, station_key, usable_reports, with_typed_values
 from forecourt.sources.table import Table
-from forecourt.streaming.runner import start, upsert_into
+from forecourt.streaming.runner import accumulate_into, start
 
 LATE_AFTER_SECONDS = DAY
+WINDOW_HOURS, SLIDE_HOURS = 24, 6
+
+_HEALTH_COUNTS = (
+    "row_count",
+    "dropped_rows",
+    "null_prices",
+    "null_times",
+    "unknown_stations",
+    "out_of_range",
+    "late_rows",
+    "future_rows",
+)
+_WINDOW_KEY = ["window_start", "state", "fueltype"]
 
 
 def feed_health(raw_prices: DataFrame, stations: DataFrame) -> DataFrame:
@@ -21,49 +41,67 @@ def feed_health(raw_prices: DataFrame, stations: DataFrame) -> DataFrame:
     flaws = {
         "null_prices": F.col(PRICE).isNull(),
         "null_times": F.col(UPDATED_AT).isNull(),
-        "unknown_stations": F.col("known").isNull(),
         "out_of_range": sold_by_litre() & ~is_plausible(PRICE),
         "late_rows": delay > LATE_AFTER_SECONDS,
         "future_rows": delay < 0,
     }
-    return (
+    admitted_rows = F.col("row_count") - F.col("dropped_rows")
+    return _hourly_totals(
         with_typed_values(raw_prices)
-        .withColumn("stationcode", station_key())
-        .join(stations.select("stationcode", F.lit(True).alias("known")), "stationcode", "left")
-        .groupBy(period_start("synced_at", HOUR).alias("hour_start"))
+        .groupBy(station_key(), period_start("synced_at", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~is_admitted()).alias("dropped_rows"),
             *(F.count_if(is_admitted() & flaw).alias(name) for name, flaw in flaws.items()),
         )
+        .join(stations.select("stationcode", F.lit(True).alias("known")), "stationcode", "left")
+        .withColumn("unknown_stations", F.when(F.col("known"), 0).otherwise(admitted_rows))
     )
 
 
-def sliding_prices(raw_prices: DataFrame, stations: DataFrame) -> DataFrame:
-    """Reported prices per state and fuel, over 24-hour windows that start every six hours."""
-    return (
-        at_stations(usable_reports(stage_prices(raw_prices)), stations, "state")
-        .withColumn("amount", F.col(PRICE).cast("double"))
-        .groupBy(F.window(UPDATED_AT, "24 hours", "6 hours")["start"].alias("window_start"), "state", "fueltype")
+def _hourly_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _HEALTH_COUNTS))
+
+
+def sliding_prices(prices: DataFrame, stations: DataFrame) -> DataFrame:
+    """Reported prices per state and fuel over sliding windows, which are built from shared panes."""
+    station_panes = (
+        usable_reports(prices)
+        .groupBy(*STATION_FUEL, period_start(UPDATED_AT, SLIDE_HOURS * HOUR).alias("pane"))
         .agg(
             F.count("*").alias("report_count"),
-            F.avg("amount").alias("mean_price"),
+            F.avg(F.col(PRICE).cast("double")).alias("mean_price"),
             F.min(PRICE).alias("min_price"),
             F.max(PRICE).alias("max_price"),
         )
     )
+    panes = _pooled(at_stations(station_panes, stations, "state"), ["pane", "state", "fueltype"])
+    window = F.window("pane", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
+    return _pooled(panes, [window["start"].alias("window_start"), "state", "fueltype"])
+
+
+def _pooled(summaries: DataFrame, keys: list[Column | str]) -> DataFrame:
+    return summaries.groupBy(*keys).agg(
+        F.sum("report_count").alias("report_count"),
+        (F.sum(F.col("mean_price") * F.col("report_count")) / F.sum("report_count")).alias("mean_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
 
 
 def maintain_feed_health(
     raw_prices: DataFrame, stations: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
+    """Maintain the table of ``feed_health`` at ``path``."""
     table = Table(raw_prices.sparkSession, path)
-    return start(feed_health(raw_prices, stations), upsert_into(table, ["hour_start"]), checkpoint, every)
+    sink = accumulate_into(table, ["hour_start"], partial(feed_health, stations=stations), _hourly_totals)
+    return start(raw_prices, sink, checkpoint, every)
 
 
 def maintain_sliding_prices(
     raw_prices: DataFrame, stations: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    table = Table(raw_prices.sparkSession, path, month_label(utc_date("window_start")))
-    upsert = upsert_into(table, ["window_start", "state", "fueltype"])
-    return start(sliding_prices(raw_prices, stations), upsert, checkpoint, every)
+    """Maintain the table of ``sliding_prices`` at ``path``."""
+    table, summarise = Table(raw_prices.sparkSession, path), partial(sliding_prices, stations=stations)
+    sink = accumulate_into(table, _WINDOW_KEY, summarise, partial(_pooled, keys=_WINDOW_KEY))
+    return start(stage_prices(raw_prices), sink, checkpoint, every)

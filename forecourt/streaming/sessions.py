@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.domain import UPDATED_AT
 from forecourt.functions.clock import HOUR, period_number, seconds_between
 from forecourt.plans.staging import report_times
-from forecourt.session import materialize
 from forecourt.sources.table import Table
-from forecourt.streaming.runner import start
+from forecourt.streaming.runner import accumulate_into, start
 
 LONGEST_GAP_SECONDS = 72 * HOUR
 
@@ -50,17 +49,5 @@ def fused(sessions: DataFrame) -> DataFrame:
 
 def maintain_sessions(raw_prices: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Maintain the table of sessions at ``path``."""
-    spark = raw_prices.sparkSession
-    sessions = Table(spark, path)
-
-    def apply(reports: DataFrame, batch_id: int) -> None:
-        # Counts must not be added twice, so the batch is noted in the commit that applies it.
-        batch = {"stream": spark.sparkContext.getLocalProperty("sql.streaming.queryId"), "batch": batch_id}
-        if not sessions.exists():
-            sessions.replace(fused(stretches(reports)), note=batch)
-        elif sessions.version().note != batch:
-            arrived = materialize(stretches(reports))
-            stored = sessions.read().join(arrived, "stationcode", "left_semi")
-            sessions.merge(fused(stored.unionByName(arrived)), ["stationcode"], replacing=arrived, note=batch)
-
-    return start(report_times(raw_prices), apply, checkpoint, every)
+    sink = accumulate_into(Table(raw_prices.sparkSession, path), ["stationcode"], stretches, fused)
+    return start(report_times(raw_prices), sink, checkpoint, every)

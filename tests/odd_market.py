@@ -25,11 +25,14 @@ _ADDRESSES = [
     "{n} Bay Rd, {suburb} NSW 20011",
     " ",
 ]
-_NAMES = ['Jo\'s "Best", Fuel', " padded ", "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", "#1", "", None, "Été ⛽"]
-_PRICES = [None, "", "n/a", "NaN", "181,9", " 190.5 ", "1.805e2", "0", "-1", "50", "400", "400.1", "18.5", "1850", "170.0000000005"]
+_NAMES = ['Jo\'s "Best", Fuel', " padded ", "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr"]
+_NAMES += ["#1", "", None, "Été ⛽"]
+_PRICES = [None, "", "n/a", "NaN", "181,9", " 190.5 ", "1.805e2"]
+_PRICES += ["0", "-1", "50", "400", "400.1", "18.5", "1850", "170.0000000005"]
 _TIMES = [None, "", "31/04/2026 01:00:00", "2026-08-28T00:00:00", "01/08/2026 10:00:60", "15/06/2025 03:00:00"]
 # Deliberately broken bodies.
-_BAD_BODIES = [None, "", "  ", "<html>", '{"prices":[{"stationcode":1', '{"error":"quota"}', "[]", '{"prices":[]} x', "null"]
+_BAD_BODIES = [None, "", "  ", "<html>", '{"prices":[{"stationcode":1', '{"error":"quota"}']
+_BAD_BODIES += ["[]", '{"prices":[]} x', "null"]
 
 
 def write(location: Path, seed: int) -> str:
@@ -62,13 +65,16 @@ def _sometimes(chance: random.Random, share: float, odd: list, usual):
 def _station(chance: random.Random, code: int | None) -> dict:
     latitude, longitude = (centre + chance.choice([0, chance.uniform(-0.02, 0.02)]) for centre in chance.choice(_TOWNS))
     location = json.dumps({"latitude": latitude, "longitude": (longitude + 180) % 360 - 180})
-    odd_locations = [None, "{}", '{"latitude":0,"longitude":0}', '{"latitude":"-20","longitude":"30"}', '{"latitude":true}']
+    odd_locations = [None, "{}", '{"latitude":0,"longitude":0}']
+    odd_locations += ['{"latitude":"-20","longitude":"30"}', '{"latitude":true}']
     suburb = chance.choice(["ALPHA BAY", "ALPHA BAY", "BAY", "Alpha Bay", "ÉBRO"])
     return station(
         code,
         brand=chance.choice(["Acme", "Acme", "Bolt", "Crest", "ACME", "", None]),
         name=_sometimes(chance, 0.5, _NAMES, f"Station {code}"),
-        address=_sometimes(chance, 0.04, [None], _sometimes(chance, 0.5, _ADDRESSES, _ADDRESSES[0]).format(n=1, suburb=suburb)),
+        address=_sometimes(
+            chance, 0.04, [None], _sometimes(chance, 0.5, _ADDRESSES, _ADDRESSES[0]).format(n=1, suburb=suburb)
+        ),
         location=_sometimes(chance, 0.15, odd_locations, location),
         state=_sometimes(chance, 0.3, ["TAS", "ACT", "nsw", None], "NSW"),
     )
@@ -92,7 +98,8 @@ def _reports(chance: random.Random, code: int | None) -> list[dict]:
             if chance.random() < 0.1:
                 spellings.append(f" {time.day}/{time.month}/{time.year}  {time.hour}:0:0")
             rows += [
-                report(code, _sometimes(chance, 0.06, _PRICES, price), text, fuel, synced_at=synced_at) for text in spellings
+                report(code, _sometimes(chance, 0.06, _PRICES, price), text, fuel, synced_at=synced_at)
+                for text in spellings
             ]
     return rows
 
@@ -110,8 +117,8 @@ def _calls(chance: random.Random, count: int, body) -> list[dict]:
 
 def _price_payloads(chance: random.Random, stored: list[dict]) -> list[dict]:
     fresh = [
-        report(chance.choice([1, 2, 3, 7, 35, 99]), 190.5, LAST_STORED + timedelta(hours=hour), chance.choice(["U91", "P98"]))
-        for hour in range(0, 96, 3)
+        report(chance.choice([1, 2, 3, 7, 35, 99]), 190.5, time, chance.choice(["U91", "P98"]))
+        for time in (LAST_STORED + timedelta(hours=hour) for hour in range(0, 96, 3))
     ]
     pool = chance.sample(stored, 60) + fresh
 
@@ -129,7 +136,8 @@ def _reference_payloads(chance: random.Random, stations: list[dict]) -> list[dic
 
     def body(fetched_at: datetime) -> str:
         brands = [{"name": chance.choice(["Acme", "Bolt", None]), "state": chance.choice(["NSW", None])}]
-        fuels = [{"code": "U91", "name": name, "state": "NSW"} for name in chance.sample([None, f"Regular {fetched_at}"], 2)]
+        names = chance.sample([None, f"Regular {fetched_at}"], 2)
+        fuels = [{"code": "U91", "name": name, "state": "NSW"} for name in names]
         return station_body(*chance.choices(versions, k=chance.choice([0, 8, 15])), brands=brands, fueltypes=fuels)
 
     return _calls(chance, 16, body)

@@ -51,7 +51,13 @@ def report(code, price, time, fueltype="U91", **fields) -> dict:
 
 
 def payload(payload_id: int, fetched_at: str, body: str | None, endpoint="snapshot", feed_id=1) -> dict:
-    return {"payload_id": payload_id, "feed_id": feed_id, "fetched_at": at(fetched_at), "endpoint": endpoint, "body": body}
+    return {
+        "payload_id": payload_id,
+        "feed_id": feed_id,
+        "fetched_at": at(fetched_at),
+        "endpoint": endpoint,
+        "body": body,
+    }
 
 
 def price_body(*reports: dict) -> str:

@@ -25,7 +25,12 @@ def town_of(code: int) -> int:
 def made_up_stations() -> list[dict]:
     """Three towns, each with two suburbs of ten stations."""
     stations = [
-        station(code, f"SUBURB {code // 10}", latitude=-33.01 - town_of(code) - code % 20 / 2000, longitude=150.01 + code // 10 % 2 / 50)
+        station(
+            code,
+            f"SUBURB {code // 10}",
+            latitude=-33.01 - town_of(code) - code % 20 / 2000,
+            longitude=150.01 + code // 10 % 2 / 50,
+        )
         for code in range(60)
     ]
     stations[4]["address"] = "Unit 2, 4 High St, Suburb 0 NSW 2001"
@@ -116,9 +121,11 @@ def test_silent_prices_are_estimated_without_the_report_itself(spark, towns, tmp
 
     own = rows[rows.stationcode == rows.stationcode.mode()[0]]
     code, cut = int(own.stationcode.iloc[0]), (own.report_date.min() - FIRST_DAY).days
-    other = result_if(
-        spark, estimates.estimate_unreported_prices, tmp_path, lambda who, day: 20 * (day > cut or (who, day) == (code, cut))
-    )
+
+    def own_and_later_prices(who: int, day: int) -> int:
+        return 20 * (day > cut or (who, day) == (code, cut))
+
+    other = result_if(spark, estimates.estimate_unreported_prices, tmp_path, own_and_later_prices)
     assert_same_through(cut, own, other.loc[own.index], "estimated_price")
 
 
@@ -142,7 +149,8 @@ def test_clusters_are_tight_around_the_stated_traits(spark, towns):
 
 def test_suburbs_are_inferred_in_their_usual_spelling(spark, towns):
     rows = result(spark, estimates.infer_missing_suburb, towns)
-    assert dict(zip(rows.stationcode.map(int), rows.role)) == dict.fromkeys(range(0, 60, 5), "test") | {12: "missing", 33: "missing"}
+    roles = dict.fromkeys(range(0, 60, 5), "test") | {12: "missing", 33: "missing"}
+    assert dict(zip(rows.stationcode.map(int), rows.role)) == roles
     assert list(rows.predicted_suburb) == [f"SUBURB {int(code) // 10}" for code in rows.stationcode]
 
 
@@ -163,8 +171,9 @@ def test_typos_are_suspect_and_hikes_are_not(spark, towns):
     rows = result(spark, estimates.score_price_anomalies, towns)
     assert len(rows) == defined_result(towns, "usable_reports").num_rows
     assert np.isfinite(rows.anomaly_score).all()
-    suspects = {(int(row.stationcode), (row.last_updated_at.date() - FIRST_DAY).days) for row in rows[rows.suspect].itertuples()}
-    assert suspects == {*TYPOS, (1, 2)}
+    suspects = rows[rows.suspect].itertuples()
+    found = {(int(row.stationcode), (row.last_updated_at.date() - FIRST_DAY).days) for row in suspects}
+    assert found == {*TYPOS, (1, 2)}
 
 
 @pytest.mark.parametrize("query", [estimates.forecast_suburb_price, estimates.predict_price_hike])
@@ -178,7 +187,8 @@ def test_without_a_past_to_learn_from_there_is_still_a_prediction(spark, tmp_pat
 def test_accuracy_on_the_sample_tables(spark, data_dir):
     location = str(data_dir / "sf0.01")
     assert error_against_no_change(result(spark, estimates.forecast_suburb_price, location), "predicted_price") < 0.92
-    assert error_against_no_change(result(spark, estimates.estimate_unreported_prices, location), "estimated_price") < 0.8
+    estimated = result(spark, estimates.estimate_unreported_prices, location)
+    assert error_against_no_change(estimated, "estimated_price") < 0.8
     assert area_under_roc(result(spark, estimates.predict_price_hike, location)) > 0.9
     tested = result(spark, estimates.infer_missing_suburb, location).query("role == 'test'")
     assert (tested.suburb == tested.predicted_suburb).mean() > 0.8

@@ -105,7 +105,8 @@ def test_decimals_print_plainly(any_mode):
 
 def test_price_arithmetic_keeps_nine_places(any_mode):
     tiny, big = Decimal("0.000000001"), Decimal("12345678901234567.000000003")
-    pairs = frame(any_mode, [(big, tiny), (-tiny, Decimal(0)), (Decimal(2) + tiny, Decimal(2))], "a decimal(38,9), b decimal(38,9)")
+    rows = [(big, tiny), (-tiny, Decimal(0)), (Decimal(2) + tiny, Decimal(2))]
+    pairs = frame(any_mode, rows, "a decimal(38,9), b decimal(38,9)")
     assert values(pairs.select(prices.difference("a", "b"), prices.relative_change("a", "b"))) == [
         (-tiny, None),
         (tiny, tiny),

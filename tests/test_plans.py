@@ -24,8 +24,15 @@ def plan_of(rows, capsys) -> str:
 
 def test_the_core_tables_keep_to_their_shuffle_budget(spark, odd_location, large_log, capsys):
     market = Market(spark, odd_location)
-    frames = (market.prices, market.latest, market.daily, marts.price_cycle(market.daily), spells.price_spells(market.prices))
-    assert [plan_of(rows, capsys).count("Exchange hashpartitioning") for rows in frames] == [0, 1, 2, 3, 2]
+    frames = (market.prices, market.latest, market.daily, marts.price_cycle(market.daily))
+    assert [plan_of(rows, capsys).count("Exchange hashpartitioning") for rows in frames] == [0, 1, 2, 3]
+
+
+def test_spells_fold_copies_of_a_moment_before_the_first_shuffle(spark, odd_location, large_log, capsys):
+    plan = plan_of(spells.price_spells(Market(spark, odd_location).prices), capsys)
+    *later_stages, scan_stage = plan.split("Exchange")
+    assert "partial_max" in scan_stage
+    assert len(later_stages) == 3
 
 
 def test_the_log_is_pruned_filtered_and_parsed_once(spark, odd_location, large_log, capsys):

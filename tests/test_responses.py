@@ -95,7 +95,11 @@ def test_a_folder_of_json_files_reads_like_the_table(spark, tmp_path):
     (folder / "notes.txt").write_text("not a response")
 
     result = responses.PRICES.open(read_payloads(spark, str(tmp_path), "price_payloads"))
-    assert values(result, "feed_id", "endpoint", "status") == [(0, "snapshot", "ok"), (3, "delta", "no_body"), (3, "delta", "ok")]
+    assert values(result, "feed_id", "endpoint", "status") == [
+        (0, "snapshot", "ok"),
+        (3, "delta", "no_body"),
+        (3, "delta", "ok"),
+    ]
     assert values(responses.PRICES.elements(result), "payload_id", "fetched_at", "stationcode") == [
         (812, at("2026-10-12 06:00"), 7)
     ]

@@ -54,7 +54,8 @@ def test_active_stations_are_within_three_percent(spark, location):
 
 
 def test_heavy_reporters_are_all_found_and_light_ones_left_out(spark, location, reports):
-    sent = Counter((row["synced_at"].date(), str(row["stationcode"])) for row in reports if row["stationcode"] is not None)
+    coded = [row for row in reports if row["stationcode"] is not None]
+    sent = Counter((row["synced_at"].date(), str(row["stationcode"])) for row in coded)
     day_rows = Counter(day for day, _ in sent.elements())
     found = estimates.approx_heavy_reporters(spark, location).collect()
     assert {row[:2] for row in found} == {key for key, rows in sent.items() if rows >= 0.01 * day_rows[key[0]]}

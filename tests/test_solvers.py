@@ -47,7 +47,8 @@ def test_components_of_a_long_chain_a_star_and_lone_nodes(spark):
 def made_up_edges() -> list[tuple]:
     chance = random.Random(1)
     pairs = {(chance.randrange(25), chance.choice([0, chance.randrange(30)])) for _ in range(80)}
-    return [(source, target, chance.randint(1, 9)) for source, target in pairs] + [(40, 41, 1), (41, 40, 5), (42, 43, 1)]
+    islands = [(40, 41, 1), (41, 40, 5), (42, 43, 1)]
+    return [(source, target, chance.randint(1, 9)) for source, target in pairs] + islands
 
 
 def test_page_rank_of_whole_components(spark):
@@ -78,7 +79,8 @@ def test_levels_of_a_weakly_linked_chain_and_separate_sets(spark):
     seen += [(unit, day) for unit in (70, 71, 72) for day in (100, 101, 102)] + [(80, 200), (81, 300), (81, 301)]
     observations = [(unit, day, chance.uniform(150, 200)) for unit, day in seen]
     rows = [("U91", unit, date(2026, 1, 1) + timedelta(day), price) for unit, day, price in observations]
-    fitted = unit_levels(frame(spark, rows, "fuel string, unit int, date date, price double"), "fuel", "unit", "date", "price")
+    panel = frame(spark, rows, "fuel string, unit int, date date, price double")
+    fitted = unit_levels(panel, "fuel", "unit", "date", "price")
     assert dict(values(fitted, "unit", "level")) == pytest.approx(dense_levels(observations), abs=1e-7)
 
 

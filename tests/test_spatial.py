@@ -45,7 +45,8 @@ def sites(spark):
 
 @pytest.mark.parametrize("block_size", [3, 512])
 def test_every_pair_in_reach_appears_once(sites, distances, block_size):
-    pairs = values(pairs_within(sites.drop("label"), sites.selectExpr("id AS other", "position"), 2, block_size=block_size))
+    others = sites.selectExpr("id AS other", "position")
+    pairs = values(pairs_within(sites.drop("label"), others, 2, block_size=block_size))
     assert [pair[:2] for pair in pairs] == list(zip(*np.nonzero(distances <= 2)))
     np.testing.assert_allclose([pair[2] for pair in pairs], distances[distances <= 2], atol=1e-9)
 
@@ -77,5 +78,6 @@ def test_the_nearest_site_of_another_label_is_found_however_far(sites, distances
 
 
 def test_a_lone_brand_has_no_rival(spark):
-    stations = frame(spark, [("1", "a", 1.0, 1.0), ("2", "a", 2.0, 2.0)], SCHEMA.replace("id int, label", "stationcode string, brand"))
+    schema = "stationcode string, brand string, latitude double, longitude double"
+    stations = frame(spark, [("1", "a", 1.0, 1.0), ("2", "a", 2.0, 2.0)], schema)
     assert values(geography.nearest_rival(stations)) == [("1", "a", None, None, None), ("2", "a", None, None, None)]

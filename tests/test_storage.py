@@ -115,7 +115,8 @@ def csv_files(folder: Path) -> list[list[list[str]]]:
 
 
 def test_cells_survive_the_round_trip(spark, tmp_path):
-    texts = ['say "hi"', '"', '""', "a,b", " padded ", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "#1", "Été ⛽", "x" * 9000]
+    texts = ['say "hi"', '"', '""', "a,b", " padded ", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r"]
+    texts += ["#1", "Été ⛽", "x" * 9000]
     rows = frame(spark, [(text, text) for text in texts], "first string, last string")
     assert write_snapshot(rows, ["first"], str(tmp_path), "sheet") == len(texts)
     expected = [(text, text) for text in sorted(texts)]
