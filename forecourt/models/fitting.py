@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 TEST_DAYS = 28
 # Just enough to keep a fit stable when features repeat each other.
 _RIDGE = 1e-4
+# Each is a pass over all training rows, and more of them hardly improve the held-out ranking.
+_PASSES = 25
 
 
 def in_test_period(rows: DataFrame, days: int = TEST_DAYS) -> Column:
@@ -32,7 +34,7 @@ def fit_probability(training: DataFrame, features: Sequence[Column], outcome: Co
     rows, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(_examples(training, features, outcome))
+    model = LogisticRegression(regParam=_RIDGE, maxIter=_PASSES).fit(_examples(training, features, outcome))
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 
