@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.files import TemporaryFolder
 
-_DEFAULTS = {
+_SETTINGS = {
     # Split a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
@@ -25,7 +25,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def build_session(app_name: str = "forecourt", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the cluster."""
-    return SparkSession.builder.appName(app_name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=_SETTINGS | (settings or {})).getOrCreate()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -21,12 +21,14 @@ _WHOLE_JSON_FILES = {"wholetext": "true", "pathGlobFilter": "*.json"}
 
 
 def read_payloads(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """All responses of the kind ``name`` that have landed so far."""
     if Folder(spark, landing).has(name):
         return read_response_files(spark, f"{landing}/{name}").select(raw.columns_of(name))
-    return raw.read_table(spark, landing, name)
+    return raw.on_all_cores(raw.read_table(spark, landing, name), "payload_id")
 
 
 def stream_payloads(spark: SparkSession, landing: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Responses as they land. Unlike ``read_payloads``, a stream never sees a JSON file of zero bytes."""
     if not Folder(spark, landing).has(name):
         return raw.stream_table(spark, landing, name, files_per_batch)
     reader = spark.readStream.options(**_WHOLE_JSON_FILES, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

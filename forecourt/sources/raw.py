@@ -31,6 +31,7 @@ PRICE_KEY = ["stationcode", "fueltype", "lastupdated"]
 
 # By default Spark cuts no file into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALL_TABLE_BYTES = 128 << 20
 
 
 def columns_of(name: str) -> list[str]:
@@ -45,17 +46,19 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def read_prices(spark: SparkSession, location: str) -> DataFrame:
-    """The price log, on all cores.
+    return on_all_cores(read_table(spark, location, PRICES), "lastupdated", "stationcode")
 
-    The log packs a row into a few bytes, so a small one arrives in fewer splits than there are
-    cores although parsing it is real work. Only then are its rows dealt out; a large log is not
-    shuffled.
+
+def on_all_cores(table: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small table's rows out by ``keys``. A large table is returned as it is.
+
+    The feed's text compresses well, so a small table arrives in fewer splits than there are cores
+    although parsing it is real work.
     """
-    prices = read_table(spark, location, PRICES)
-    cores = spark.sparkContext.defaultParallelism
-    size = int(prices._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
     most_cores_idle = size < cores / 2 * _SMALLEST_SPLIT_BYTES
-    return prices.repartition(cores, "lastupdated", "stationcode") if most_cores_idle else prices
+    return table.repartition(cores, *keys) if most_cores_idle and size < _SMALL_TABLE_BYTES else table
 
 
 def stream_table(spark: SparkSession, location: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
