@@ -85,20 +85,35 @@ def page_rank(
         score = inflow
         for _ in range(math.ceil(math.log(np.finfo(float).eps, damping))):
             score = inflow + damping * np.bincount(target, share * score[source], len(index))
-        return members.assign(gain=1 - members["score"] / score, score=score)
+        return members.assign(change=abs(1 - members["score"] / score), score=score)
 
-    state = nodes.withColumns({"score": F.lit(0.0), "gain": F.lit(1.0), "inflow": F.lit(1.0)})
+    state = nodes.withColumns({"score": F.lit(0.0), "change": F.lit(1.0), "inflow": F.lit(1.0)})
     while True:
         state = materialize(state.groupBy("block").cogroup(inner.groupBy("block")).applyInPandas(solve, state.schema))
-        if single_pass or state.where(F.col("gain") > tolerance).isEmpty():
+        if single_pass or state.where(F.col("change") > tolerance).isEmpty():
             return state.select("node", (F.col("score") / state.agg(F.avg("score")).scalar()).alias("score"))
-        received = (
-            crossing.join(state.select(F.col("node").alias("source"), "score"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("received"))
-        )
-        inflow = 1 + damping * F.coalesce("received", F.lit(0.0))
-        state = state.join(received, "node", "left").withColumn("inflow", inflow).drop("received")
+        state = _with_inflow(_balanced(state, damping), crossing, damping)
+
+
+def _balanced(state: DataFrame, damping: float) -> DataFrame:
+    """Scale each component's scores so that it loses as much as it is given, as the solution does.
+
+    Left alone, a component's total is what takes longest to converge.
+    """
+    lost = F.col("score") * F.when(F.col("passes_on"), 1 - damping).otherwise(1.0)
+    factors = state.groupBy("component").agg((F.count("*") / F.sum(lost)).alias("factor"))
+    return state.join(factors, "component").withColumn("score", F.col("score") * F.col("factor")).drop("factor")
+
+
+def _with_inflow(state: DataFrame, crossing: DataFrame, damping: float) -> DataFrame:
+    """Set what each node gets from outside its own block."""
+    received = (
+        crossing.join(state.select(F.col("node").alias("source"), "score"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum(F.col("share") * F.col("score")).alias("received"))
+    )
+    inflow = 1 + damping * F.coalesce("received", F.lit(0.0))
+    return state.join(received, "node", "left").withColumn("inflow", inflow).drop("received")
 
 
 def _blocked(edges: DataFrame, edges_per_block: int) -> tuple[DataFrame, DataFrame]:
@@ -117,4 +132,4 @@ def _blocked(edges: DataFrame, edges_per_block: int) -> tuple[DataFrame, DataFra
         .join(nodes.select(F.col("node").alias("target"), F.col("block").alias("target_block")), "target")
         .select("block", "target_block", "source", "target", (F.col("weight") / F.col("outflow")).alias("share"))
     )
-    return nodes.select("node", "block"), materialize(links)
+    return nodes.select("node", "component", "block", (F.col("degree") > 0).alias("passes_on")), materialize(links)
