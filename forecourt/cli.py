@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from forecourt.jobs.archive import PriceArchive
 from forecourt.jobs.incremental import update_cycle, update_latest
 from forecourt.jobs.outputs import EXPORTS, Outputs
-from forecourt.jobs.publish import publish
+from forecourt.jobs.publish import publish, refresh_from_accepted
 from forecourt.jobs.refresh import ChecksFailed, raise_on_errors, refresh, run_checks
 from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
@@ -58,8 +58,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild, check and export the derived tables. Fails if a check errs."""
-    market = Market(spark, args.raw)
-    refresh(market.raw_stations, market.raw_prices, Outputs(spark, args.output)).raise_if_blocked()
+    market, outputs = Market(spark, args.raw), Outputs(spark, args.output)
+    if args.quarantine:
+        refresh_from_accepted(args.raw, outputs).raise_if_blocked()
+    else:
+        refresh(market.raw_stations, market.raw_prices, outputs).raise_if_blocked()
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_sync, "landing", "raw").add_argument("--seed", help="raw tables to start from on the first run")
     command(_ingest, "landing", "raw", "checkpoint")
-    command(_refresh, "raw", "output")
+    command(_refresh, "raw", "output").add_argument("--quarantine", action="store_true", help="set bad rows aside")
     command(_publish, "landing", "raw", "output")
     command(_update, "raw", "output")
     command(_check, "raw", "output")

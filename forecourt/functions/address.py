@@ -24,7 +24,7 @@ def postcode(address: Column) -> Column:
 
 def normalised(text: Column) -> Column:
     """Upper case, with single spaces and none at either end."""
-    return F.trim(F.regexp_replace(F.upper(text), r"[\s ]+", " "))
+    return F.trim(F.regexp_replace(F.upper(text), r"[\s\xa0]+", " "))
 
 
 def last_part(text: Column) -> Column:

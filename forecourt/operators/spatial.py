@@ -125,7 +125,7 @@ def nearest(probes: DataFrame, sites: DataFrame, by: Sequence[str] = (), box_siz
     frontier = _dealt_out(probes, ["id"]).select(*probe, geo.cell(here, _WHOLE_GLOBE_KM).alias("_parent"))
     for layer in box_layers:
         frontier = (
-            _contents(frontier, layer, by)
+            frontier.join(layer, [*by, "_parent"])
             .where(candidate.isNotNull())
             .select(*probe, "_box", at_least.alias("_at_least"), best_so_far.alias("_at_most"))
             .where(F.col("_at_least") <= F.col("_at_most") + 2 * 10.0**-_TIE_PLACES)
@@ -139,7 +139,7 @@ def nearest(probes: DataFrame, sites: DataFrame, by: Sequence[str] = (), box_siz
         distance.alias("distance_km"),
     )
     return (
-        _contents(frontier, spot_layer, by)
+        frontier.join(spot_layer, [*by, "_parent"])
         .where(candidate.isNotNull())
         .groupBy(*by, "id")
         .agg(F.min(ranked).alias("best"))
@@ -194,6 +194,6 @@ def _layers(spots: DataFrame, by: Sequence[str], sides: Sequence[float], summary
 
 def _contents(frontier: DataFrame, layer: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each probe with what its ``_parent`` holds."""
-    # This coalesce moves no rows. It keeps Spark from fusing the joins of all layers into one
-    # method, which would be too long for the JVM to compile and run many times slower.
-    return frontier.coalesce(2**31 - 1).join(layer, [*by, "_parent"])
+    # A coalesce to more partitions than there are moves no rows. It keeps Spark from fusing the
+    # joins of all layers into one method, too long for the JVM to compile and many times slower.
+    return frontier.coalesce(1_000_000).join(layer, [*by, "_parent"])

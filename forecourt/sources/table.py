@@ -36,6 +36,9 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
 
+    def all_folders(self) -> set[str]:
+        return {folder for folders in self.folders.values() for folder in folders}
+
     def fragmented_periods(self) -> list[str]:
         return [period for period, folders in self.folders.items() if len(folders) >= _FOLDERS_BEFORE_COMPACTION]
 
@@ -56,7 +59,7 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The given version, or the newest. A table that was never written is at version 0."""
         name = self._versions.last_name("*.json") if number is None else f"{number:010d}.json"
-        return Version(**json.loads(self._versions.read_text(name))) if name else Version()
+        return Version(**json.loads(self._versions.read_text(name))) if name and number != 0 else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -66,10 +69,16 @@ class Table:
         state = self.version(version)
         if state.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        wanted = state.folders if periods is None else periods
+        wanted = sorted(set(state.folders if periods is None else periods))
         folders = [folder for period in wanted for folder in state.folders.get(period, [])]
         return self._scan(folders, StructType.fromJson(state.schema))
 
+    def written_between(self, earlier: int, later: int) -> DataFrame:
+        """The rows of version ``later`` that were added or rewritten after version ``earlier``."""
+        state = self.version(later)
+        folders = state.all_folders() - self.version(earlier).all_folders()
+        return self._scan(sorted(folders), StructType.fromJson(state.schema))
+
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods into which ``rows`` fall."""
         if self._period is None:
@@ -113,13 +122,18 @@ class Table:
         surviving = changes.where(changes["change_type"] != DELETED).drop("change_type")
         self.merge(surviving, keys, replacing=changes, note=note)
 
+    def set_note(self, note: dict) -> None:
+        """Publish a version with the same rows and another note."""
+        base = self.version()
+        self._publish(Version(base.number + 1, base.schema, base.folders, note))
+
     def obsolete_paths(self, keep_versions: int) -> list[str]:
         """The files of older versions, and the folders that only they use. Ask while no write runs."""
         if keep_versions < 1:
             raise ValueError("The newest version must be kept")
         names = self._versions.names("*.json")
         kept = [self.version(int(name.removesuffix(".json"))) for name in names[-keep_versions:]]
-        in_use = {folder for state in kept for folders in state.folders.values() for folder in folders}
+        in_use = {folder for state in kept for folder in state.all_folders()}
         live_writes = {folder.split("/")[0] for folder in in_use}
         data, folders = Folder(self.spark, f"{self.path}/data"), []
         for write in data.names() if kept else []:
@@ -160,6 +174,10 @@ class Table:
         for period, folder in written.items():
             folders.setdefault(period, []).append(folder)
         schema = (rows if self._period is None else rows.drop(_PERIOD)).schema
-        state = Version(base.number + 1, schema.jsonValue(), folders, note or {})
-        self._versions.publish_text(f"{state.number:010d}.json", json.dumps(asdict(state)))
+        note = note or {}
+        if not base.number or folders != base.folders or note != base.note:
+            self._publish(Version(base.number + 1, schema.jsonValue(), folders, note))
         return self._scan(list(written.values()), schema)
+
+    def _publish(self, state: Version) -> None:
+        self._versions.publish_text(f"{state.number:010d}.json", json.dumps(asdict(state)))
