@@ -14,6 +14,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def dealt_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread rows over a fixed number of tasks before a join that multiplies them, which AQE cannot foresee."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column) -> DataFrame:
     """Each key's row that is greatest in the ``order`` columns, null counting as least.
 

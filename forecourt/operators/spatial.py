@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import geo
 from forecourt.functions.clock import HOUR, period_number
-from forecourt.operators.keyed import union_all
+from forecourt.operators.keyed import dealt_out, union_all
 from forecourt.session import materialize
 
 _SMALLEST_BOX_KM = 1e-6
@@ -51,7 +51,7 @@ def pairs_within(
     visits = visits.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
 
     block = ["_cell", "_hour", "_block"]
-    pairs = _dealt_out(visits, block).join(blocks, block)
+    pairs = dealt_out(visits, block).join(blocks, block)
     here, there = F.col("position"), F.col("_there")
     wanted = geo.chord(here, there) <= geo.chord_spanning(km)
     if before:
@@ -82,14 +82,14 @@ def summarise_within(
     here = F.col("position")
     gap, radius = geo.chord(here, F.col("_centre")), F.col("_radius")
     settled = gap <= F.when(2 * radius <= reach, reach - radius).otherwise(-1.0)
-    frontier = _dealt_out(probes, probes.columns).withColumn("_parent", F.explode(geo.cells_around(here, 2 * km)))
+    frontier = dealt_out(probes, probes.columns).withColumn("_parent", F.explode(geo.cells_around(here, 2 * km)))
     groups = []
     for layer in box_layers:
         boxes = _contents(frontier, layer, by)
         groups.append(boxes.where(settled))
         on_the_rim = boxes.where((gap <= reach + radius) & ~settled)
         frontier = on_the_rim.select(*probes.columns, F.col("_box").alias("_parent"))
-    groups.append(_contents(frontier, _dealt_out(spot_layer, [*by, "_parent"]), by).where(gap <= reach))
+    groups.append(_contents(frontier, dealt_out(spot_layer, [*by, "_parent"]), by).where(gap <= reach))
     return union_all(group.select(*probes.columns, "site_count", "least") for group in groups)
 
 
@@ -122,7 +122,7 @@ def nearest(probes: DataFrame, sites: DataFrame, by: Sequence[str] = (), box_siz
     candidate = F.coalesce(*(F.when(end["label"] != F.col("label"), end) for end in map(F.col, ("_first", "_last"))))
     at_least = geo.chord(here, F.col("_centre")) - F.col("_radius")
     best_so_far = F.min(geo.chord(here, candidate["position"])).over(Window.partitionBy("id", *by))
-    frontier = _dealt_out(probes, ["id"]).select(*probe, geo.cell(here, _WHOLE_GLOBE_KM).alias("_parent"))
+    frontier = dealt_out(probes, ["id"]).select(*probe, geo.cell(here, _WHOLE_GLOBE_KM).alias("_parent"))
     for layer in box_layers:
         frontier = (
             frontier.join(layer, [*by, "_parent"])
@@ -147,11 +147,6 @@ def nearest(probes: DataFrame, sites: DataFrame, by: Sequence[str] = (), box_siz
     )
 
 
-def _dealt_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spread rows over a fixed number of tasks. Each will meet many others, which AQE cannot foresee."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def _box_sides(
     spots: DataFrame, by: Sequence[str], top_km: float, cuts: int, top_size: int, leaf_size: int
 ) -> list[float]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.domain import NEIGHBOUR_KM, STATION_FUEL
 from forecourt.functions.clock import DAY, period_number
 from forecourt.operators.graph import page_rank, with_component
+from forecourt.operators.keyed import dealt_out
 from forecourt.operators.spatial import summarise_within
 from forecourt.plans.geography import huddle, located, neighbours
 from forecourt.plans.marts import at_stations
@@ -29,7 +30,7 @@ def hike_followers(hikes: DataFrame, stations: DataFrame) -> DataFrame:
         .join(hikers.select(F.col("stationcode").alias("neighbour_code"), "fueltype"), ["neighbour_code", "fueltype"])
     )
     period = F.floor(F.col("second") / RESPONSE_SECONDS)
-    prompts = hikes.join(rivals, STATION_FUEL).select(
+    prompts = dealt_out(hikes, hikes.columns).join(rivals, STATION_FUEL).select(
         F.col("stationcode").alias("leader_code"),
         F.col("neighbour_code").alias("follower_code"),
         "fueltype",
