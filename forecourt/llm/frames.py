@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,6 +15,7 @@ from forecourt.llm.texts import BLOCK_BYTES, blocks
 
 _HOT_KEYS = 4096
 _HOT_KEY_ROWS = 500
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Shared:
@@ -88,3 +90,14 @@ def apply_to_groups(rows: DataFrame, keys: list[str], kernel: Callable[[pa.Table
     Left to itself Spark would merge partitions by their bytes, which say little about a kernel's work.
     """
     return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(kernel, schema)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action as it ends, and not when the driver next collects garbage."""
+    previous = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, previous)

@@ -7,10 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import find_contamination
+from forecourt.llm.embedding_dedup import embedding_duplicates
+from forecourt.llm.lm_scoring import score_language_model
+from forecourt.llm.minhash_dedup import near_duplicates
 from forecourt.llm.pieces import encode_pieces
+from forecourt.llm.quality import QualityModel, fit_quality, score_quality
 from forecourt.llm.secret_scan import find_secrets
-from forecourt.llm.tables import read_table
+from forecourt.llm.suffix_dedup import remove_repeats
+from forecourt.llm.tables import in_fold, read_table
 from forecourt.llm.token_attribution import attribute_tokens, sentences
+from forecourt.llm.toxicity import fit_toxicity, score_toxicity
+
+# The score from which a classifier predicts label 1.
+THRESHOLD = 0.3
+
+# The fold that each model is not trained on, and the number of folds.
+_TOXICITY_FOLD, _LANGUAGE_FOLD, _QUALITY_FOLD = (2, 4), (2, 7), (0, 5)
 
 
 def token_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -53,3 +65,52 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def embedding_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9, and the group that they put it in."""
+    return embedding_duplicates(read_table(spark, location, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's toxicity, with the evidence. A quarter of the labels is held out."""
+    docs, held_out = read_table(spark, location, "documents"), in_fold(*_TOXICITY_FOLD)
+    model = fit_toxicity(docs, read_table(spark, location, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(*_prediction(held_out), "terms", "evidence")
+
+
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, with a digest of the rest."""
+    return remove_repeats(read_table(spark, location, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def minhash_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates(read_table(spark, location, "documents"))
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's probability under a context tree and under word counts. A seventh is held out."""
+    return score_language_model(read_table(spark, location, "documents"), in_fold(*_LANGUAGE_FOLD))
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's quality. A fifth of the labels is held out."""
+    scored = score_quality(read_table(spark, location, "documents"), quality_model(spark, location))
+    return scored.select(*_prediction(in_fold(*_QUALITY_FOLD)))
+
+
+def quality_model(spark: SparkSession, location: str) -> QualityModel:
+    labels = read_table(spark, location, "labels").where(~in_fold(*_QUALITY_FOLD))
+    return fit_quality(read_table(spark, location, "documents"), labels)
+
+
+def _prediction(held_out: Column) -> list[Column]:
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return [F.col("doc_id"), held_out.alias("held_out"), F.col("score"), predicted.alias("predicted")]

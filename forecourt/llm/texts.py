@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +103,6 @@ class Words:
         return hashes, offsets
 
 
-def without_spans(text: bytes, starts, ends, filler: bytes = b"") -> bytes:
+def without_spans(text: AnyStr, starts, ends, filler: AnyStr = b"") -> AnyStr:
     """``text`` with each of some ordered, disjoint spans replaced by ``filler``."""
     return filler.join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)], strict=True))
