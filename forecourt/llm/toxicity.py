@@ -19,8 +19,6 @@ from forecourt.llm.examples import SparseRows, collect_term_counts, inverse_docu
 from forecourt.llm.frames import as_bytes, with_results
 from forecourt.llm.texts import PUNCTUATION, Texts
 
-# The weight of a clean example that always votes, so that faint neighbours alone prove little.
-_DOUBT = 0.25
 _RESULT = "score double, terms array<string>, evidence array<struct<example: string, cosine: double, label: double>>"
 
 
@@ -59,8 +57,8 @@ def fit_toxicity(
 
     nearest, cosines = index.nearest(vectors, neighbours + 1)
     others_first = np.argsort(nearest == np.arange(len(nearest))[:, None], axis=1, kind="stable")[:, :neighbours]
-    votes = _vote(*(np.take_along_axis(found, others_first, axis=1) for found in (nearest, cosines)), example_labels)
-    calibration = _isotonic(votes, example_labels)
+    nearest, cosines = (np.take_along_axis(found, others_first, axis=1) for found in (nearest, cosines))
+    calibration = _isotonic(_vote(counts, nearest, cosines, example_labels), example_labels)
     return ToxicityModel(vocabulary, idf, index, example_ids, example_labels, neighbours, calibration)
 
 
@@ -77,14 +75,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """
 
     def score(column: pa.Array) -> dict:
-        vectors = _tf_idf(model.vocabulary.count(column), model.idf)
-        nearest, cosines = model.index.nearest(vectors, model.neighbours)
-        found = nearest[nearest >= 0]
-        evidence = structs(example=model.example_ids.take(found), cosine=cosines[nearest >= 0], label=model.labels[found])
+        counts = model.vocabulary.count(column)
+        nearest, cosines = model.index.nearest(_tf_idf(counts, model.idf), model.neighbours)
+        found = nearest >= 0
+        voters = nearest[found]
+        evidence = structs(example=model.example_ids.take(voters), cosine=cosines[found], label=model.labels[voters])
         return {
-            "score": np.interp(_vote(nearest, cosines, model.labels), *model.calibration),
-            "terms": lists(vectors.offsets, model.vocabulary.terms.take(vectors.terms)),
-            "evidence": lists(offsets_of((nearest >= 0).sum(axis=1)), evidence),
+            "score": np.interp(_vote(counts, nearest, cosines, model.labels), *model.calibration),
+            "terms": lists(counts.offsets, model.vocabulary.terms.take(counts.terms)),
+            "evidence": lists(offsets_of(found.sum(axis=1)), evidence),
         }
 
     return with_results(docs, score, _RESULT, as_bytes(text))
@@ -110,8 +109,8 @@ def _distinct_words(column: pa.Array) -> dict:
 def _telling_terms(examples: DataFrame, limit: int) -> list[bytes]:
     """The words that toxic examples hold much more often than chance allows, the surest first.
 
-    A word must at least halve the share of clean examples. Its likelihood ratio must also pass a bar
-    that rises with the number of examples, as the Bayesian information criterion asks of a parameter.
+    A word must at least halve the share of clean examples. Its likelihood ratio must also exceed the
+    number of examples, since the more there are, the more words get a chance to look telling.
     """
     count, base_rate = examples.agg(F.count("*"), F.avg("label")).first()
     if not count or base_rate in (0, 1):
@@ -125,7 +124,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[bytes]:
     log_ratio = F.count("*") * (surprise(rate, base_rate) + surprise(1 - rate, 1 - base_rate))
     tested = words.select(F.explode("words").alias("word"), "label").groupBy("word")
     telling = tested.agg(rate.alias("rate"), F.round(log_ratio, 9).alias("log_ratio")).where(
-        (1 - F.col("rate") <= (1 - base_rate) / 2) & (F.col("log_ratio") >= np.log(count) / 2)
+        (1 - F.col("rate") <= (1 - base_rate) / 2) & (F.col("log_ratio") >= np.log(count))
     )
     return [bytes(row.word) for row in telling.orderBy(F.desc("log_ratio"), "word").take(limit)]
 
@@ -134,9 +133,15 @@ def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return counts.with_unit_length((1 + np.log(counts.values)) * idf[counts.terms])
 
 
-def _vote(nearest: np.ndarray, cosines: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    weights = cosines**2
-    return (weights * np.append(labels, 0)[nearest]).sum(axis=1) / (weights.sum(axis=1) + _DOUBT)
+def _vote(counts: SparseRows, nearest: np.ndarray, cosines: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The toxic share of the neighbours' weight, with the benefit of the doubt.
+
+    A cosine ignores how much it rests on, and one stray word can have perfect neighbours. So a clean
+    vote is added, which fades as the text uses more telling words.
+    """
+    uses = np.bincount(rows_of(counts.offsets), counts.values, counts.row_count)
+    weights, doubt = cosines**2, nearest.shape[1] / np.maximum(uses, 1) ** 2
+    return (weights * np.append(labels, 0)[nearest]).sum(axis=1) / (weights.sum(axis=1) + doubt)
 
 
 def _isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
