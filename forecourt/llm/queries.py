@@ -1,8 +1,10 @@
 """Each corpus operator applied to a whole table, as a function of a session and the tables' location.
 
-Where SQL can state a result, or its exact part, a ``.sql`` file lies beside this module.
+Where SQL can state a result, a ``.sql`` file of the same name, in DuckDB's dialect, lies beside this module.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +108,11 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     return scored.select(*_prediction(in_fold(*_QUALITY_FOLD)))
 
 
+def definition(name: str) -> str:
+    """The SQL that states the result of the query ``name``."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def quality_model(spark: SparkSession, location: str) -> QualityModel:
     labels = read_table(spark, location, "labels").where(~in_fold(*_QUALITY_FOLD))
     return fit_quality(read_table(spark, location, "documents"), labels)
