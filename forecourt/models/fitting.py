@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 TEST_DAYS = 28
 # Just enough to keep a fit stable when features repeat each other.
 _RIDGE = 1e-4
-# Each is a pass over all training rows, and more of them hardly improve the held-out ranking.
-_PASSES = 25
+# Fits stop on Spark's tolerances. One that needs this many passes has gone wrong.
+PASS_LIMIT = 2000
+
+
+def require_convergence(passes: int, what: str) -> None:
+    if passes >= PASS_LIMIT:
+        raise ArithmeticError(f"{what} did not converge in {passes} passes")
 
 
 def in_test_period(rows: DataFrame, days: int = TEST_DAYS) -> Column:
@@ -34,7 +39,8 @@ def fit_probability(training: DataFrame, features: Sequence[Column], outcome: Co
     rows, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    model = LogisticRegression(regParam=_RIDGE, maxIter=_PASSES).fit(_examples(training, features, outcome))
+    model = LogisticRegression(regParam=_RIDGE, maxIter=PASS_LIMIT).fit(_examples(training, features, outcome))
+    require_convergence(model.summary.totalIterations, "The logistic regression")
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.domain import PRICE, REGULAR_UNLEADED
+from forecourt.models import fitting
 from forecourt.plans.comparisons import plausible_closes
 from forecourt.plans.marts import at_stations
 from forecourt.session import materialize
@@ -51,5 +52,6 @@ def cluster_station_pricing(closes: DataFrame, stations: DataFrame, styles: int
         for name, (mean, spread) in zip(_TRAITS, moments, strict=True)
     ]
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=styles, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
+    model = KMeans(k=styles, seed=seed, maxIter=fitting.PASS_LIMIT, predictionCol="cluster").fit(points)
+    fitting.require_convergence(model.summary.numIter, "K-means")
     return model.transform(points).drop("features")

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.session import materialize
+from forecourt.session import materialize, rolling_store
 
 # Following pointers joins only nodes, and saves steps that would each shuffle all edges.
 _POINTER_JUMPS = 2
@@ -88,11 +88,14 @@ def page_rank(
         return members.assign(change=abs(1 - members["score"] / score), score=score)
 
     state = nodes.withColumns({"score": F.lit(0.0), "change": F.lit(1.0), "inflow": F.lit(1.0)})
-    while True:
-        state = materialize(state.groupBy("block").cogroup(inner.groupBy("block")).applyInPandas(solve, state.schema))
+    store = rolling_store()
+    # Plain iteration would shrink the error by the damping in each pass, and needs a quarter of these.
+    for _ in range(4 * math.ceil(math.log(tolerance, damping))):
+        state = store(state.groupBy("block").cogroup(inner.groupBy("block")).applyInPandas(solve, state.schema))
         if single_pass or state.where(F.col("change") > tolerance).isEmpty():
             return state.select("node", (F.col("score") / state.agg(F.avg("score")).scalar()).alias("score"))
         state = _with_inflow(_balanced(state, damping), crossing, damping)
+    raise ArithmeticError("PageRank did not converge")
 
 
 def _balanced(state: DataFrame, damping: float) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,23 +30,26 @@ def build_session(app_name: str = "forecourt", settings: dict[str, str] | None =
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``. One machine needs none."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder in shared storage. It lasts until its scope or the application ends."""
+    return _scratch(spark).path
+
+
+def _scratch(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, _shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.remove)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -62,10 +66,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is used because later readers can then prune columns, and joins are planned from
     the true size of the rows and not from an estimate.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def rolling_store() -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for the state of a loop: once a state is stored, the one before it is removed."""
+    folders = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(_scratch(rows.sparkSession))
+        stored = _stored(rows, folders[-1].path)
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        return stored
+
+    return store
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
