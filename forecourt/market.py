@@ -23,7 +23,7 @@ class Market:
 
     @cached_property
     def raw_prices(self) -> DataFrame:
-        return raw.read_prices(self.spark, self.location)
+        return raw.read_table(self.spark, self.location, raw.PRICES)
 
     @cached_property
     def holidays(self) -> DataFrame:

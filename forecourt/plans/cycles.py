@@ -193,9 +193,11 @@ def _best_lag(pairs: DataFrame) -> DataFrame:
     """
     # Spelled out because ``corr`` raises an error when a side is constant.
     correlation = F.try_divide(F.covar_pop("price", "other_price"), F.stddev_pop("price") * F.stddev_pop("other_price"))
+    # Merging partial aggregates leaves a constant side a deviation of rounding noise, so ranges are compared.
+    both_vary = (F.min("price") < F.max("price")) & (F.min("other_price") < F.max("other_price"))
     correlations = (
         pairs.groupBy(*SUBURB_FUEL, "lag")
-        .agg(correlation.alias("correlation"), F.count("*").alias("pair_count"))
+        .agg(F.when(both_vary, correlation).alias("correlation"), F.count("*").alias("pair_count"))
         .where(F.col("correlation").isNotNull() & (F.col("pair_count") >= FEWEST_PAIRS))
     )
     preference = F.struct(-F.round("correlation", 6), F.abs("lag"), "lag")

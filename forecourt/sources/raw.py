@@ -29,10 +29,6 @@ SCHEMAS = {
 STATION_KEY = ["code"]
 PRICE_KEY = ["stationcode", "fueltype", "lastupdated"]
 
-# By default Spark cuts no file into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_SMALL_TABLE_BYTES = 128 << 20
-
 
 def columns_of(name: str) -> list[str]:
     return StructType.fromDDL(SCHEMAS[name]).names
@@ -45,22 +41,6 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
 
 
-def read_prices(spark: SparkSession, location: str) -> DataFrame:
-    return on_all_cores(read_table(spark, location, PRICES), "lastupdated", "stationcode")
-
-
-def on_all_cores(table: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small table's rows out by ``keys``. A large table is returned as it is.
-
-    The feed's text compresses well, so a small table arrives in fewer splits than there are cores
-    although parsing it is real work.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    most_cores_idle = size < cores / 2 * _SMALLEST_SPLIT_BYTES
-    return table.repartition(cores, *keys) if most_cores_idle and size < _SMALL_TABLE_BYTES else table
-
-
 def stream_table(spark: SparkSession, location: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files of ``<name>.parquet`` as they land."""
     # The stream source refuses the path of a single file, but takes a glob that matches only it.

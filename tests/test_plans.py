@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 from forecourt.market import Market
 from forecourt.plans import marts, spells
 from forecourt.queries.catalogue import QUERIES
-from forecourt.sources import raw
-
-
-@pytest.fixture
-def large_log(monkeypatch):
-    """Have the price log planned as a large one is."""
-    monkeypatch.setattr(raw, "_SMALLEST_SPLIT_BYTES", 0)
 
 
 def plan_of(rows, capsys) -> str:
@@ -22,20 +15,20 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_the_core_tables_keep_to_their_shuffle_budget(spark, odd_location, large_log, capsys):
+def test_the_core_tables_keep_to_their_shuffle_budget(spark, odd_location, capsys):
     market = Market(spark, odd_location)
     frames = (market.prices, market.latest, market.daily, marts.price_cycle(market.daily))
     assert [plan_of(rows, capsys).count("Exchange hashpartitioning") for rows in frames] == [0, 1, 2, 3]
 
 
-def test_spells_fold_copies_of_a_moment_before_the_first_shuffle(spark, odd_location, large_log, capsys):
+def test_spells_fold_copies_of_a_moment_before_the_first_shuffle(spark, odd_location, capsys):
     plan = plan_of(spells.price_spells(Market(spark, odd_location).prices), capsys)
     *later_stages, scan_stage = plan.split("Exchange")
     assert "partial_max" in scan_stage
     assert len(later_stages) == 3
 
 
-def test_the_log_is_pruned_filtered_and_parsed_once(spark, odd_location, large_log, capsys):
+def test_the_log_is_pruned_filtered_and_parsed_once(spark, odd_location, capsys):
     plan = plan_of(Market(spark, odd_location).closes, capsys)
     assert "ReadSchema: struct<stationcode:bigint,fueltype:string,price:string,lastupdated:string>" in plan
     assert re.search(r"PushedFilters: \[[^]]*IsNotNull\(stationcode\)", plan)
