@@ -1,5 +1,7 @@
 """Read the feed's text as numbers, times and JSON. An unreadable value is null, never an error."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ _NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _LOOSE_TIME = r"\A\s*(\d\d?/\d\d?/\d{4})\s+(\d\d?:\d\d?:\d\d?)\s*\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = uuid.uuid4().hex
 
 
 def evaluated_once(**columns: Column) -> Column:
@@ -65,11 +68,11 @@ def parse_station_code(value: Column) -> Column:
 def parse_json_object(text: Column, fields: str) -> Column:
     """The declared ``fields`` of a JSON object; null unless all of ``text`` is one valid object.
 
-    ``from_json`` stops after the first value and keeps what it read before an error. So the text
-    is parsed inside a wrapper whose last field is reached only if the text is whole and has
-    nothing after it.
+    ``from_json`` stops after the first value and keeps what it read before an error. So the text is
+    parsed as the first element of a list whose second is a seal. That is reached, and as the second, only
+    if the text is one whole value. No text can imitate it, since it is drawn anew in each process.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
-    parsed = F.from_json(wrapped, f"array<struct<values: array<struct<{fields}>>, whole: boolean>>", _STRICT_JSON)
-    valid = F.filter(parsed, lambda wrapper: wrapper["whole"] & (F.size(wrapper["values"]) == 1))
-    return F.get(F.get(valid, 0)["values"], 0)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"_seal":"{_SEAL}"}}]'))
+    parsed = F.array(F.from_json(sealed, f"array<struct<{fields}, _seal: string>>", _STRICT_JSON))
+    intact = F.filter(parsed, lambda values: (F.size(values) == 2) & (F.get(values, 1)["_seal"] == _SEAL))
+    return F.get(F.get(intact, 0), 0)

@@ -24,7 +24,14 @@ def difference(price: Column | str, base: Column | str) -> Column:
     """``price`` minus ``base``."""
     price, base = _column(price), _column(base)
     exact = price.try_cast("decimal(37,9)") - base.try_cast("decimal(37,9)")
-    return F.coalesce(exact, (price - base).try_cast(PRICE_TYPE))
+    # Operands too large for that are subtracted as whole billionths.
+    billionths = F.try_subtract(*(_shifted(value, 9).try_cast("decimal(38,0)") for value in (price, base)))
+    return F.coalesce(exact, _shifted(billionths, -9).try_cast(PRICE_TYPE))
+
+
+def _shifted(number: Column, places: int) -> Column:
+    """A decimal times a power of ten, as text. A product would be rounded."""
+    return F.concat(number.try_cast("string"), F.lit(f"e{places}"))
 
 
 def relative_change(price: Column | str, base: Column | str) -> Column:

@@ -13,11 +13,7 @@ from forecourt.sources.table import Table
 
 def audit_payloads(spark: SparkSession, landing: str, quarantine: str) -> DataFrame:
     """Return every response's status, and store the failed ones, with their bodies, at ``quarantine``."""
-    audited = materialize(
-        union_all(
-            envelopes(kind.open(read_payloads(spark, landing, kind.table)), kind.table)
-            for kind in (responses.PRICES, responses.STATIONS)
-        )
-    )
+    parts = (envelopes(kind.open(read_payloads(spark, landing, kind.table)), kind.table) for kind in responses.KINDS)
+    audited = materialize(union_all(parts))
     Table(spark, quarantine).replace(audited.where(F.col("status") != responses.OK))
     return audited.drop("body")

@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import UPDATED_AT
 from forecourt.functions.clock import HOUR, period_number, utc_date
-from forecourt.functions.parsing import parse_feed_time, parse_price
+from forecourt.functions.parsing import evaluated_once, parse_feed_time, parse_price
 from forecourt.operators.keyed import greatest_per_key, union_all
 from forecourt.operators.series import with_previous, with_running_total
 from forecourt.plans.upserts import stored_matches
 from forecourt.session import materialize
 from forecourt.sources import responses
 from forecourt.sources.raw import PRICE_KEY
-from forecourt.sources.responses import ARRIVAL_ORDER, OK
+from forecourt.sources.responses import ARRIVAL_ORDER, OK, Response
 
 SNAPSHOT, DELTA = "snapshot", "delta"
 # The feed's allowance of calls for each subscription.
 CALLS_PER_MONTH, CALLS_PER_MINUTE = 2500, 5
+# JSON's names for the types of a variant. All others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
 
 
 def with_numeric_price(rows: DataFrame) -> DataFrame:
@@ -37,11 +39,59 @@ def envelopes(opened: DataFrame, source_table: str) -> DataFrame:
         "copies",
         "status",
         F.when(good, F.size("items").cast("bigint")).alias("item_count"),
-        F.when(~good, F.col("body")).alias("body"),
+        "body",
     )
 
 
-def lookup_lists(opened: DataFrame) -> DataFrame:
+def refusals(kind: Response, deliveries: DataFrame) -> DataFrame:
+    """What a sync refuses to apply, by call and ``reason``."""
+    reason = F.when(F.col("status") == OK, "no_key").otherwise(F.col("status")).alias("reason")
+    call = ["payload_id", "position", "feed_id", "fetched_at"]
+    return kind.rejects(deliveries).select(F.lit(kind.table).alias("source_table"), *call, reason)
+
+
+def schema_drift(kind: Response, payloads: DataFrame) -> DataFrame:
+    """Each field and JSON type that the elements of good responses show, how often, and since when.
+
+    A documented field that an object lacks has the type 'missing', and an element that is no object
+    counts under a null field. Bodies are reduced to counts before anything is shuffled.
+    """
+    element, members = F.col("element"), F.col("members")
+
+    def sighting(field: Column, json_type: Column) -> Column:
+        return F.struct(field.alias("field"), json_type.alias("json_type"))
+
+    present = F.transform(F.map_entries(members), lambda member: sighting(member["key"], _json_type(member["value"])))
+    absent = F.array_except(F.lit(list(kind.documented_types)), F.map_keys(members))
+    of_object = F.concat(present, F.transform(absent, lambda name: sighting(name, F.lit("missing"))))
+    sightings = F.coalesce(of_object, F.array(sighting(F.lit(None).cast("string"), _json_type(element))))
+    documented = F.array(*(sighting(*map(F.lit, pair)) for pair in kind.documented_types.items()))
+    call = ["payload_id", "fetched_at"]
+    return (
+        payloads.select(*call, F.explode(responses.untyped_list_at(F.col("body"), kind.list_path)).alias("element"))
+        .select(*call, element, evaluated_once(members=element.try_cast("map<string, variant>")))
+        .select(*call, F.inline(sightings))
+        .groupBy(*call, "field", "json_type")
+        .count()
+        .join(responses.once_each(payloads.select("payload_id")), "payload_id")
+        .groupBy(F.lit(kind.table).alias("source_table"), "field", "json_type")
+        .agg(
+            F.array_contains(documented, F.struct("field", "json_type")).alias("as_documented"),
+            F.sum(F.expr("count DIV copies")).alias("element_count"),
+            F.count("*").alias("payload_count"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
+
+
+def _json_type(value: Column) -> Column:
+    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
+    variant_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    return F.coalesce(F.try_element_at(names, variant_type), F.lit("number"))
+
+
+def lookup_lists(payloads: DataFrame) -> DataFrame:
     """The brands and fuel types that good station responses list, with their newest names."""
 
     def named_list(name: str) -> Column:
@@ -51,7 +101,8 @@ def lookup_lists(opened: DataFrame) -> DataFrame:
     name = F.col("item.name")
     entry = F.when(F.col("list_name") == "brands", name).otherwise(F.col("item.code"))
     listed = (
-        opened.where(F.col("status") == OK)
+        responses.STATIONS.parse(payloads)
+        .where(F.col("status") == OK)
         .select("fetched_at", "payload_id", F.inline(F.array(named_list("brands"), named_list("fueltypes"))))
         .select("fetched_at", "payload_id", "list_name", F.posexplode("items").alias("position", "item"))
         .select("list_name", "item.state", entry.alias("entry"), name.alias("display_name"), *ARRIVAL_ORDER)

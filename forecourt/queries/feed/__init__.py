@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.jobs.audit import audit_payloads
 from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
+from forecourt.operators.keyed import union_all
 from forecourt.plans import feed
 from forecourt.session import scratch_folder
 from forecourt.sources import raw, responses
@@ -26,7 +27,7 @@ def read_price_payloads(spark: SparkSession, location: str) -> DataFrame:
 
 def read_reference_lists(spark: SparkSession, location: str) -> DataFrame:
     """The lookup of brands and fuel types, with their newest display names."""
-    return feed.lookup_lists(Market(spark, location).station_responses)
+    return feed.lookup_lists(read_payloads(spark, location, raw.REFERENCE_PAYLOADS))
 
 
 def payload_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -63,9 +64,15 @@ def sync_feed_stream(spark: SparkSession, location: str) -> DataFrame:
 
 def sync_rejects(spark: SparkSession, location: str) -> DataFrame:
     """What a sync refuses to apply: each failed response, and each element that lacks its key."""
-    store = RawStore(spark, scratch_folder(spark))
-    store.sync(location)
-    return store.rejects()
+    return union_all(
+        feed.refusals(kind, kind.deliveries(kind.open(read_payloads(spark, location, kind.table))))
+        for kind in responses.KINDS
+    )
+
+
+def payload_schema_drift(spark: SparkSession, location: str) -> DataFrame:
+    """The fields and types that the feed really sends, to reveal new, missing and retyped ones."""
+    return union_all(feed.schema_drift(kind, read_payloads(spark, location, kind.table)) for kind in responses.KINDS)
 
 
 def feed_call_budget(spark: SparkSession, location: str) -> DataFrame:

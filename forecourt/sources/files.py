@@ -2,7 +2,15 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan. The list does not leave the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
 
 
 class Folder:

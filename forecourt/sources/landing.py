@@ -6,41 +6,50 @@ named after its call::
 
     <payload id>_<feed id>_<UTC time>[_<endpoint>].json     812_3_20261012T060000Z_delta.json
 
-Any other file counts as a snapshot of feed 0, fetched when it was last modified.
+Any other file counts as a snapshot of feed 0, fetched when it was last modified, or at the epoch if it is empty.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.sources import raw
-from forecourt.sources.files import Folder
+from forecourt.sources.files import Folder, input_files
 
 _CALL = r"\A(\d+)_(\d+)_(\d{8}T\d{6}Z)(?:_(\w+))?\.json\z"
-_WHOLE_JSON_FILES = {"wholetext": "true", "pathGlobFilter": "*.json"}
+# This source opens a file only if its content is asked for.
+_JSON_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length long, content binary",
+    "pathGlobFilter": "*.json",
+}
 
 
 def read_payloads(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """All responses of the kind ``name`` that have landed so far."""
-    if Folder(spark, landing).has(name):
-        return read_response_files(spark, f"{landing}/{name}").select(raw.columns_of(name))
-    return raw.read_table(spark, landing, name)
+    if not Folder(spark, landing).has(name):
+        return raw.read_table(spark, landing, name)
+    files = _as_calls(_file_contents(spark.read.load(f"{landing}/{name}", **_JSON_FILES)))
+    return with_empty_files(files.select(raw.columns_of(name)), landing, name)
 
 
 def stream_payloads(spark: SparkSession, landing: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Responses as they land. Unlike ``read_payloads``, a stream never sees a JSON file of zero bytes."""
+    """Responses as they land. Pass each batch through ``with_empty_files``."""
     if not Folder(spark, landing).has(name):
         return raw.stream_table(spark, landing, name, files_per_batch)
-    reader = spark.readStream.options(**_WHOLE_JSON_FILES, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_calls(_file_contents(reader.format("text").load(f"{landing}/{name}"))).select(raw.columns_of(name))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _as_calls(_file_contents(reader.load(f"{landing}/{name}", **_JSON_FILES))).select(raw.columns_of(name))
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per JSON file. Spark's scan skips empty files, so the listing brings them back."""
-    files = spark.read.options(**_WHOLE_JSON_FILES).format("text").load(folder)
-    paths = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    listed = paths.select(_file_name(F.col("path")))
-    return _as_calls(listed.join(_file_contents(files), "file_name", "left"))
+def with_empty_files(payloads: DataFrame, landing: str, name: str) -> DataFrame:
+    """Add a response without a body for each JSON file of zero bytes. Spark lists those, but no scan shows them."""
+    spark = payloads.sparkSession
+    if not Folder(spark, landing).has(name):
+        return payloads
+    files = spark.read.load(f"{landing}/{name}", **_JSON_FILES)
+    listed, scanned = input_files(files).select(_file_name(F.col("path"))), _file_contents(files)
+    unknown = {"modified_at": F.timestamp_seconds(F.lit(0)), "body": F.lit(None).cast("string")}
+    empty = listed.join(scanned, "file_name", "left_anti").withColumns(unknown)
+    return payloads.unionByName(_as_calls(empty).select(payloads.columns))
 
 
 def _file_name(path: Column) -> Column:
@@ -51,7 +60,7 @@ def _file_contents(files: DataFrame) -> DataFrame:
     return files.select(
         _file_name(F.col("_metadata.file_path")),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
@@ -61,7 +70,7 @@ def _as_calls(files: DataFrame) -> DataFrame:
     return files.select(
         F.coalesce(payload_id.try_cast("bigint"), F.xxhash64("file_name")).alias("payload_id"),
         F.coalesce(feed_id.try_cast("bigint"), F.lit(0)).alias("feed_id"),
-        F.coalesce(named_time, F.col("modified_at"), F.current_timestamp()).alias("fetched_at"),
+        F.coalesce(named_time, "modified_at").alias("fetched_at"),
         F.coalesce(F.nullif(endpoint, F.lit("")), F.lit("snapshot")).alias("endpoint"),
         "body",
     )

@@ -5,7 +5,6 @@ as the stored table ``<name>`` that the sync job maintains.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from forecourt.sources.table import Table
 
@@ -31,7 +30,7 @@ PRICE_KEY = ["stationcode", "fueltype", "lastupdated"]
 
 
 def columns_of(name: str) -> list[str]:
-    return StructType.fromDDL(SCHEMAS[name]).names
+    return [field.split()[0] for field in SCHEMAS[name].split(",")]
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

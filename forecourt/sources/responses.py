@@ -1,6 +1,6 @@
 """Open the feed's JSON responses. A bad envelope fails its response; a bad value is only a null."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,19 +20,34 @@ def list_at(body: Column, path: str, fields: str) -> Column:
     One element that isn't an object voids the whole list under the declared schema. Only then is
     the list read again, element by element, so that the others survive.
     """
+    one_by_one = F.transform(_list_of("string", body, path), lambda element: F.from_json(element, f"struct<{fields}>"))
+    return F.coalesce(_list_of(f"struct<{fields}>", body, path), one_by_one)
 
-    def parsed(element_type: str) -> Column:
-        *outer, name = path.split(".")
-        schema = f"{name}: array<{element_type}>"
-        for wrapper in reversed(outer):
-            schema = f"{wrapper}: struct<{schema}>"
-        value = parse_json_object(body, schema)
-        for step in path.split("."):
-            value = value[step]
-        return value
 
-    one_by_one = F.transform(parsed("string"), lambda element: F.from_json(element, f"struct<{fields}>"))
-    return F.coalesce(parsed(f"struct<{fields}>"), one_by_one)
+def untyped_list_at(body: Column, path: str) -> Column:
+    """As ``list_at``, with each element as the variant that it is. One that repeats a name is null."""
+    one_by_one = F.transform(
+        _list_of("string", body, path),
+        lambda element: F.coalesce(F.try_parse_json(element), F.when(~element.startswith("{"), element.cast("variant"))),
+    )
+    return F.coalesce(_list_of("variant", body, path), one_by_one)
+
+
+def _list_of(element_type: str, body: Column, path: str) -> Column:
+    *outer, name = path.split(".")
+    schema = f"{name}: array<{element_type}>"
+    for wrapper in reversed(outer):
+        schema = f"{wrapper}: struct<{schema}>"
+    value = parse_json_object(body, schema)
+    for step in path.split("."):
+        value = value[step]
+    return value
+
+
+def once_each(payloads: DataFrame) -> DataFrame:
+    """Fold the rows that share a ``payload_id``, which are ``copies`` of each other."""
+    others = (F.first(name).alias(name) for name in payloads.columns if name != "payload_id")
+    return payloads.groupBy("payload_id").agg(*others, F.count("*").alias("copies"))
 
 
 @dataclass(frozen=True)
@@ -43,9 +58,11 @@ class Response:
     list_path: str
     element_fields: str
     to_columns: Callable[[Column], list[Column]]
+    key: Sequence[str]
+    documented_types: Mapping[str, str]
 
-    def open(self, payloads: DataFrame) -> DataFrame:
-        """One row per ``payload_id``, adding ``copies``, ``items`` and ``status``.
+    def parse(self, payloads: DataFrame) -> DataFrame:
+        """Add ``items`` and ``status`` to each landed row.
 
         The status is 'no_body', 'bad_json', 'no_list' or 'ok'. ``items`` is null unless it is
         'ok', so a broken response is never mistaken for an empty list.
@@ -57,20 +74,25 @@ class Response:
             .when(parse_json_object(body, "unread: string").isNull(), "bad_json")
             .otherwise("no_list")
         )
-        # Rows that share a payload_id are copies, so grouping by every column folds them.
-        distinct = payloads.groupBy(payloads.columns).agg(F.count("*").alias("copies"))
         items = list_at(body, self.list_path, self.element_fields)
-        return distinct.select("*", evaluated_once(items=items)).withColumn("status", status)
+        return payloads.select("*", evaluated_once(items=items)).withColumn("status", status)
+
+    def open(self, payloads: DataFrame) -> DataFrame:
+        """One parsed row per ``payload_id``, with its number of ``copies``. Only a failed one keeps its body."""
+        return once_each(self.parse(payloads).withColumn("body", F.when(F.col("status") != OK, F.col("body"))))
 
     def elements(self, opened: DataFrame) -> DataFrame:
         """One row per element of each good response, with its call and its ``position``."""
         return self._flattened(opened, F.posexplode).drop("status", "body")
 
-    def elements_and_failures(self, opened: DataFrame) -> DataFrame:
-        """As ``elements``, plus one row, with ``body`` and no position, per failed response."""
-        failed = F.col("status") != OK
-        rows = self._flattened(opened.withColumn("body", F.when(failed, F.col("body"))), F.posexplode_outer)
-        return rows.where(failed | F.col("position").isNotNull())
+    def deliveries(self, opened: DataFrame) -> DataFrame:
+        """As ``elements``, with ``status`` and ``body``, plus a row without a position for each response that has none."""
+        return self._flattened(opened, F.posexplode_outer)
+
+    def rejects(self, deliveries: DataFrame) -> DataFrame:
+        """The failed responses, and the elements that lack their key."""
+        keyless = " OR ".join(f"{name} IS NULL" for name in self.key)
+        return deliveries.where(f"status != '{OK}' OR position IS NOT NULL AND ({keyless})")
 
     def _flattened(self, opened: DataFrame, explode: Callable[[str], Column]) -> DataFrame:
         call = [name for name in ("feed_id", "fetched_at", "endpoint", "status", "body") if name in opened.columns]
@@ -89,13 +111,8 @@ def _price_columns(item: Column) -> list[Column]:
 
 
 def _station_columns(item: Column) -> list[Column]:
-    location = item["location"]
-    # Objects arrive as JSON text, but a string arrives decoded and needs its quotes back.
-    as_json = F.when(F.try_parse_json(location).isNotNull() | location.startswith("{"), location)
-    special = {
-        "code": parse_station_code(item["code"]),
-        "location": as_json.otherwise(F.to_json(location.cast("variant"))),
-    }
+    location = F.when(~F.is_variant_null(item["location"]), F.to_json(item["location"]))
+    special = {"code": parse_station_code(item["code"]), "location": location}
     return [special.get(name, item[name]).alias(name) for name in raw.columns_of(raw.STATIONS)]
 
 
@@ -105,11 +122,16 @@ PRICES = Response(
     "prices",
     "stationcode: variant, state: string, fueltype: string, price: variant, lastupdated: string",
     _price_columns,
+    raw.PRICE_KEY,
+    {"stationcode": "number", "state": "string", "fueltype": "string", "price": "number", "lastupdated": "string"},
 )
 STATIONS = Response(
     raw.REFERENCE_PAYLOADS,
     "stations.items",
     "brandid: string, stationid: string, brand: string, code: variant, name: string, address: string, "
-    "location: string, state: string",
+    "location: variant, state: string",
     _station_columns,
+    raw.STATION_KEY,
+    dict.fromkeys(raw.columns_of(raw.STATIONS), "string") | {"location": "object"},
 )
+KINDS = (PRICES, STATIONS)

@@ -116,6 +116,13 @@ def test_price_arithmetic_keeps_nine_places(any_mode):
     assert values(halves.agg(prices.exact_mean("price"))) == [(-tiny,)]
 
 
+def test_a_difference_is_exact_as_long_as_it_fits(any_mode):
+    huge, less = Decimal("9" * 29 + ".000000003"), Decimal("9" * 28 + "8.000000002")
+    rows = [(huge, Decimal("1.000000001")), (huge, Decimal(0)), (huge, less), (huge, Decimal(-1))]
+    pairs = frame(any_mode, rows, "a decimal(38,9), b decimal(38,9)")
+    assert values(pairs.select(prices.difference("a", "b"))) == [(None,), (Decimal("1.000000001"),), (less,), (huge,)]
+
+
 @pytest.mark.parametrize(
     ("address", "suburb", "postcode"),
     [
@@ -154,6 +161,7 @@ def test_coordinates_are_finite_numbers_in_a_valid_object(any_mode):
         '{"latitude":1} x',
         '{"latitude":1},{}',
         '[{"latitude":1}]',
+        '{"latitude":1,"longitude":2}],"x":[1',
     ]
     expected = readable | dict.fromkeys(unreadable)
     raw = frame(any_mode, [station(1, location=text) for text in expected], "fuel_stations").repartition(1)

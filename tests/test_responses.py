@@ -3,15 +3,18 @@
 import json
 from decimal import Decimal
 
-from forecourt.plans.feed import lookup_lists, with_numeric_price
+from forecourt.plans.feed import lookup_lists, schema_drift, with_numeric_price
 from forecourt.sources import responses
 from forecourt.sources.landing import read_payloads
 from tests.support import at, frame, payload, price_body, report, values
 
 
+def landed(spark, kind, bodies):
+    return frame(spark, [payload(number, "2026-10-12", body) for number, body in enumerate(bodies)], kind.table)
+
+
 def opened(spark, kind, bodies):
-    rows = [payload(number, "2026-10-12", body) for number, body in enumerate(bodies)]
-    return kind.open(frame(spark, rows, kind.table))
+    return kind.open(landed(spark, kind, bodies))
 
 
 def test_a_broken_response_is_never_an_empty_list(spark):
@@ -34,12 +37,19 @@ def test_a_broken_response_is_never_an_empty_list(spark):
             '{"prices":[{"price":NaN}]}',
             '{"prices":[{"stationcode":007}]}',
             '{"prices":[],}',
+            '{"prices":[{}]}],"x":[1',
+            '{"prices":[{}]}],"whole":true} junk',
+            '{"prices":[{}]},{"_seal":"guess"}]',
+            '{"prices":[{}]}]',
+            '1],"values":[{"prices":[{}]}',
+            '{"prices":[{}],"x":"',
         ],
         "no_list": ["{}", '{"error":"quota"}', '{"Prices":[]}', '{"prices":null}', '{"prices":{}}', '{"prices":"[]"}'],
     }
     by_body = {body: status for status, bodies in expected.items() for body in bodies}
     result = opened(spark, responses.PRICES, by_body)
-    assert dict(values(result, "body", "status")) == by_body
+    assert values(result, "payload_id", "status") == list(enumerate(by_body.values()))
+    assert {body for (body,) in values(result, "body")} == set(by_body) - set(expected["ok"])
     assert responses.PRICES.elements(result).count() == 5
 
 
@@ -74,6 +84,7 @@ def test_a_stray_element_spares_the_others(spark):
 
 def test_a_location_stays_json(spark):
     locations = [{"latitude": -33.5, "longitude": [1]}, "up north", 7, None]
+    locations += ["12", "true", '{"latitude":1}', "{broken", True]
     body = json.dumps({"stations": {"items": [{"location": location} for location in locations]}})
     elements = responses.STATIONS.elements(opened(spark, responses.STATIONS, [body]))
     assert [text and json.loads(text) for _, text in values(elements, "position", "location")] == locations
@@ -81,10 +92,35 @@ def test_a_location_stays_json(spark):
 
 def test_one_bad_lookup_list_spares_the_other(spark):
     body = '{"brands":[1],"stations":{"items":[]},"fueltypes":{"items":[{"code":"DL","name":"Diesel"},{"name":"?"}]}}'
-    lookup = lookup_lists(opened(spark, responses.STATIONS, [body]))
+    lookup = lookup_lists(landed(spark, responses.STATIONS, [body]))
     assert values(lookup, "list_name", "state", "entry", "display_name") == [("fueltypes", None, "DL", "Diesel")]
 
 
+def test_drift_shows_new_missing_and_retyped_fields(spark):
+    usual = {"stationcode": 7, "state": "NSW", "fueltype": "U91", "price": 1.5, "lastupdated": "noon"}
+    drifted = {"stationcode": "7", "state": None, "fueltype": "U91", "Price": [1], "é": {"nested": True}, "price": 1e300}
+    early = payload(1, "2026-10-12", json.dumps({"prices": [usual, usual]}))
+    late = payload(2, "2026-10-13", json.dumps({"prices": [drifted, "12", None, False]}))
+    broken = payload(3, "2026-10-14", '{"prices":[{"lost":1}]')
+    drift = schema_drift(responses.PRICES, frame(spark, [early, early, late, broken], "price_payloads"))
+    first, second = at("2026-10-12"), at("2026-10-13")
+    assert values(drift.where("as_documented").drop("source_table", "as_documented")) == [
+        ("fueltype", "string", 3, 2, first, second),
+        ("lastupdated", "string", 2, 1, first, first),
+        ("price", "number", 3, 2, first, second),
+        ("state", "string", 2, 1, first, first),
+        ("stationcode", "number", 2, 1, first, first),
+    ]
+    assert values(drift.where("NOT as_documented"), "field", "json_type") == [
+        *((None, json_type) for json_type in ("boolean", "null", "string")),
+        ("Price", "array"),
+        ("lastupdated", "missing"),
+        ("state", "null"),
+        ("stationcode", "string"),
+        ("é", "object"),
+    ]
+
+
 def test_a_folder_of_json_files_reads_like_the_table(spark, tmp_path):
     folder = tmp_path / "price_payloads"
     folder.mkdir()
