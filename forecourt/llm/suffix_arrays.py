@@ -76,6 +76,21 @@ class Records:
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         return (least & 0xFFFF).astype(np.int32)
 
+    def squeeze(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shifts of some records, and only the bytes of their windows, in the order of the text."""
+        in_order = np.hstack([records[:, self.before], records[:, : self.match]])
+        return records[:, -2:].copy(), in_order[self._filled(records[:, -2:])]
+
+    def unsqueeze(self, shift_pairs: np.ndarray, content: np.ndarray) -> np.ndarray:
+        in_order = np.zeros((len(shift_pairs), self.width), np.uint8)
+        in_order[:, : self.before.stop][self._filled(shift_pairs)] = content
+        suffix, before = in_order[:, self.reach : self.before.stop], in_order[:, : self.reach]
+        return np.hstack([suffix, before, in_order[:, self.before.stop : -2], shift_pairs])
+
+    def _filled(self, shift_pairs: np.ndarray) -> np.ndarray:
+        windows = np.hstack([self._window_masks[:, self.before], self._window_masks[:, : self.match]]) > 0
+        return windows[shift_pairs[:, 0]] | windows[shift_pairs[:, 1]]
+
     def by_window(self, entries: pa.Table) -> pa.Table:
         """One entry for each window of some entries, so that equal windows have equal records."""
         least, greatest = shifts(records_of(entries))
@@ -84,6 +99,12 @@ class Records:
         return entries.set_column(0, "record", record_column(self._limited(records_of(entries).copy(), shift, shift)))
 
 
+def as_entries(records: np.ndarray, doc, variant, counts: np.ndarray | int, positions: np.ndarray) -> pa.Table:
+    """A table of entries, each with the next ``counts`` of ``positions``."""
+    own = lists(offsets_of(np.broadcast_to(counts, len(records))), positions.astype(np.int32))
+    return pa.table({"record": record_column(records), "doc": doc, "variant": variant, "positions": own})
+
+
 def record_column(records: np.ndarray) -> pa.FixedSizeBinaryArray:
     return pa.Array.from_buffers(pa.binary(records.shape[1]), len(records), [None, pa.py_buffer(records.ravel())])
 

@@ -10,12 +10,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import lists, merge_spans, offsets_by, structs
-from forecourt.llm.frames import Shared, apply_to_groups, as_bytes, releasing_shuffles, shuffle_width, with_results
-from forecourt.llm.suffix_arrays import ANCHOR_BYTES, SPANS, Records, record_column
+from forecourt.llm.frames import Shared, as_bytes, releasing_shuffles, shuffle_width, with_results
+from forecourt.llm.suffix_arrays import ANCHOR_BYTES, SPANS, Records, as_entries, record_column
 from forecourt.llm.suffix_shards import INDEXED, PARCELS, Sharding
 from forecourt.llm.texts import Texts, without_spans
 from forecourt.session import materialize
@@ -123,7 +123,8 @@ def _hot_anchors(texts: DataFrame, indexed: DataFrame | None, layout: Records, m
     records = _records(texts.where(F.xxhash64("doc", "variant") % _SURVEYED_ONE_IN == 0), layout)
     if indexed is not None:
         records = records.union(indexed.where(F.xxhash64("record") % _SURVEYED_ONE_IN == 0))
-    counts = records.distinct().groupBy(F.substring("record", 1, ANCHOR_BYTES).alias("anchor")).count()
+    anchors = records.select(F.substring("record", 1, ANCHOR_BYTES).alias("anchor"), F.hash("record"))
+    counts = anchors.distinct().groupBy("anchor").count()
     hot = counts.where(F.col("count") * _SURVEYED_ONE_IN > most_records).orderBy(F.desc("count"), "anchor")
     return Texts.of(hot.limit(_MOST_HOT_ANCHORS).toArrow()["anchor"]).data.reshape(-1, ANCHOR_BYTES)
 
@@ -134,24 +135,24 @@ def _repeated_spans(texts: DataFrame, indexed: DataFrame | None, layout: Records
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             for records, rows, positions in layout.sample(Texts.of(batch["text"])):
-                owners = {name: batch[name].take(rows) for name in ("doc", "variant")}
-                positions = lists(np.arange(len(rows) + 1), positions.astype(np.int32))
-                yield pa.table({"record": record_column(records), **owners, "positions": positions})
+                yield as_entries(records, batch["doc"].take(rows), batch["variant"].take(rows), 1, positions)
 
     def of_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
-            owners = dict.fromkeys(("doc", "variant"), np.full(len(batch), INDEXED))
-            nowhere = lists(np.zeros(len(batch) + 1, np.int32), np.empty(0, np.int32))
-            yield pa.table({"record": batch["record"].cast(pa.binary(layout.width)), **owners, "positions": nowhere})
+            records, owner = Texts.of(batch["record"]).data.reshape(-1, layout.width), np.full(len(batch), INDEXED)
+            yield as_entries(records, owner, owner, 0, np.empty(0))
+
+    def in_tasks(parcels: DataFrame) -> GroupedData:
+        return parcels.repartition(sharding.shards, "task").groupBy("task")
 
     def hop(parcels: DataFrame, spread: int) -> DataFrame:
-        return apply_to_groups(parcels, ["task"], lambda own: shared.load().forward(own, spread), PARCELS)
+        return in_tasks(parcels).applyInArrow(lambda own: shared.load().forward(own, spread), PARCELS)
 
     parcels = texts.mapInArrow(lambda batches: shared.load().send(of_texts(batches)), PARCELS)
     if indexed is not None:
         parcels = parcels.union(indexed.mapInArrow(lambda batches: shared.load().send(of_index(batches)), PARCELS))
     delivered = reduce(hop, sharding.spreads[1:], parcels)
-    return apply_to_groups(delivered, ["task"], lambda own: shared.load().search(own), SPANS)
+    return in_tasks(delivered).applyInArrow(lambda own: shared.load().search(own), SPANS)
 
 
 def _cut(column: pa.Array, spans: pa.ListArray) -> dict:

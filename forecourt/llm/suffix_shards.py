@@ -8,6 +8,7 @@ and a large corpus reaches its shards in several hops. Copies fold at every hop.
 """
 
 import math
+import pickle
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 import zstandard
 
 from forecourt.llm.arrays import mix, starts_run
-from forecourt.llm.suffix_arrays import ANCHOR_BYTES, LevelFamily, Records, records_of, suffix_array
+from forecourt.llm.suffix_arrays import ANCHOR_BYTES, LevelFamily, Records, as_entries, records_of, suffix_array
 
 # The document of suffixes that come from a stored index, and so precede all others.
 INDEXED = np.iinfo(np.int64).min
@@ -31,7 +32,7 @@ class Sharding:
         self._layout, self._hot = layout, np.sort(_hashes(hot_anchors))
         hops = max(1, math.ceil(math.log(least_shards, fan_out)))
         width = math.ceil(least_shards ** (1 / hops))
-        self._shards = width**hops
+        self.shards = width**hops
         # After each hop, a suffix is in one of this many tasks around its shard.
         self.spreads = [width**remaining for remaining in reversed(range(hops))]
 
@@ -47,11 +48,11 @@ class Sharding:
         yield from self._deal(run, [], self.spreads[0]).to_batches()
 
     def forward(self, parcels: pa.Table, spread: int) -> pa.Table:
-        return self._deal(*_unpack(parcels), spread)
+        return self._deal(*self._open(parcels), spread)
 
     def search(self, parcels: pa.Table) -> pa.Table:
         """The repeated spans of a shard, whose documents enter its family in batches of ascending ids."""
-        runs, spans = _unpack(parcels)
+        runs, spans = self._open(parcels)
         if runs:
             entries, family = pa.concat_tables(runs).combine_chunks(), LevelFamily(self._layout)
             runs.clear()
@@ -78,17 +79,34 @@ class Sharding:
             spans, records = [*spans, copies], records_of(entries)
             keys, hot = _hashes(records[:, :ANCHOR_BYTES]), self._is_hot(records)
             keys[hot] = _hashes(records[hot])
-            groups = keys % self._shards // spread
+            groups = keys % self.shards // spread
             order = np.argsort(groups, kind="stable")
             for members in np.split(order, np.flatnonzero(starts_run(groups[order])))[1:]:
-                content = _pack(entries.take(members))
+                content = self._pack_run(entries.take(members))
                 parcels.append((int(groups[members[0]]) * spread + zlib.crc32(content) % spread, False, content))
         if any(map(len, spans)):
-            content = _pack(pa.concat_tables(spans))
-            parcels.append((zlib.crc32(content) % self._shards, True, content))
+            content = _pack([column.to_numpy() for column in pa.concat_tables(spans).columns])
+            parcels.append((zlib.crc32(content) % self.shards, True, content))
         fields = pa.struct({"task": pa.int64(), "holds_spans": pa.bool_(), "content": pa.binary()})
         return pa.Table.from_struct_array(pa.array(parcels, fields))
 
+    def _pack_run(self, entries: pa.Table) -> bytes:
+        positions = entries["positions"].combine_chunks()
+        numbers = (entries["doc"], entries["variant"], positions.value_lengths(), positions.flatten())
+        return _pack([*self._layout.squeeze(records_of(entries)), *(column.to_numpy() for column in numbers)])
+
+    def _open(self, parcels: pa.Table) -> tuple[list[pa.Table], list[pa.Table]]:
+        """The runs and the spans that some parcels hold."""
+        runs, spans = [], []
+        for holds_spans, content in zip(parcels["holds_spans"].to_pylist(), parcels["content"], strict=True):
+            arrays = _unpack(content.as_py())
+            if holds_spans:
+                spans.append(pa.table(arrays, ["doc", "variant", "start", "end"]))
+            else:
+                *squeezed, doc, variant, counts, positions = arrays
+                runs.append(as_entries(self._layout.unsqueeze(*squeezed), doc, variant, counts, positions))
+        return runs, spans
+
 
 def _hashes(rows: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(rows), np.uint64)
@@ -97,15 +115,10 @@ def _hashes(rows: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _pack(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return zstandard.compress(sink.getvalue())
+def _pack(arrays: list[np.ndarray]) -> bytes:
+    """Each array is compressed on its own, as text and numbers call for different codes."""
+    return pickle.dumps([(zstandard.compress(array.tobytes()), array.dtype.str, array.shape) for array in arrays])
 
 
-def _unpack(parcels: pa.Table) -> tuple[list[pa.Table], list[pa.Table]]:
-    runs, spans = [], []
-    for holds_spans, content in zip(parcels["holds_spans"].to_pylist(), parcels["content"], strict=True):
-        (spans if holds_spans else runs).append(pa.ipc.open_stream(zstandard.decompress(content.as_py())).read_all())
-    return runs, spans
+def _unpack(content: bytes) -> list[np.ndarray]:
+    return [np.ndarray(shape, dtype, zstandard.decompress(data)) for data, dtype, shape in pickle.loads(content)]
