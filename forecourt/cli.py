@@ -8,21 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from forecourt.jobs.archive import PriceArchive
-from forecourt.jobs.incremental import update_cycle, update_latest
 from forecourt.jobs.outputs import EXPORTS, Outputs
-from forecourt.jobs.publish import publish, refresh_from_accepted
-from forecourt.jobs.refresh import ChecksFailed, raise_on_errors, refresh, run_checks
+from forecourt.jobs.publish import publish, rebuild, update
+from forecourt.jobs.refresh import ChecksFailed, raise_on_errors, run_checks, staged_tables
 from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
-from forecourt.plans.staging import STAGED_PRICES, STAGED_STATIONS
 from forecourt.queries.catalogue import QUERIES
 from forecourt.session import build_session
 from forecourt.sources import raw
-from forecourt.sources.csv_export import obsolete_snapshots
 from forecourt.sources.files import Folder
-from forecourt.sources.table import Table
+from forecourt.sources.versions import Versioned
 from forecourt.streaming import hikes, marts, monitors, sessions
-from forecourt.streaming.ingest import ingest
+from forecourt.streaming.ingest import follow, ingest
 from forecourt.streaming.runner import await_all
 
 log = logging.getLogger("forecourt")
@@ -41,6 +38,11 @@ _LOCATIONS = {
     "output": "where the results are stored",
     "checkpoint": "where the stream records its progress",
 }
+_SWITCHES = {
+    "quarantine": "leave out the raw rows that would fail a blocking check",
+    "named": "also publish the staged and derived tables under SQL names in the catalog",
+    "free": "delete what this run has written as soon as it is replaced",
+}
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,48 +58,58 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     await_all(*ingest(spark, args.landing, args.raw, args.checkpoint, args.every))
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest, and update the derived tables after each batch. Nothing is checked or exported."""
+    outputs = Outputs(spark, args.output, args.named)
+    await_all(*follow(args.landing, RawStore(spark, args.raw), outputs, args.checkpoint, args.every, args.free))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild, check and export the derived tables. Fails if a check errs."""
-    market, outputs = Market(spark, args.raw), Outputs(spark, args.output)
-    if args.quarantine:
-        refresh_from_accepted(args.raw, outputs).raise_if_blocked()
-    else:
-        refresh(market.raw_stations, market.raw_prices, outputs).raise_if_blocked()
+    rebuild(args.raw, Outputs(spark, args.output, args.named), args.quarantine).raise_if_blocked()
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Sync, set bad rows aside and refresh from the rest."""
-    publish(spark, args.landing, args.raw, args.output).raise_if_blocked()
+    """Sync, set bad rows aside and update from the rest."""
+    publish(args.landing, RawStore(spark, args.raw), Outputs(spark, args.output, args.named)).raise_if_blocked()
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring the derived tables up to date with the synced raw tables, without a rebuild."""
-    store, outputs = RawStore(spark, args.raw), Outputs(spark, args.output)
-    update_latest(store, outputs)
-    update_cycle(store, outputs)
+    """As refresh, from only what has changed in the synced raw tables. The quarantine stays as it was."""
+    update(RawStore(spark, args.raw), Outputs(spark, args.output, args.named)).raise_if_blocked()
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all checks on the raw and the stored tables. Fails on errors, not on warnings."""
-    market = Market(spark, args.raw)
-    stored = {name: table.read() for name, table in Outputs(spark, args.output).tables.items()}
-    raise_on_errors(run_checks({STAGED_STATIONS: market.stations, STAGED_PRICES: market.prices, **stored}))
+    _require_checks(Market(spark, args.raw), Outputs(spark, args.output), args.quarantine)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the dashboard's CSV exports with the stored tables."""
+    """Replace the dashboard's CSV exports with the stored tables, if they and their sources pass the checks."""
     outputs = Outputs(spark, args.output)
+    _require_checks(Market(spark, args.raw), outputs, outputs.quarantines())
     for name in EXPORTS:
         outputs.export(name)
 
 
+def _require_checks(market: Market, outputs: Outputs, quarantine: bool) -> None:
+    stored = {name: table.read() for name, table in outputs.tables.items()}
+    raise_on_errors(run_checks(staged_tables(market.raw_stations, market.raw_prices, quarantine) | stored))
+
+
+def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of the current CSV exports."""
+    for snapshot in Outputs(spark, args.output).exports.values():
+        print(snapshot.folder())
+
+
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the typed price history by month."""
     PriceArchive(spark, args.output).store(Market(spark, args.raw).prices, args.months)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Maintain one table from the files of a growing price log."""
+    """Maintain one table from the files of a Parquet price log that only grows. For a synced one, use follow."""
     lookups = [Market(spark, args.raw).stations] if args.table in _STREAMS_WITH_STATIONS else []
     reports = raw.stream_table(spark, args.raw, raw.PRICES)
     await_all(_STREAMS[args.table](reports, *lookups, args.output, args.checkpoint, args.every))
@@ -114,33 +126,36 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the superseded files of the tables and exports in a location. Nothing is deleted."""
-    paths = obsolete_snapshots(spark, Outputs(spark, args.location).exports)
-    for name in Folder(spark, args.location).names():
-        paths += Table(spark, f"{args.location}/{name}").obsolete_paths(args.keep)
-    for path in paths:
-        print(path)
+    for folder in (args.location, f"{args.location}/exports"):
+        for name in Folder(spark, folder).names():
+            for path in Versioned(spark, f"{folder}/{name}").obsolete_paths(args.keep):
+                print(path)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description="Fuel-price analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run, *locations: str) -> argparse.ArgumentParser:
+    def command(run, *locations: str, switches: Sequence[str] = ()) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for name in locations:
             sub.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
+        for name in switches:
+            sub.add_argument(f"--{name}", action="store_true", help=_SWITCHES[name])
         if "checkpoint" in locations:
             sub.add_argument("--every", help="keep running, with a batch at this interval, like '5 minutes'")
         return sub
 
     command(_sync, "landing", "raw").add_argument("--seed", help="raw tables to start from on the first run")
     command(_ingest, "landing", "raw", "checkpoint")
-    command(_refresh, "raw", "output").add_argument("--quarantine", action="store_true", help="set bad rows aside")
-    command(_publish, "landing", "raw", "output")
-    command(_update, "raw", "output")
-    command(_check, "raw", "output")
-    command(_export, "output")
+    command(_follow, "landing", "raw", "output", "checkpoint", switches=["named", "free"])
+    command(_refresh, "raw", "output", switches=["quarantine", "named"])
+    command(_publish, "landing", "raw", "output", switches=["named"])
+    command(_update, "raw", "output", switches=["named"])
+    command(_check, "raw", "output", switches=["quarantine"])
+    command(_export, "raw", "output")
+    command(_locate, "output")
     command(_archive, "raw", "output").add_argument("--months", nargs="+", help="replace only these, like 2026-05")
     command(_stream, "raw", "output", "checkpoint").add_argument("table", choices=_STREAMS)
 

@@ -13,8 +13,6 @@ HOUR = 3600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-UNKNOWN_MONTH = "unknown"
-
 
 def period_number(instant: Column | str, seconds: int) -> Column:
     """Which period of the given length, counted from the epoch, holds the instant."""
@@ -52,11 +50,6 @@ def local_midnight(date: Column | str, zone: str = MARKET_ZONE) -> Column:
     return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(date).cast("bigint") * DAY), zone)
 
 
-def month_label(date: Column) -> Column:
-    """A date's month, like '2026-05', or 'unknown' for null: the name of a stored partition."""
-    return F.coalesce(F.substring(date.cast("string"), 1, 7), F.lit(UNKNOWN_MONTH))
-
-
 def utc_text(instant: Column) -> Column:
     """An instant as text, like '2026-05-04 03:00:00+00:00'."""
     since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.domain import PRICE, UPDATED_AT
-from forecourt.functions.clock import month_label, utc_date
+from forecourt.sources import periods
 from forecourt.sources.table import Table
 
 
@@ -14,7 +14,7 @@ class PriceArchive:
     """Months are named like '2026-05'. Rows without a readable time lie under 'unknown'."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._month = month_label(utc_date(UPDATED_AT))
+        self._month = periods.utc_month(UPDATED_AT)
         self._table = Table(spark, path, self._month)
 
     def store(self, prices: DataFrame, months: Sequence[str] | None = None) -> None:

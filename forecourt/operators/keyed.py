@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
+# A row with this column stands for that many rows.
+STANDS_FOR = "stands_for"
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -14,6 +16,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def unfolded(rows: DataFrame) -> DataFrame:
+    """Each row as often as it ``stands_for``."""
+    return rows.withColumn(STANDS_FOR, F.explode(F.sequence(F.lit(1), STANDS_FOR))).drop(STANDS_FOR)
+
+
 def dealt_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread rows over a fixed number of tasks before a join that multiplies them, which AQE cannot foresee."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -18,7 +18,7 @@ from forecourt.domain import (
 )
 from forecourt.functions.clock import local_date
 from forecourt.functions.prices import difference, exact_mean, relative_change
-from forecourt.operators.keyed import greatest_per_key
+from forecourt.operators.keyed import STANDS_FOR, greatest_per_key
 from forecourt.plans.staging import usable_reports
 
 LATEST = "latest_by_station"
@@ -57,6 +57,32 @@ def daily_close(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     return newest_reports(dated, [*STATION_FUEL, "report_date"])
 
 
+def digest(prices: DataFrame, *apart: str) -> DataFrame:
+    """All that the checks and the three tables need of the staged prices, from one pass over them.
+
+    That is each daily close, and each report that lacks a price or a time, with the number of reports that
+    it ``stands_for``. Rows that differ in the columns ``apart`` are never folded together.
+    """
+    keys = [*STATION_FUEL, *apart, "report_date", "untimed_price", "unpriced_at"]
+    keyed = prices.withColumns(
+        {
+            "report_date": local_date(UPDATED_AT),
+            "untimed_price": F.when(F.col(UPDATED_AT).isNull(), F.col(PRICE)),
+            "unpriced_at": F.when(F.col(PRICE).isNull(), F.col(UPDATED_AT)),
+        }
+    )
+    return greatest_per_key(keyed, keys, [UPDATED_AT, PRICE], **{STANDS_FOR: F.count("*")}).drop(*keys[-2:])
+
+
+def reports_in(digested: DataFrame) -> DataFrame:
+    """Staged prices that include the newest of every series."""
+    return digested.select(*STATION_FUEL, PRICE, UPDATED_AT)
+
+
+def closes_in(digested: DataFrame) -> DataFrame:
+    return digested.dropna(subset=[PRICE, UPDATED_AT]).select(*STATION_FUEL, "report_date", PRICE, UPDATED_AT)
+
+
 def suburb_statistics(closes: DataFrame, *extra: Column) -> DataFrame:
     """Mean, lowest, highest and number of closes per day, suburb and fuel; null is a suburb too."""
     return closes.groupBy(SUBURB_DAY).agg(

@@ -2,21 +2,25 @@
 
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.jobs.archive import PriceArchive
-from forecourt.jobs.incremental import update_cycle, update_latest
-from forecourt.jobs.outputs import CURRENT_EXPORT, CYCLE_EXPORT, Outputs
-from forecourt.jobs.publish import publish, refresh_from_accepted
-from forecourt.jobs.refresh import publish_view, refresh
+from forecourt.jobs.incremental import update_all, update_cycle, update_latest
+from forecourt.jobs.outputs import CURRENT_EXPORT, CYCLE_EXPORT, EXPORTS, SQL_NAMES, Outputs
+from forecourt.jobs.publish import publish, rebuild, update
+from forecourt.jobs.raw_state import RawState
+from forecourt.jobs.refresh import publish_view
 from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
+from forecourt.operators.keyed import DELETED, INSERTED, UNCHANGED, UPDATED, compare, union_all
 from forecourt.plans import marts
 from forecourt.plans.staging import STAGED_PRICES, STAGED_STATIONS
 from forecourt.session import scratch_folder
+from forecourt.sources import catalog
 from forecourt.sources.csv_export import as_cells
 
 
@@ -44,13 +48,13 @@ def daily_close(spark: SparkSession, location: str) -> DataFrame:
 def daily_by_region(spark: SparkSession, location: str) -> DataFrame:
     """Store the daily mean, lowest and highest closing price per suburb and fuel."""
     market = Market(spark, location)
-    return Outputs(spark, scratch_folder(spark)).build_daily(market.prices, market.stations)
+    return Outputs(spark, scratch_folder(spark)).build_daily(market.closes, market.stations)
 
 
 def price_cycle(spark: SparkSession, location: str) -> DataFrame:
     """Store each suburb's daily change and rolling lows and highs, built from the stored daily table."""
     market = Market(spark, location)
-    return Outputs(spark, scratch_folder(spark)).build_daily_and_cycle(market.prices, market.stations)
+    return Outputs(spark, scratch_folder(spark)).build_daily_and_cycle(market.closes, market.stations)
 
 
 def export_current_by_station(spark: SparkSession, location: str) -> DataFrame:
@@ -65,7 +69,7 @@ def export_current_by_station(spark: SparkSession, location: str) -> DataFrame:
 def export_price_cycle(spark: SparkSession, location: str) -> DataFrame:
     """Export the price-cycle table for the line chart, and return the cells read back."""
     market, outputs = Market(spark, location), Outputs(spark, scratch_folder(spark))
-    outputs.build_daily_and_cycle(market.prices, market.stations)
+    outputs.build_daily_and_cycle(market.closes, market.stations)
     outputs.export(CYCLE_EXPORT)
     return outputs.read_export(CYCLE_EXPORT)
 
@@ -75,8 +79,8 @@ def scheduled_refresh(spark: SparkSession, location: str) -> DataFrame:
 
     If the raw tables hold bad rows, the second run is blocked and keeps the first run's outputs.
     """
-    market, outputs = Market(spark, location), Outputs(spark, scratch_folder(spark))
-    runs = [refresh_from_accepted(location, outputs), refresh(market.raw_stations, market.raw_prices, outputs)]
+    outputs = Outputs(spark, scratch_folder(spark))
+    runs = [rebuild(location, outputs, quarantine) for quarantine in (True, False)]
     steps = [{"run": number, **asdict(step)} for number, run in enumerate(runs, 1) for step in run.steps]
     schema = "run int, step string, status string, errors bigint, warnings bigint, row_count bigint"
     return spark.createDataFrame(pa.Table.from_pylist(steps), schema)
@@ -84,9 +88,8 @@ def scheduled_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 def feed_to_dashboard(spark: SparkSession, location: str) -> DataFrame:
     """Sync, quarantine, refresh and export; return the price-cycle export, or no rows if blocked."""
-    store, outputs = RawStore(spark, scratch_folder(spark)), Outputs(spark, scratch_folder(spark))
-    store.seed(location)
-    if publish(spark, location, store.location, outputs.location).blocked:
+    outputs = Outputs(spark, scratch_folder(spark))
+    if publish(location, _seeded(spark, location), outputs).blocked:
         return as_cells(marts.price_cycle(Market(spark, location).daily)).limit(0)
     return outputs.read_export(CYCLE_EXPORT)
 
@@ -108,11 +111,56 @@ def archive_price_history(spark: SparkSession, location: str) -> DataFrame:
     return archive.manifest()
 
 
-def _update_after_sync(
-    spark: SparkSession, location: str, update: Callable[[RawStore, Outputs], DataFrame]
-) -> DataFrame:
-    store, outputs = RawStore(spark, scratch_folder(spark)), Outputs(spark, scratch_folder(spark))
+def incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
+    """Publish, update from the landed responses, then try without the quarantine; list how each run changed the exports."""
+    store, outputs = _seeded(spark, location), Outputs(spark, scratch_folder(spark))
+    runs = [
+        partial(update, store, outputs, quarantine=True),
+        partial(publish, location, store, outputs),
+        partial(update, store, outputs, quarantine=False),
+    ]
+    reports, shown = [], dict.fromkeys(EXPORTS)
+    for number, run in enumerate(runs, 1):
+        blocked = run().blocked
+        for name, (_, key) in EXPORTS.items():
+            before, shown[name] = shown[name], shown[name] if blocked else outputs.read_export(name)
+            labels = {"run": number, "export_name": name, "status": "blocked" if blocked else "published"}
+            counts = _differences(spark, before, shown[name], key)
+            reports.append(counts.select(*(F.lit(value).alias(label) for label, value in labels.items()), "*"))
+    return union_all(reports)
+
+
+def publish_named_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Publish five SQL names before and after a sync, free what was replaced, and list what readers see."""
+    store, outputs = _seeded(spark, location), Outputs(spark, scratch_folder(spark), named=True)
+    update_all(RawState.newest(store, quarantine=True), outputs)
+    store.sync(location)
+    update_all(RawState.newest(store, quarantine=True), outputs)
+    outputs.free_replaced()
+    return catalog.describe(spark, SQL_NAMES.values())
+
+
+def _seeded(spark: SparkSession, location: str) -> RawStore:
+    store = RawStore(spark, scratch_folder(spark))
     store.seed(location)
-    update(store, outputs)
+    return store
+
+
+def _update_after_sync(spark: SparkSession, location: str, step: Callable[[RawState, Outputs], DataFrame]) -> DataFrame:
+    store, outputs = _seeded(spark, location), Outputs(spark, scratch_folder(spark))
+    step(RawState.newest(store), outputs)
     store.sync(location)
-    return update(store, outputs)
+    return step(RawState.newest(store), outputs)
+
+
+def _differences(spark: SparkSession, before: DataFrame | None, after: DataFrame | None, key: list[str]) -> DataFrame:
+    """How many rows an export holds, and how many were inserted, updated and deleted. None was never written."""
+    if after is None:
+        changes = spark.createDataFrame([], "change_type string").limit(0)
+    elif before is None or before is after:
+        changes = after.select(F.lit(INSERTED if before is None else UNCHANGED).alias("change_type"))
+    else:
+        changes = compare(before, after, key)
+    change = F.col("change_type")
+    counts = (F.count_if(change == kind).alias(f"{kind}_rows") for kind in (INSERTED, UPDATED, DELETED))
+    return changes.agg(F.count_if(change != DELETED).alias("row_count"), *counts)

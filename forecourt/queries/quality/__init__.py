@@ -1,5 +1,7 @@
 """Data quality: the checks, the rows behind their failures, and what the tables leave out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs.publish import Quarantine
@@ -16,7 +18,7 @@ def quality_report(spark: SparkSession, location: str) -> DataFrame:
 
     To fail on errors and not on warnings, pass its rows to ``jobs.refresh.raise_on_errors``.
     """
-    return quality.quality_report(_checked_tables(Market(spark, location)))
+    return quality.quality_report(_checked_tables(Market(spark, location))).drop("rows_read")
 
 
 def quarantine_bad_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -28,8 +30,7 @@ def quarantine_bad_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, location: str) -> DataFrame:
     """The rows behind failed null checks, in the tables whose rows can be traced to a station."""
-    market = Market(spark, location)
-    return quality.null_values({STAGED_PRICES: market.prices, LATEST: market.latest, STAGED_STATIONS: market.stations})
+    return quality.null_values(_checked_tables(Market(spark, location), STAGED_PRICES, LATEST, STAGED_STATIONS))
 
 
 def check_unique(spark: SparkSession, location: str) -> DataFrame:
@@ -49,8 +50,7 @@ def check_unique_combination(spark: SparkSession, location: str) -> DataFrame:
 
 def check_accepted_range(spark: SparkSession, location: str) -> DataFrame:
     """Current prices and daily averages outside the plausible range. They warn and never block."""
-    market = Market(spark, location)
-    return quality.implausible_values({LATEST: market.latest, DAILY: market.daily})
+    return quality.implausible_values(_checked_tables(Market(spark, location), LATEST, DAILY))
 
 
 def check_has_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -82,13 +82,14 @@ def reporting_coverage(spark: SparkSession, location: str) -> DataFrame:
     return coverage.reporting_coverage(market.prices, market.stations)
 
 
-def _checked_tables(market: Market) -> dict[str, DataFrame]:
-    """All five tables. The aggregated ones are computed once, since several checks read each."""
-    latest, daily = concurrently(market.spark, lambda: materialize(market.latest), lambda: materialize(market.daily))
-    return {
-        STAGED_STATIONS: market.stations,
-        STAGED_PRICES: market.prices,
-        LATEST: latest,
-        DAILY: daily,
-        CYCLE: marts.price_cycle(daily),
-    }
+def _checked_tables(market: Market, *names: str) -> dict[str, DataFrame]:
+    """Some or all of the five tables, from one pass over the log. The staged prices are given as their digest."""
+    stations, digest = market.stations, materialize(marts.digest(market.prices))
+    latest = marts.latest_by_station(marts.reports_in(digest), stations)
+    daily = marts.daily_by_region(marts.closes_in(digest), stations)
+    if not names:
+        # Several checks read each of these.
+        latest, daily = concurrently(market.spark, partial(materialize, latest), partial(materialize, daily))
+    tables = {STAGED_STATIONS: stations, STAGED_PRICES: digest, LATEST: latest, DAILY: daily}
+    tables[CYCLE] = marts.price_cycle(daily)
+    return {name: tables[name] for name in names or tables}

@@ -5,11 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.jobs.outputs import Outputs
+from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
 from forecourt.session import scratch_folder
 from forecourt.sources import raw
 from forecourt.sources.table import Table
 from forecourt.streaming import hikes, marts, monitors, sessions
+from forecourt.streaming.ingest import follow
 from forecourt.streaming.runner import await_all
 
 
@@ -43,6 +46,14 @@ def stream_reporting_sessions(spark: SparkSession, location: str) -> DataFrame:
     return _maintained(spark, location, sessions.maintain_sessions)
 
 
+def stream_synced_marts(spark: SparkSession, location: str) -> DataFrame:
+    """The price cycle, kept up to date with the raw tables as responses are streamed into them."""
+    store, outputs = RawStore(spark, scratch_folder(spark)), Outputs(spark, scratch_folder(spark))
+    store.seed(location)
+    await_all(*follow(location, store, outputs, scratch_folder(spark)))
+    return outputs.cycle.read()
+
+
 def _maintained(
     spark: SparkSession, location: str, maintain: Callable[..., StreamingQuery], *lookups: DataFrame
 ) -> DataFrame:

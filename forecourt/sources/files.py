@@ -60,15 +60,23 @@ class Folder:
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
 
-class TemporaryFolder(Folder):
-    """A new folder with a name of its own inside ``parent``, removed at the latest on exit."""
+class NewFolder(Folder):
+    """A folder that is made here, with a name of its own inside ``parent``. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = prefix + uuid.uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
+        self._system.mkdirs(self._entry(""))
+
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or one entry of it."""
+        self._system.delete(self._entry(part), True)
+        self._system.cancelDeleteOnExit(self._entry(part))
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed at the latest on exit."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/forecourt-{uuid.uuid4().hex}")
-        self._made = self._to_path(self.path)
-        self._system.mkdirs(self._made)
-        self._system.deleteOnExit(self._made)
-
-    def remove(self) -> None:
-        self._system.delete(self._made, True)
-        self._system.cancelDeleteOnExit(self._made)
+        super().__init__(spark, parent, "forecourt-")
+        self._system.deleteOnExit(self._entry(""))

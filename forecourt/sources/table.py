@@ -1,25 +1,16 @@
-"""Stored Parquet tables that a failed write cannot damage.
+"""Stored Parquet tables that a failed write cannot damage, and whose periods can be replaced one by one.
 
-Overwriting a Parquet folder deletes it before the new rows exist. Here every write goes to a new
-folder, and a small JSON file, published last, says which folders make up the table::
-
-    <table>/data/<write id>/period=2026-05/part-....parquet
-    <table>/versions/0000000007.json
-
-A table is meant to have one writer at a time; a write that finds itself overtaken by another fails.
-Nothing is ever deleted: ``obsolete_paths`` lists what a retention job may remove.
+Each write goes to ``data/<write id>/period=<period>/``; see ``versions``.
 """
 
-import json
-import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.operators.keyed import DELETED, without_keys
-from forecourt.sources.files import Folder
+from forecourt.sources.files import NewFolder
+from forecourt.sources.versions import Version, Versioned
 
 _PERIOD = "period"
 _WHOLE = "all"
@@ -27,42 +18,21 @@ _WHOLE = "all"
 _FOLDERS_BEFORE_COMPACTION = 64
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. ``note`` is the writer's own record, published with the rows."""
-
-    number: int = 0
-    schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    note: dict = field(default_factory=dict)
-
-    def all_folders(self) -> set[str]:
-        return {folder for folders in self.folders.values() for folder in folders}
-
-    def fragmented_periods(self) -> list[str]:
-        return [period for period, folders in self.folders.items() if len(folders) >= _FOLDERS_BEFORE_COMPACTION]
-
-
-class Table:
+class Table(Versioned):
     """A table at ``path``, split by the text expression ``period`` if one is given.
 
-    ``period`` names a day or a month, so the list of a table's periods is bounded by the
-    calendar. Only writers need it.
+    ``period`` is one of ``sources.periods``, so the calendar bounds the list of a table's periods. Only
+    writers need it. They ``gather`` each period into few files, and sort those by ``order``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: Column | None = None):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._period = period
-        self._versions = Folder(spark, f"{self.path}/versions")
-
-    def version(self, number: int | None = None) -> Version:
-        """The given version, or the newest. A table that was never written is at version 0."""
-        name = self._versions.last_name("*.json") if number is None else f"{number:010d}.json"
-        return Version(**json.loads(self._versions.read_text(name))) if name and number != 0 else Version()
+    def __init__(
+        self, spark: SparkSession, path: str, period: Column | None = None, order: Sequence[str] = (), gather: bool = True
+    ):
+        super().__init__(spark, path)
+        self._period, self._order, self._gather = period, order, gather
 
-    def exists(self) -> bool:
-        return self.version().number > 0
+    def periods(self) -> list[str]:
+        return sorted(self.version().folders)
 
     def read(self, periods: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some or all periods. Later writes don't change what the result holds."""
@@ -95,10 +65,10 @@ class Table:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored so that they need not be computed again."""
         base = self.version()
-        if fragmented := base.fragmented_periods():
+        if fragmented := _fragmented_periods(base):
             self._commit(base, self._labelled(self.read(fragmented)), fragmented, base.note)
             base = self.version()
-        return self._commit(base, self._clustered(rows), [], base.note)
+        return self._scan(self._commit(base, self._clustered(rows), [], base.note), rows.schema)
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None, note: dict | None = None
@@ -113,7 +83,7 @@ class Table:
             self._commit(base, self._clustered(rows), [], note)
             return
         replacing = rows if replacing is None else replacing
-        periods = {*self.periods_of(replacing), *base.fragmented_periods()}
+        periods = {*self.periods_of(replacing), *_fragmented_periods(base)}
         kept = without_keys(self.read(periods, base.number), replacing, keys)
         self._commit(base, self._labelled(kept).unionByName(self._clustered(rows)), periods, note)
 
@@ -127,57 +97,42 @@ class Table:
         base = self.version()
         self._publish(Version(base.number + 1, base.schema, base.folders, note))
 
-    def obsolete_paths(self, keep_versions: int) -> list[str]:
-        """The files of older versions, and the folders that only they use. Ask while no write runs."""
-        if keep_versions < 1:
-            raise ValueError("The newest version must be kept")
-        names = self._versions.names("*.json")
-        kept = [self.version(int(name.removesuffix(".json"))) for name in names[-keep_versions:]]
-        in_use = {folder for state in kept for folder in state.all_folders()}
-        live_writes = {folder.split("/")[0] for folder in in_use}
-        data, folders = Folder(self.spark, f"{self.path}/data"), []
-        for write in data.names() if kept else []:
-            parts = [f"{write}/{part}" for part in data.names(f"{write}/{_PERIOD}=*")]
-            folders += parts if write in live_writes else [write]
-        return [
-            *(f"{self._versions.path}/{name}" for name in names[:-keep_versions]),
-            *(f"{data.path}/{folder}" for folder in folders if folder not in in_use),
-        ]
-
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows if self._period is None else rows.withColumn(_PERIOD, self._period)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each period into few files. Unlike a repartition, this splits a large period."""
-        return rows if self._period is None else self._labelled(rows).hint("rebalance", _PERIOD)
+        labelled = self._labelled(rows)
+        return labelled.hint("rebalance", _PERIOD) if self._period is not None and self._gather else labelled
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
         # The limit tells the optimizer that there are no rows, so that it drops joins with them.
         return rows if folders else rows.limit(0)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, write: NewFolder) -> dict[str, str]:
         """Write labelled rows where no reader looks yet, and return each period's folder."""
-        name = uuid.uuid4().hex
-        path = f"{self.path}/data/{name}"
         if self._period is None:
-            rows.write.parquet(path)
-            return {_WHOLE: name}
-        rows.write.partitionBy(_PERIOD).parquet(path)
-        parts = Folder(self.spark, path).names(f"{_PERIOD}=*")
-        return {part.removeprefix(f"{_PERIOD}="): f"{name}/{part}" for part in parts}
-
-    def _commit(self, base: Version, rows: DataFrame, dropped: Iterable[str], note: dict | None) -> DataFrame:
-        written = self._write(rows)
-        dropped = set(dropped)
+            rows.write.mode("append").parquet(write.path)
+            return {_WHOLE: write.name}
+        rows.sortWithinPartitions(_PERIOD, *self._order).write.mode("append").partitionBy(_PERIOD).parquet(write.path)
+        return {part.removeprefix(f"{_PERIOD}="): f"{write.name}/{part}" for part in write.names(f"{_PERIOD}=*")}
+
+    def _commit(self, base: Version, rows: DataFrame, dropped: Iterable[str], note: dict | None) -> list[str]:
+        """Add labelled rows in place of the ``dropped`` periods, and return their folders."""
+        write = self._new_write()
+        written, dropped = self._write(rows, write), set(dropped)
         folders = {period: list(names) for period, names in base.folders.items() if period not in dropped}
         for period, folder in written.items():
             folders.setdefault(period, []).append(folder)
         schema = (rows if self._period is None else rows.drop(_PERIOD)).schema
         note = note or {}
+        if not written:
+            write.remove()
         if not base.number or folders != base.folders or note != base.note:
-            self._publish(Version(base.number + 1, schema.jsonValue(), folders, note))
-        return self._scan(list(written.values()), schema)
+            self._publish(Version(base.number + 1, schema.jsonValue(), folders, note), write, written.values())
+        return list(written.values())
+
 
-    def _publish(self, state: Version) -> None:
-        self._versions.publish_text(f"{state.number:010d}.json", json.dumps(asdict(state)))
+def _fragmented_periods(state: Version) -> list[str]:
+    return [period for period, folders in state.folders.items() if len(folders) >= _FOLDERS_BEFORE_COMPACTION]

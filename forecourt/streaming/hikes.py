@@ -2,8 +2,8 @@
 
 An alert depends on the report just before it, however long ago that was. Two tables beside the
 alerts make that cheap to find: the reports themselves, by month, and each series' first and last
-report of every month. A batch reads in full only the months it touches; the ends of the other
-months link them up.
+report of every month. All three are split by station. A batch reads in full only the months that it
+touches, of its stations' buckets; the ends of the other months link them up.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.domain import PRICE, STATION_FUEL, UPDATED_AT
-from forecourt.functions.clock import month_label, utc_date
+from forecourt.functions.clock import utc_date
 from forecourt.functions.prices import sold_by_litre
 from forecourt.operators.keyed import changed_rows
 from forecourt.plans.spells import price_hikes
 from forecourt.plans.staging import stage_prices, usable_reports
 from forecourt.session import materialize
+from forecourt.sources import periods
 from forecourt.sources.table import Table
 from forecourt.streaming.runner import start
 
@@ -46,18 +47,18 @@ def _in_doubt(hikes: DataFrame, touched: DataFrame) -> DataFrame:
 def maintain_hike_alerts(raw_prices: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Maintain the table of ``price_hikes`` at ``path``. Repeated reports change no alert."""
     spark = raw_prices.sparkSession
-    alerts = Table(spark, path, month_label(utc_date("hiked_at")))
-    reports = Table(spark, f"{path}_reports", month_label(F.col("month")))
-    month_ends = Table(spark, f"{path}_month_ends", month_label(F.col("month")))
+    alerts, month_ends = (Table(spark, name, periods.station_bucket()) for name in (path, f"{path}_month_ends"))
+    reports = Table(spark, f"{path}_reports", F.concat_ws("-", periods.month("month"), periods.station_bucket()))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         touched = materialize(reports.append(batch).select(_SERIES_MONTH).distinct())
         in_full = reports.read(reports.periods_of(touched)).join(touched, _SERIES_MONTH, "left_semi")
         month_ends.merge(_month_ends(in_full), _SERIES_MONTH, replacing=touched)
-        links = month_ends.read().join(touched, STATION_FUEL, "left_semi").join(touched, _SERIES_MONTH, "left_anti")
+        buckets = month_ends.periods_of(touched)
+        links = month_ends.read(buckets).join(touched, STATION_FUEL, "left_semi").join(touched, _SERIES_MONTH, "anti")
         found = _in_doubt(price_hikes(in_full.unionByName(links)), touched)
         if alerts.exists():
-            changes = changed_rows(_in_doubt(alerts.read(), touched), found, _ALERT_KEY)
+            changes = changed_rows(_in_doubt(alerts.read(buckets), touched), found, _ALERT_KEY)
             alerts.apply_changes(materialize(changes), _ALERT_KEY)
         else:
             alerts.replace(found)

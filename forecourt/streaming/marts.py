@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.domain import STATION_FUEL, SUBURB_DAY
-from forecourt.jobs.outputs import monthly_table
 from forecourt.plans import deltas, marts
 from forecourt.plans.staging import stage_prices
 from forecourt.session import materialize
+from forecourt.sources import periods
 from forecourt.sources.table import Table
 from forecourt.streaming.runner import start
 
@@ -16,7 +16,7 @@ def maintain_latest(
     raw_prices: DataFrame, stations: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Maintain ``latest_by_station`` at ``path``. The stream's state is one report per series."""
-    latest = Table(raw_prices.sparkSession, path)
+    latest = Table(raw_prices.sparkSession, path, periods.station_bucket())
 
     def apply(updates: DataFrame, _batch_id: int) -> None:
         newest = materialize(updates)
@@ -31,11 +31,12 @@ def maintain_daily(
     """Maintain ``daily_by_region`` at ``path``, revising any day that a report touches.
 
     A later close can raise a day's minimum, so days are recomputed from their closes. No day is
-    ever final, and so the closes are kept by month beside the table and not in the stream's state.
+    ever final, and so the closes are kept by day beside the table and not in the stream's state.
     Storing a batch's closes twice is harmless, since only a station's newest counts.
     """
     spark = raw_prices.sparkSession
-    daily, closes = monthly_table(spark, path), monthly_table(spark, f"{path}_closes")
+    daily = Table(spark, path, periods.report_month())
+    closes = Table(spark, f"{path}_closes", periods.day("report_date"))
 
     def apply(prices: DataFrame, _batch_id: int) -> None:
         before = closes.version().number

@@ -16,6 +16,7 @@ from forecourt.functions.clock import DAY, HOUR, period_start, seconds_between
 from forecourt.functions.prices import is_plausible, sold_by_litre
 from forecourt.plans.marts import at_stations
 from forecourt.plans.staging import is_admitted, stage_prices, station_key, usable_reports, with_typed_values
+from forecourt.sources import periods
 from forecourt.sources.table import Table
 from forecourt.streaming.runner import accumulate_into, start
 
@@ -93,7 +94,7 @@ def maintain_feed_health(
     raw_prices: DataFrame, stations: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Maintain the table of ``feed_health`` at ``path``."""
-    table = Table(raw_prices.sparkSession, path)
+    table = Table(raw_prices.sparkSession, path, periods.utc_month("hour_start"))
     sink = accumulate_into(table, ["hour_start"], partial(feed_health, stations=stations), _hourly_totals)
     return start(raw_prices, sink, checkpoint, every)
 
@@ -102,6 +103,7 @@ def maintain_sliding_prices(
     raw_prices: DataFrame, stations: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Maintain the table of ``sliding_prices`` at ``path``."""
-    table, summarise = Table(raw_prices.sparkSession, path), partial(sliding_prices, stations=stations)
+    table = Table(raw_prices.sparkSession, path, periods.utc_month("window_start"))
+    summarise = partial(sliding_prices, stations=stations)
     sink = accumulate_into(table, _WINDOW_KEY, summarise, partial(_pooled, keys=_WINDOW_KEY))
     return start(stage_prices(raw_prices), sink, checkpoint, every)

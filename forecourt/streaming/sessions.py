@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.domain import UPDATED_AT
 from forecourt.functions.clock import HOUR, period_number, seconds_between
 from forecourt.plans.staging import report_times
+from forecourt.sources import periods
 from forecourt.sources.table import Table
 from forecourt.streaming.runner import accumulate_into, start
 
@@ -49,5 +50,6 @@ def fused(sessions: DataFrame) -> DataFrame:
 
 def maintain_sessions(raw_prices: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Maintain the table of sessions at ``path``."""
-    sink = accumulate_into(Table(raw_prices.sparkSession, path), ["stationcode"], stretches, fused)
+    table = Table(raw_prices.sparkSession, path, periods.station_bucket())
+    sink = accumulate_into(table, ["stationcode"], stretches, fused)
     return start(report_times(raw_prices), sink, checkpoint, every)

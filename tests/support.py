@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.queries.definitions import definition
 from forecourt.sources import raw
+from forecourt.sources.table import Table
 
 
 def at(text: str) -> datetime:
@@ -110,6 +111,31 @@ def failing_once(owner: type, method: str):
         yield
 
 
+@contextmanager
+def planned_as_large(spark: SparkSession):
+    """Without the broadcasts and the merging of partitions that Spark grants only to small tables."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def spoil(*folders: Path | str) -> None:
+    """Corrupt the Parquet files in some folders on purpose, so that reading them fails."""
+    for file in (file for folder in folders for file in Path(folder).glob("*.parquet")):
+        file.write_text("spoiled")
+
+
+def spoil_periods(table: Table, but: list[str]) -> None:
+    others = [folder for period, folders in table.version().folders.items() if period not in but for folder in folders]
+    assert others
+    spoil(*(f"{table.path}/data/{folder}" for folder in others))
+
+
 def defined_result(location: Path | str, name: str) -> pa.Table:
     """What the SQL definition ``name`` gives for the raw tables at ``location``."""
     with duckdb.connect() as connection:

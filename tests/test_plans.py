@@ -58,6 +58,35 @@ def test_no_cross_join_or_python_or_forced_broadcast(spark, odd_location, capsys
     assert not re.search("Cartesian|Broadcast|Python", plan)
 
 
+def test_no_body_is_a_shuffle_key(spark, odd_location, capsys):
+    plan = plan_of(Market(spark, odd_location).price_responses, capsys)
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["payload_id"] * plan.count("Exchange")
+
+
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [
+        ("quality_report", 1),
+        ("check_not_null", 1),
+        ("check_accepted_range", 1),
+        ("quarantine_bad_rows", 1),
+        ("time_weighted_daily_price", 1),
+        ("scheduled_refresh", 2),
+    ],
+)
+def test_each_run_passes_over_the_log_once(spark, odd_location, monkeypatch, name, passes):
+    log, rows_read = Market(spark, odd_location).raw_prices, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Market, "raw_prices", log.mapInArrow(counted, log.schema))
+    QUERIES[name](spark, odd_location).toArrow()
+    assert rows_read.value == passes * log.count()
+
+
 def test_one_flooding_series_is_spread_over_the_tasks(spark):
     flood = spark.range(60_000).selectExpr(
         "'41' AS stationcode",

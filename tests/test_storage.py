@@ -12,10 +12,10 @@ from forecourt.jobs.archive import PriceArchive
 from forecourt.plans.staging import stage_prices
 from forecourt.session import concurrently, materialize, scratch_folder, scratch_scope
 from forecourt.sources import table as table_module
-from forecourt.sources.csv_export import obsolete_snapshots, read_snapshot, write_snapshot
+from forecourt.sources.csv_export import Snapshot
 from forecourt.sources.files import Folder
 from forecourt.sources.table import Table
-from tests.support import at, frame, report, values
+from tests.support import at, failing_once, frame, report, values
 
 SCHEMA = "month string, code int, price int"
 
@@ -106,55 +106,80 @@ def test_one_archived_month_can_be_replaced_alone(spark, tmp_path):
     assert len(archive.read(["2026-05"]).inputFiles()) == 1
 
 
-def csv_files(folder: Path) -> list[list[list[str]]]:
+@pytest.fixture
+def sheet(spark, tmp_path):
+    return Snapshot(spark, str(tmp_path), "sheet")
+
+
+def csv_files(sheet: Snapshot) -> list[list[list[str]]]:
     tables = []
-    for path in sorted(folder.glob("*.csv")):
+    for path in sorted(Path(sheet.folder()).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             tables.append(list(csv.reader(file)))
     return tables
 
 
-def test_cells_survive_the_round_trip(spark, tmp_path):
+def test_cells_survive_the_round_trip(spark, sheet):
     texts = ['say "hi"', '"', '""', "a,b", " padded ", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r"]
     texts += ["#1", "Été ⛽", "x" * 9000]
     rows = frame(spark, [(text, text) for text in texts], "first string, last string")
-    assert write_snapshot(rows, ["first"], str(tmp_path), "sheet") == len(texts)
+    assert sheet.write(rows, ["first"]) == len(texts)
     expected = [(text, text) for text in sorted(texts)]
-    assert [tuple(row) for file in csv_files(tmp_path / "sheet") for row in file[1:]] == expected
-    assert values(read_snapshot(spark, str(tmp_path), "sheet")) == expected
+    assert [tuple(row) for file in csv_files(sheet) for row in file[1:]] == expected
+    assert values(sheet.read()) == expected
 
 
-def test_values_are_written_as_a_person_would(spark, tmp_path):
+def test_values_are_written_as_a_person_would(spark, sheet):
     row = (date(2026, 5, 4), at("2026-05-04 03:00"), Decimal("180.5"), Decimal(0), 200, None)
     rows = frame(spark, [row], "a date, b timestamp, c decimal(38,9), d decimal(38,9), e bigint, f double")
-    write_snapshot(rows, ["a"], str(tmp_path), "sheet")
-    assert csv_files(tmp_path / "sheet") == [
+    sheet.write(rows, ["a"])
+    assert csv_files(sheet) == [
         [list("abcdef"), ["2026-05-04", "2026-05-04 03:00:00+00:00", "180.5", "0", "200", ""]]
     ]
 
 
-def test_rows_ascend_across_files(spark, tmp_path):
+def test_rows_ascend_across_files(spark, sheet):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        written = write_snapshot(spark.range(500).selectExpr("string(id) AS code"), ["code"], str(tmp_path), "sheet")
+        written = sheet.write(spark.range(500).selectExpr("string(id) AS code"), ["code"])
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    files = csv_files(tmp_path / "sheet")
+    files = csv_files(sheet)
     assert written == 500
     assert len(files) > 1
     assert [code for file in files for (code,) in file[1:]] == sorted(map(str, range(500)))
 
 
-def test_an_export_leaves_no_old_rows_unless_it_fails(spark, tmp_path):
+def test_an_export_leaves_no_old_rows_unless_it_fails(spark, sheet):
     rows = spark.range(5).selectExpr("int(id) AS price")
-    assert write_snapshot(rows, ["price"], str(tmp_path), "sheet") == 5
-    assert write_snapshot(rows.where("price < 2"), ["price"], str(tmp_path), "sheet") == 2
+    assert sheet.write(rows, ["price"]) == 5
+    assert sheet.write(rows.where("price < 2"), ["price"]) == 2
     with pytest.raises(SparkRuntimeException):
-        write_snapshot(failing(rows), ["price"], str(tmp_path), "sheet")
-    assert csv_files(tmp_path / "sheet") == [[["price"], ["0"], ["1"]]]
-    assert write_snapshot(rows.where("price < 0"), ["price"], str(tmp_path), "sheet") == 0
-    assert csv_files(tmp_path / "sheet") == [[["price"]]]
-    assert sum(path.endswith(".previous") for path in obsolete_snapshots(spark, str(tmp_path))) == 2
+        sheet.write(failing(rows), ["price"])
+    assert csv_files(sheet) == [[["price"], ["0"], ["1"]]]
+    assert sheet.write(rows.where("price < 0"), ["price"]) == 0
+    assert csv_files(sheet) == [[["price"]]]
+    assert Path(sheet.folder()).name == "sheet"
+    assert sum("/data/" in path for path in sheet.obsolete_paths(keep_versions=1)) == 3
+
+
+def test_a_stop_at_the_switch_leaves_a_whole_export(spark, sheet):
+    sheet.write(spark.range(2), ["id"])
+    with failing_once(Folder, "rename"):
+        sheet.write(spark.range(9), ["id"])
+    assert (values(sheet.read()), sheet.row_count()) == ([("0",), ("1",)], 2)
+
+
+def test_only_replaced_folders_of_the_same_writer_are_freed(spark, table):
+    def folders_of(version: int) -> list[Path]:
+        return [Path(table.path, "data", folder) for folder in sorted(table.version(version).all_folders())]
+
+    later = Table(spark, table.path, F.col("month"))
+    later.replace(later.read())
+    later.replace(later.read(), ["05"])
+    later.free_replaced()
+    assert [folder.exists() for folder in folders_of(1) + folders_of(2)] == [True, True, False, True]
+    assert values(later.read()) == values(table.read(version=1))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
