@@ -10,6 +10,8 @@ INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "uncha
 # A row with this column stands for that many rows.
 STANDS_FOR = "stands_for"
 
+_CROWDED_KEYS = 4096
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
@@ -21,9 +23,28 @@ def unfolded(rows: DataFrame) -> DataFrame:
     return rows.withColumn(STANDS_FOR, F.explode(F.sequence(F.lit(1), STANDS_FOR))).drop(STANDS_FOR)
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def dealt_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread rows over a fixed number of tasks before a join that multiplies them, which AQE cannot foresee."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows), *keys)
+
+
+def spread_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_lane: int = 512) -> DataFrame:
+    """An inner join in which the ``rows`` of a crowded key are split into lanes, each with a copy of their matches.
+
+    Only the list of crowded keys is broadcast, and it holds 4,096 at most. No key that it leaves out can
+    have over a 4,096th of the rows. ``rows`` is read twice.
+    """
+    lanes, count = [*keys, "_lane"], F.coalesce("_lanes", F.lit(1))
+    needed = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(shuffle_width(rows))).alias("_lanes")
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > rows_per_lane).orderBy(F.desc("count"), *keys)
+    crowded = F.broadcast(crowded.limit(_CROWDED_KEYS).select(*keys, needed))
+    left = rows.join(crowded, list(keys), "left").withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), count))
+    right = other.join(crowded, list(keys), "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt_out(left, lanes).drop("_lanes").join(right, lanes).drop("_lane", "_lanes")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column) -> DataFrame:

@@ -4,7 +4,8 @@ Only rows in adjacent grid cells ever meet. A cell can still hold a third of all
 
 * ``pairs_within``, whose result is the pairs themselves, splits a crowded cell into blocks;
 * ``summarise_within`` and ``nearest`` divide it into ever smaller boxes, and settle a whole box
-  at once whenever its bounds allow, so they do not compare all pairs in it.
+  at once whenever its bounds allow, so they do not compare all pairs in it. The probes of a crowded
+  box are spread over several tasks.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import geo
 from forecourt.functions.clock import HOUR, period_number
-from forecourt.operators.keyed import dealt_out, union_all
+from forecourt.operators.keyed import dealt_out, spread_join, union_all
 from forecourt.session import materialize
 
 _SMALLEST_BOX_KM = 1e-6
@@ -82,14 +83,14 @@ def summarise_within(
     here = F.col("position")
     gap, radius = geo.chord(here, F.col("_centre")), F.col("_radius")
     settled = gap <= F.when(2 * radius <= reach, reach - radius).otherwise(-1.0)
-    frontier = dealt_out(probes, probes.columns).withColumn("_parent", F.explode(geo.cells_around(here, 2 * km)))
-    groups = []
+    frontier = probes.withColumn("_parent", F.explode(geo.cells_around(here, 2 * km)))
+    groups, parent = [], [*by, "_parent"]
     for layer in box_layers:
-        boxes = _contents(frontier, layer, by)
-        groups.append(boxes.where(settled))
-        on_the_rim = boxes.where((gap <= reach + radius) & ~settled)
-        frontier = on_the_rim.select(*probes.columns, F.col("_box").alias("_parent"))
-    groups.append(_contents(frontier, dealt_out(spot_layer, [*by, "_parent"]), by).where(gap <= reach))
+        in_reach = spread_join(frontier, layer, parent).where(gap <= reach + radius)
+        boxes = materialize(in_reach.select(*probes.columns, "site_count", "least", "_box", settled.alias("_settled")))
+        groups.append(boxes.where("_settled"))
+        frontier = boxes.where("NOT _settled").select(*probes.columns, F.col("_box").alias("_parent"))
+    groups.append(spread_join(frontier, spot_layer, parent).where(gap <= reach))
     return union_all(group.select(*probes.columns, "site_count", "least") for group in groups)
 
 
@@ -122,10 +123,10 @@ def nearest(probes: DataFrame, sites: DataFrame, by: Sequence[str] = (), box_siz
     candidate = F.coalesce(*(F.when(end["label"] != F.col("label"), end) for end in map(F.col, ("_first", "_last"))))
     at_least = geo.chord(here, F.col("_centre")) - F.col("_radius")
     best_so_far = F.min(geo.chord(here, candidate["position"])).over(Window.partitionBy("id", *by))
-    frontier = dealt_out(probes, ["id"]).select(*probe, geo.cell(here, _WHOLE_GLOBE_KM).alias("_parent"))
+    frontier = probes.select(*probe, geo.cell(here, _WHOLE_GLOBE_KM).alias("_parent"))
     for layer in box_layers:
-        frontier = (
-            frontier.join(layer, [*by, "_parent"])
+        frontier = materialize(
+            spread_join(frontier, layer, [*by, "_parent"])
             .where(candidate.isNotNull())
             .select(*probe, "_box", at_least.alias("_at_least"), best_so_far.alias("_at_most"))
             .where(F.col("_at_least") <= F.col("_at_most") + 2 * 10.0**-_TIE_PLACES)
@@ -139,7 +140,7 @@ def nearest(probes: DataFrame, sites: DataFrame, by: Sequence[str] = (), box_siz
         distance.alias("distance_km"),
     )
     return (
-        frontier.join(spot_layer, [*by, "_parent"])
+        spread_join(frontier, spot_layer, [*by, "_parent"])
         .where(candidate.isNotNull())
         .groupBy(*by, "id")
         .agg(F.min(ranked).alias("best"))
@@ -185,10 +186,3 @@ def _layers(spots: DataFrame, by: Sequence[str], sides: Sequence[float], summary
         parent, box = geo.cell(here, side).alias("_parent"), geo.cell(here, finer).alias("_box")
         boxes.append(spots.groupBy(*by, parent, box).agg(*ball, *summary))
     return [*boxes, spots.withColumn("_parent", geo.cell(here, sides[-1])).withColumnRenamed("position", "_centre")]
-
-
-def _contents(frontier: DataFrame, layer: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each probe with what its ``_parent`` holds."""
-    # A coalesce to more partitions than there are moves no rows. It keeps Spark from fusing the
-    # joins of all layers into one method, too long for the JVM to compile and many times slower.
-    return frontier.coalesce(1_000_000).join(layer, [*by, "_parent"])

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from forecourt.domain import NEIGHBOUR_KM, STATION_FUEL
 from forecourt.functions.clock import DAY, period_number
 from forecourt.operators.graph import page_rank, with_component
-from forecourt.operators.keyed import dealt_out
+from forecourt.operators.keyed import spread_join
 from forecourt.operators.spatial import summarise_within
 from forecourt.plans.geography import huddle, located, neighbours
-from forecourt.plans.marts import at_stations
 from forecourt.session import materialize
 
 # A hike this soon after a neighbour's counts as a response to it.
@@ -30,7 +29,7 @@ def hike_followers(hikes: DataFrame, stations: DataFrame) -> DataFrame:
         .join(hikers.select(F.col("stationcode").alias("neighbour_code"), "fueltype"), ["neighbour_code", "fueltype"])
     )
     period = F.floor(F.col("second") / RESPONSE_SECONDS)
-    prompts = dealt_out(hikes, hikes.columns).join(rivals, STATION_FUEL).select(
+    prompts = spread_join(hikes, rivals, STATION_FUEL).select(
         F.col("stationcode").alias("leader_code"),
         F.col("neighbour_code").alias("follower_code"),
         "fueltype",
@@ -69,11 +68,9 @@ def hike_waves(hikes: DataFrame, stations: DataFrame, km: float = NEIGHBOUR_KM)
     """
     period = period_number("hiked_at", RESPONSE_SECONDS).alias("period")
     node = F.struct("fueltype", period, huddle(km).alias("huddle")).alias("node")
-    placed = materialize(
-        at_stations(hikes, located(stations), "brand", "position").select(
-            *STATION_FUEL, "brand", "hiked_at", "position", period, node
-        )
-    )
+    hikes, sites = materialize(hikes.select(*STATION_FUEL, "hiked_at")), located(stations)
+    placed = spread_join(hikes, sites.select("stationcode", "brand", "position"), ["stationcode"])
+    placed = materialize(placed.select("*", period, node))
     # Of a node's hikes at one spot, the last reaches everything that the earlier ones do.
     probes = (
         placed.groupBy("node", "position")

@@ -7,7 +7,7 @@ import pytest
 
 from forecourt.domain import AVG_PRICE, MAX_PRICE, MIN_PRICE
 from forecourt.plans import cycles
-from tests.support import frame, values
+from tests.support import frame, planned_as_large, values
 
 FIRST_DAY = date(2026, 5, 1)
 
@@ -54,6 +54,12 @@ def test_a_late_suburb_trails_the_market(spark):
     assert values(lags, "suburb", "lag_days") == [("CITY", 0), ("EARLY", -1), ("LATE", 2)]
 
 
+def test_flat_suburbs_follow_no_moving_market_however_the_join_is_done(spark):
+    series = {"CITY": saw_tooth(60)} | {f"FLAT {number}": [f"{170 + number}.1"] * 60 for number in range(40)}
+    with planned_as_large(spark):
+        assert values(cycles.lead_lag(daily_table(spark, series)), "suburb") == [("CITY",)]
+
+
 def test_nobody_leads_a_market_that_never_moves(spark):
     mirrored = {"UP": [price + 0.1 for price in saw_tooth(60)], "DOWN": [400 - price for price in saw_tooth(60)]}
     assert cycles.lead_lag(daily_table(spark, mirrored)).isEmpty()

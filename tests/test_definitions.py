@@ -7,7 +7,7 @@ import pytest
 
 from forecourt.queries.catalogue import QUERIES
 from forecourt.queries.definitions import has_definition
-from tests.support import assert_same_rows, defined_result
+from tests.support import assert_same_rows, defined_result, planned_as_large
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
@@ -25,9 +25,10 @@ def _assert_matches_definition(spark, location: str, name: str) -> None:
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_a_market_full_of_flaws(spark, odd_location, name):
+def test_on_a_market_full_of_flaws_planned_as_a_large_one(spark, odd_location, name):
     assert defined_result(odd_location, name).num_rows > 0
-    _assert_matches_definition(spark, odd_location, name)
+    with planned_as_large(spark):
+        _assert_matches_definition(spark, odd_location, name)
 
 
 @pytest.mark.sample

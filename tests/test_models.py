@@ -6,8 +6,12 @@ from datetime import date, datetime, time, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from forecourt.domain import PRICE
 from forecourt.market import Market
+from forecourt.models import fitting
+from forecourt.models.anomalies import score_price_anomalies
 from forecourt.models.troughs import forecast_next_trough
 from forecourt.queries import estimates
 from tests.support import defined_result, land, report, station
@@ -169,7 +173,7 @@ def test_the_next_trough_is_foreseen(spark, towns, today):
 
 def test_typos_are_suspect_and_hikes_are_not(spark, towns):
     rows = result(spark, estimates.score_price_anomalies, towns)
-    assert len(rows) == defined_result(towns, "usable_reports").num_rows
+    assert rows.report_count.sum() == defined_result(towns, "usable_reports").num_rows
     assert np.isfinite(rows.anomaly_score).all()
     suspects = rows[rows.suspect].itertuples()
     found = {(int(row.stationcode), (row.last_updated_at.date() - FIRST_DAY).days) for row in suspects}
@@ -183,6 +187,26 @@ def test_without_a_past_to_learn_from_there_is_still_a_prediction(spark, tmp_pat
     assert row[-1] in (181, 0.5)
 
 
+@pytest.mark.parametrize("query", [estimates.predict_price_hike, estimates.cluster_station_pricing])
+def test_a_fit_that_has_not_converged_is_an_error(spark, towns, monkeypatch, query):
+    monkeypatch.setattr(fitting, "PASS_LIMIT", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        query(spark, towns)
+
+
+@pytest.mark.sample
+def test_slips_put_into_the_sample_prices_are_found(spark, data_dir):
+    market = Market(spark, str(data_dir / "sf0.01"))
+    # One report in two hundred is made twenty cents too high or too low, on purpose.
+    lot = F.pmod(F.xxhash64("stationcode", "fueltype", "last_updated_at"), F.lit(400))
+    slipped = F.col(PRICE) + F.when(lot == 0, 20).when(lot == 1, -20).otherwise(0)
+    scored = score_price_anomalies(market.prices.withColumn(PRICE, slipped), market.stations)
+    rows = scored.withColumn("slipped", lot < 2).toArrow().to_pandas()
+    assert not rows.duplicated(["stationcode", "fueltype", "last_updated_at", PRICE]).any()
+    assert rows.suspect[rows.slipped].mean() > 0.7
+    assert rows.suspect[~rows.slipped].mean() < 0.005
+
+
 @pytest.mark.sample
 def test_accuracy_on_the_sample_tables(spark, data_dir):
     location = str(data_dir / "sf0.01")

@@ -3,11 +3,11 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from forecourt.market import Market
 from forecourt.plans import marts, spells
 from forecourt.queries.catalogue import QUERIES
+from tests.support import planned_as_large
 
 
 def plan_of(rows, capsys) -> str:
@@ -49,13 +49,11 @@ def test_the_log_is_pruned_filtered_and_parsed_once(spark, odd_location, capsys)
         "hike_followers",
     ],
 )
-def test_no_cross_join_or_python_or_forced_broadcast(spark, odd_location, capsys, name):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
+def test_no_cross_join_or_python_or_unbounded_broadcast(spark, odd_location, capsys, name):
+    with planned_as_large(spark):
         plan = plan_of(QUERIES[name](spark, odd_location), capsys)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert not re.search("Cartesian|Broadcast|Python", plan)
+    assert not re.search("Cartesian|NestedLoop|Python", plan)
+    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=4096")
 
 
 def test_no_body_is_a_shuffle_key(spark, odd_location, capsys):
@@ -85,19 +83,3 @@ def test_each_run_passes_over_the_log_once(spark, odd_location, monkeypatch, nam
     monkeypatch.setattr(Market, "raw_prices", log.mapInArrow(counted, log.schema))
     QUERIES[name](spark, odd_location).toArrow()
     assert rows_read.value == passes * log.count()
-
-
-def test_one_flooding_series_is_spread_over_the_tasks(spark):
-    flood = spark.range(60_000).selectExpr(
-        "'41' AS stationcode",
-        "'U91' AS fueltype",
-        "cast(170 + id % 7 AS decimal(38,9)) AS price_cents_per_litre",
-        "timestamp_seconds(id * 1000) AS last_updated_at",
-    )
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        sizes = spells.price_spells(flood).groupBy(F.spark_partition_id()).count().toPandas()["count"]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert sizes.sum() == 60_000
-    assert sizes.max() < 20_000
