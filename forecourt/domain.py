@@ -6,6 +6,8 @@ STATES = ("NSW", "TAS", "ACT")
 STATE_NAMES = ("NEW SOUTH WALES", "TASMANIA", "AUSTRALIAN CAPITAL TERRITORY")
 
 REGULAR_UNLEADED = "U91"
+# The fuels whose prices go through cycles. Diesel and gas only drift.
+PETROL_GRADES = ("U91", "P95", "P98", "E10", "E85")
 # Charging is not sold by the litre, so rules stated in cents per litre leave it out.
 ELECTRIC = "EV"
 

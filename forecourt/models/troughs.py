@@ -1,90 +1,122 @@
-"""Predict when each suburb's price will next bottom out, and at what level."""
+"""Predict when each suburb's price will next bottom out, and at what level.
+
+A suburb's petrol grades cycle together, so they are pooled into one index, which has fewer gaps and less
+noise than any of them. A cycle is a slow slide ended by a hike or, in some towns, a slow climb ended by a
+drop. The next such reset is timed in two ways, which are averaged: by counting cycles on from the last
+one, and by how far the price has come through its recent range.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.domain import AVG_PRICE, HIKE_CENTS, SUBURB_FUEL
-from forecourt.plans.cycles import TURNING_DAYS, is_plausible_day
-from forecourt.plans.marts import suburb_series
+from forecourt.domain import AVG_PRICE, PETROL_GRADES, SUBURB_FUEL
+from forecourt.operators.keyed import join_on_keys
+from forecourt.plans.cycles import is_plausible_day
 from forecourt.session import materialize
 
-# The level drifts with wholesale prices, so only the last few troughs say where the next will be.
-_TROUGHS_FOR_LEVEL = 3
-# A trough that is overdue by up to this part of a cycle is still to come; beyond, it was missed.
+# Stations hike on different days, so the index moves by less than each of them does.
+_RESET_CENTS = 7
+_STEP_DAYS = 3
+_DAYS_BETWEEN_RESETS = 6
+# Below this correlation of the index with the days since a reset, the resets are taken to be noise.
+_LEAST_SAW_TOOTH = 0.5
+# A reset that is overdue by up to this part of a cycle is still to come, even if no report shows that.
 _GRACE = 0.25
+# The range of a cycle leaves out this share of its days at either end, where slips lie.
+_TRIMMED = 0.05
 
 
 def forecast_next_trough(daily: DataFrame) -> DataFrame:
     """One row per suburb and fuel with its next trough on or after ``as_of_date``, the newest date of all.
 
-    Cycles of ``cycle_days`` are counted on from the series' last trough. That length is taken from
-    all the suburb's fuels, since they cycle together and a thinly reported one misses troughs.
-    ``regularity`` is the share of the series' past troughs that came within two days of such a
-    count, and says how far to trust the date. A series that shows no cycle, as is usual for diesel
-    and gas, has no prediction.
+    ``regularity`` is the share of the suburb's past cycles that came within two days of ``cycle_days``, and
+    says how far to trust the date. Diesel, gas, and suburbs that show no cycle have no prediction.
     """
-    series = materialize(_trough_records(daily))
-    cycle_days = F.col("cycle_days")
-    cycles_on = F.greatest(F.ceil(F.datediff("as_of_date", "last_trough_date") / cycle_days - _GRACE), F.lit(1))
-    due = F.date_add("last_trough_date", F.round(cycles_on * cycle_days).cast("int"))
-    on_time = F.filter("lengths", lambda days: F.abs(days - _whole_cycles(days, cycle_days) * cycle_days) <= 2)
-    return (
-        _with_cycle_days(series)
-        .withColumn("as_of_date", series.agg(F.max("newest_date")).scalar())
-        .select(
-            *SUBURB_FUEL,
-            "as_of_date",
-            "troughs_seen",
-            "last_trough_date",
-            cycle_days,
-            F.try_divide(F.size(on_time), F.size("lengths")).alias("regularity"),
-            F.when(due.isNotNull(), F.greatest(due, "as_of_date")).alias("predicted_date"),
-            F.when(due.isNotNull(), F.col("level")).alias("predicted_price"),
-        )
+    cycling = F.col("fueltype").isin(*PETROL_GRADES) & is_plausible_day()
+    amount = F.when(cycling, F.col(AVG_PRICE).cast("double")).alias("amount")
+    days = materialize(daily.select(*SUBURB_FUEL, F.unix_date("report_date").alias("day"), amount))
+    index = materialize(
+        days.withColumn("swing", F.col("amount") - F.avg("amount").over(Window.partitionBy(*SUBURB_FUEL)))
+        .dropna(subset="swing")
+        .groupBy("suburb", "day")
+        .agg(F.median("swing").alias("index"))
+    )
+    series = (
+        join_on_keys(days, index, ["suburb", "day"], "left")
+        .groupBy(SUBURB_FUEL)
+        .agg(F.avg(F.col("amount") - F.col("index")).alias("above_index"))
+        .withColumn("cycling", F.col("above_index").isNotNull())
+    )
+    today, cycle = F.lit(days.agg(F.max("day")).first()[0]).cast("int"), F.col("cycle_days")
+    # Where prices climb and then drop, the low comes the day after the reset.
+    lag = (F.col("direction") < 0).cast("int")
+    due = F.round(_next_reset(today)).cast("int") + lag
+    on_time = F.filter("lengths", lambda days: F.abs(days - _whole_cycles(days, cycle) * cycle) <= 2)
+    low, high = F.col("range")[0], F.col("range")[1]
+    bottom = low - (high - low) * _TRIMMED / (1 - 2 * _TRIMMED)
+    suburbs = _cycles(_with_resets(index)).withColumn("cycling", F.lit(True))
+    return join_on_keys(series, suburbs, ["suburb", "cycling"], "left").select(
+        *SUBURB_FUEL,
+        F.date_from_unix_date(today).alias("as_of_date"),
+        F.zeroifnull(F.array_size("lengths") + 1).alias("troughs_seen"),
+        F.date_from_unix_date(F.col("last_reset") + lag).alias("last_trough_date"),
+        cycle,
+        (F.array_size(on_time) / F.array_size("lengths")).alias("regularity"),
+        F.date_from_unix_date(F.when(due.isNotNull(), F.greatest(due, today))).alias("predicted_date"),
+        (F.col("above_index") + bottom).alias("predicted_price"),
     )
 
 
-def with_cycle_troughs(daily: DataFrame) -> DataFrame:
-    """Add ``trough_date``, set on the lows that a lasting rise of a hike's size follows within the week.
-
-    Lesser lows are only the noise of different stations reporting on different days.
-    """
-    price = F.col("amount")
-    before, after = suburb_series().rangeBetween(-TURNING_DAYS, -1), suburb_series().rangeBetween(1, TURNING_DAYS)
-    lowest = (price < F.min(price).over(before)) & (price <= F.min(price).over(after))
-    rises = (F.max(price).over(after) - price >= HIKE_CENTS) & (F.avg(price).over(after) - price >= HIKE_CENTS / 2)
-    priced = daily.withColumn("amount", F.when(is_plausible_day(), F.col(AVG_PRICE).cast("double")))
-    return priced.withColumn("trough_date", F.when(lowest & rises, F.col("report_date")))
+def _with_resets(index: DataFrame) -> DataFrame:
+    """Add the ``direction`` of the suburb's resets, ``reset`` on the eve of each, and the ``age`` since the last."""
+    in_order = Window.partitionBy("suburb").orderBy("day")
+    after, up_to = (F.avg("index").over(in_order.rangeBetween(*days)) for days in ((1, _STEP_DAYS), (1 - _STEP_DAYS, 0)))
+    # On most days a price creeps, and it resets the other way.
+    direction = F.when(F.median("step").over(Window.partitionBy("suburb")) > 0, -1).otherwise(1)
+    jump = F.col("direction") * F.col("step")
+    sides = ((-_DAYS_BETWEEN_RESETS, -1), (1, _DAYS_BETWEEN_RESETS))
+    earlier, later = (F.zeroifnull(F.max(jump).over(in_order.rangeBetween(*days))) for days in sides)
+    return (
+        index.withColumn("step", after - up_to)
+        .withColumn("direction", direction)
+        .withColumn("reset", F.when((jump >= _RESET_CENTS) & (jump > earlier) & (jump >= later), F.col("day")))
+        .withColumn("age", F.col("day") - F.max("reset").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    )
 
 
-def _trough_records(daily: DataFrame) -> DataFrame:
-    """Per series: its last trough, the ``level`` of the recent ones and the ``lengths`` between all."""
-    earlier = suburb_series().rowsBetween(Window.unboundedPreceding, -1)
-    troughs = F.count("trough_date")
-    is_recent = troughs.over(Window.partitionBy(*SUBURB_FUEL)) - troughs.over(earlier) <= _TROUGHS_FOR_LEVEL
+def _cycles(days: DataFrame) -> DataFrame:
+    """One row for each suburb that cycles: how long its cycles are, and where the present one stands."""
+    suburb, day = Window.partitionBy("suburb"), F.col("day")
+    length = F.when(F.col("reset").isNotNull(), F.col("age"))
+    # A gap of about twice the usual length is two cycles with a reset that went unreported.
+    whole = F.when(length.isNotNull(), _whole_cycles(length, F.col("usual")))
+    days = (
+        days.withColumn("usual", F.percentile_approx(length, 0.5).over(suburb))
+        .withColumn("cycle_days", F.sum(length).over(suburb) / F.sum(whole).over(suburb))
+        .withColumns({"last_reset": F.max("reset").over(suburb), "last_day": F.max(day).over(suburb)})
+        .withColumn("newest", F.lead(day, _STEP_DAYS).over(suburb.orderBy(day)).isNull() & (day > F.col("last_reset")))
+    )
+    age, level = (F.when(F.col("age") <= F.col("cycle_days"), F.col(name)) for name in ("age", "index"))
+    lately = day > F.col("last_day") - 1.5 * F.col("cycle_days")
     return (
-        with_cycle_troughs(daily)
-        .withColumn("length", F.datediff("trough_date", F.max("trough_date").over(earlier)))
-        .withColumn("recent_level", F.when(F.col("trough_date").isNotNull() & is_recent, F.col("amount")))
-        .groupBy(SUBURB_FUEL)
+        days.groupBy("suburb", "direction", "cycle_days", "last_reset", "last_day")
         .agg(
-            F.max("report_date").alias("newest_date"),
-            troughs.alias("troughs_seen"),
-            F.max("trough_date").alias("last_trough_date"),
-            F.avg("recent_level").alias("level"),
-            F.collect_list("length").alias("lengths"),
+            F.collect_list(length).alias("lengths"),
+            F.try_divide(F.covar_pop(age, level), F.stddev_pop(age) * F.stddev_pop(level)).alias("correlation"),
+            F.percentile(F.when(lately, F.col("index")), [_TRIMMED, 1 - _TRIMMED]).alias("range"),
+            *(F.avg(F.when(F.col("newest"), F.col(name))).alias(f"present_{name}") for name in ("day", "index")),
         )
+        .where(-F.col("direction") * F.col("correlation") > _LEAST_SAW_TOOTH)
     )
 
 
-def _with_cycle_days(series: DataFrame) -> DataFrame:
-    """Add the suburb's mean cycle length, counting a gap of about twice the median as two cycles."""
-    pooled = F.sort_array(F.flatten(F.collect_list("lengths").over(Window.partitionBy("suburb"))))
-    median = F.get("pooled", (F.size("pooled") / 2).cast("int"))
-    days = F.aggregate("pooled", F.lit(0.0), lambda total, length: total + length)
-    cycles = F.aggregate("pooled", F.lit(0.0), lambda total, length: total + _whole_cycles(length, median))
-    mean_length = F.when(F.col("troughs_seen") > 0, F.try_divide(days, cycles))
-    return series.withColumn("pooled", pooled).withColumn("cycle_days", mean_length)
+def _next_reset(today: Column) -> Column:
+    cycle, last, low, high = F.col("cycle_days"), F.col("last_reset"), F.col("range")[0], F.col("range")[1]
+    height = F.least(F.greatest(F.try_divide(F.col("present_index") - low, high - low), F.lit(0)), F.lit(1))
+    by_position = F.col("present_day") + cycle * F.when(F.col("direction") > 0, height).otherwise(1 - height)
+    due = (by_position + last + _whole_cycles(by_position - last, cycle) * cycle) / 2
+    passed_unseen = (due < today - _GRACE * cycle) & (today - F.col("last_day") > _STEP_DAYS)
+    return F.when(passed_unseen, due + F.ceil((today - due) / cycle) * cycle).otherwise(due)
 
 
 def _whole_cycles(days: Column, cycle_days: Column) -> Column:

@@ -8,12 +8,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.domain import PRICE
+from forecourt.domain import AVG_PRICE, PRICE, SUBURB_FUEL
 from forecourt.market import Market
 from forecourt.models import fitting
 from forecourt.models.anomalies import score_price_anomalies
 from forecourt.models.troughs import forecast_next_trough
+from forecourt.plans.cycles import is_plausible_day
+from forecourt.plans.marts import suburb_series
 from forecourt.queries import estimates
+from forecourt.session import materialize
 from tests.support import defined_result, land, report, station
 
 FIRST_DAY, DAYS = date(2026, 5, 1), 130
@@ -194,6 +197,24 @@ def test_a_fit_that_has_not_converged_is_an_error(spark, towns, monkeypatch, que
         query(spark, towns)
 
 
+@pytest.mark.sample
+def test_trough_forecasts_against_what_followed_in_the_sample_tables(spark, data_dir):
+    daily = materialize(Market(spark, str(data_dir / "sf0.1")).daily)
+    # A trough is the low of a fortnight, followed by a lasting rise of a hike's size.
+    price = F.when(is_plausible_day(), F.col(AVG_PRICE).cast("double"))
+    before, after = suburb_series().rangeBetween(-7, -1), suburb_series().rangeBetween(1, 7)
+    lowest = (price < F.min(price).over(before)) & (price <= F.min(price).over(after))
+    rises = (F.max(price).over(after) - price >= 10) & (F.avg(price).over(after) - price >= 5)
+    troughs = daily.withColumn("trough", lowest & rises).where("trough")
+    for today, tolerated in (("2026-07-15", 8.8), ("2026-08-20", 5.2)):
+        following = troughs.where(daily.report_date >= today).groupBy(SUBURB_FUEL).agg(F.min("report_date").alias("next"))
+        forecasts = forecast_next_trough(daily.where(daily.report_date <= today)).join(following, SUBURB_FUEL)
+        errors = forecasts.select(F.abs(F.datediff("predicted_date", "next")).alias("days")).toPandas().days
+        assert errors.notna().mean() > 0.85
+        assert errors.median() <= 2
+        assert errors.mean() < tolerated
+
+
 @pytest.mark.sample
 def test_slips_put_into_the_sample_prices_are_found(spark, data_dir):
     market = Market(spark, str(data_dir / "sf0.01"))
