@@ -148,7 +148,8 @@ def _repeated_spans(texts: DataFrame, indexed: DataFrame | None, layout: Records
     def hop(parcels: DataFrame, spread: int) -> DataFrame:
         return in_tasks(parcels).applyInArrow(lambda own: shared.load().forward(own, spread), PARCELS)
 
-    parcels = texts.mapInArrow(lambda batches: shared.load().send(of_texts(batches)), PARCELS)
+    ordered = texts.sortWithinPartitions("doc", "variant")
+    parcels = ordered.mapInArrow(lambda batches: shared.load().send(of_texts(batches)), PARCELS)
     if indexed is not None:
         parcels = parcels.union(indexed.mapInArrow(lambda batches: shared.load().send(of_index(batches)), PARCELS))
     delivered = reduce(hop, sharding.spreads[1:], parcels)

@@ -5,6 +5,9 @@ to each other. The suffixes of an anchor too common for one shard are dealt by w
 
 Suffixes travel as sorted, compressed runs. To keep those long, a task deals to a limited number of others,
 and a large corpus reaches its shards in several hops. Copies fold at every hop.
+
+What a task sends depends on the order of its input. That order is always fixed, so a task that is run
+again after a loss sends the same parcels as the first time.
 """
 
 import math
@@ -48,7 +51,7 @@ class Sharding:
         yield from self._deal(run, [], self.spreads[0]).to_batches()
 
     def forward(self, parcels: pa.Table, spread: int) -> pa.Table:
-        return self._deal(*self._open(parcels), spread)
+        return self._deal(*self._open(parcels.sort_by("content")), spread)
 
     def search(self, parcels: pa.Table) -> pa.Table:
         """The repeated spans of a shard, whose documents enter its family in batches of ascending ids."""

@@ -76,6 +76,14 @@ def test_a_line_in_every_document_is_spread_over_the_shards():
     assert largest_share(anchors[counts > 100]) < 0.03 < 0.1 < largest_share(anchors[:0])
 
 
+def test_a_task_that_is_run_again_forwards_the_same_parcels():
+    layout = Records(50)
+    sharding = Sharding(layout, 64, 4, np.empty((0, ANCHOR_BYTES), np.uint8))
+    parcels = [batch for seed in range(3) for batch in sharding.send([entries_of([prose(seed), *patchwork(30)[:30]], layout)])]
+    first, second = (sharding.forward(pa.Table.from_batches(order), 4) for order in (parcels, parcels[::-1]))
+    assert first == second
+
+
 def test_levels_of_equal_size_merge():
     layout = Records(50)
     family = LevelFamily(layout)
