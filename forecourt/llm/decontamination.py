@@ -11,17 +11,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import lists, merge_spans, offsets_by, ranges, rows_of, slices, structs, window_hashes
 from forecourt.llm.frames import as_bytes, with_results
 from forecourt.llm.texts import PUNCTUATION, Texts, Words, without_spans
+from forecourt.session import rolling_store
 
 _BUCKETS = 1 << 16
 _FILTER_BITS = 22
 _UNKNOWN = -1
-_RESULT = "n_words long, n_hit long, item_ids array<string>, hit_words array<struct<start: long, end: long>>"
+_SPANS = "array<struct<start: long, end: long>>"
+_RESULT = f"n_words long, n_hit long, item_ids array<string>, hit_words {_SPANS}"
 
 
 def find_contamination(
@@ -40,11 +42,13 @@ def find_contamination(
     results and repeated items count once. An item without an id marks words but is not listed.
     An empty benchmark marks nothing, and an empty table stays empty.
     """
-    found = docs
-    earlier = (F.array().cast("array<string>"), F.array().cast("array<struct<start: long, end: long>>"))
-    for items in _parts(benchmark, broadcast_bytes):
-        found = with_results(found, _WindowSet(items, window).scan, _RESULT, as_bytes(text), *earlier)
-        earlier = (F.col("item_ids"), F.col("hit_words"))
+    def scan(rows: DataFrame, items: pa.Table, *earlier: Column) -> DataFrame:
+        return with_results(rows, _WindowSet(items, window).scan, _RESULT, as_bytes(text), *earlier)
+
+    parts, store = _parts(benchmark, broadcast_bytes), rolling_store()
+    found = scan(docs, next(parts), F.array().cast("array<string>"), F.array().cast(_SPANS))
+    for items in parts:
+        found = scan(store(found), items, F.col("item_ids"), F.col("hit_words"))
     return found.withColumn("contaminated", F.col("n_hit") > 0)
 
 
