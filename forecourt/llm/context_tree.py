@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import eight_bytes_at, offsets_of, ranges
-from forecourt.llm.frames import Shared, apply_to_groups, shuffle_width
+from forecourt.llm.frames import Shared, apply_to_groups
 from forecourt.llm.texts import Texts
+from forecourt.operators.keyed import shuffle_width
 
 # UTF-8 never holds this byte, so it can stand before the start of a text and for its end.
 BOUNDARY = 0xFF
@@ -45,7 +46,7 @@ def log_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     report, and then sent back to them.
     """
     spark = counts.sparkSession
-    shards = max(shuffle_width(spark), counts.count() // _GRAMS_PER_SHARD)
+    shards = max(shuffle_width(counts), counts.count() // _GRAMS_PER_SHARD)
     subtree = F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH + 1))
     sharded = counts.withColumn("shard", F.pmod(F.xxhash64(subtree), F.lit(shards)))
 

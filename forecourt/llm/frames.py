@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from forecourt.llm.texts import BLOCK_BYTES, blocks
+from forecourt.operators.keyed import dealt_out
 
 _HOT_KEYS = 4096
 _HOT_KEY_ROWS = 500
@@ -80,16 +81,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rows.join(F.broadcast(hot), key).unionByName(cool_rows.join(groups, key))
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def apply_to_groups(rows: DataFrame, keys: list[str], kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Run a kernel on each bounded group, in as many tasks as a shuffle is wide.
 
     Left to itself Spark would merge partitions by their bytes, which say little about a kernel's work.
     """
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(kernel, schema)
+    return dealt_out(rows, keys).groupBy(*keys).applyInArrow(kernel, schema)
 
 
 @contextmanager

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import starts_run
-from forecourt.llm.frames import join_groups, shuffle_width
+from forecourt.llm.frames import join_groups
 from forecourt.operators.graph import with_component
+from forecourt.operators.keyed import dealt_out
 from forecourt.session import materialize
 
 # Given the rows of a tile, a function that tells which of some of them are linked with one other.
@@ -89,7 +90,7 @@ def _link_tiles(rows: DataFrame, judge: Judge) -> DataFrame:
             roots = [_roots(known[span], visits[span], judge(tiles[span])) for span in spans]
             yield from tiles.select(kept).append_column("root", pa.array(np.concatenate(roots))).to_batches()
 
-    tiles = rows.repartition(shuffle_width(rows.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "visits", "node")
+    tiles = dealt_out(rows, _TILE).sortWithinPartitions(*_TILE, "visits", "node")
     return tiles.mapInArrow(link, rows.select(*kept, F.col("node").alias("root")).schema.toNullable())
 
 

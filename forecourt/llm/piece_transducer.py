@@ -31,22 +31,49 @@ class _Arcs(NamedTuple):
 
 
 class _Normaliser:
-    """The deterministic, unweighted machine that marks where words start."""
+    """The deterministic, unweighted machine that marks where words start.
+
+    Its states are the start of a text, a gap and a word. On a space or any other character, an arc writes
+    some marks and perhaps the character.
+    """
+
+    _START, _GAP, _WORD = range(3)
 
     def __init__(self, model: PieceModel):
-        self._squeeze_spaces, self._dummy_prefix = model.squeeze_spaces, model.dummy_prefix
+        prefix, self._trims = int(model.dummy_prefix), model.squeeze_spaces
+        # By state: where a space leads, the marks for a space, and the marks before another character.
+        if model.squeeze_spaces:
+            arcs = [(self._START, 0, prefix), (self._GAP, 0, 1), (self._GAP, 0, 0)]
+        else:
+            arcs = [(self._GAP, prefix + 1, prefix), (self._GAP, 1, 0), (self._GAP, 1, 0)]
+        self._after_space, self._marks_for_space, self._marks_before_other = np.array(arcs, np.uint8).T
 
     def apply(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The code points of the normalised texts, with offsets."""
         column = column.cast(pa.string()).fill_null("")
-        if self._squeeze_spaces:
-            column = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(column, "  +", " "), " "), " " + SPACE)
+        column = pc.utf8_rtrim(column, " " + SPACE) if self._trims else column
         points = np.frombuffer(Texts.of(column).data.tobytes().decode().encode("utf-32-le"), np.int32)
-        lengths = pc.utf8_length(column).to_numpy()
-        prefixed = (lengths > 0) & self._dummy_prefix
-        points = np.insert(points, offsets_of(lengths)[:-1][prefixed], ord(" "))
-        points[np.flatnonzero(points == ord(" "))] = ord(SPACE)
-        return points, offsets_of(lengths + prefixed)
+        offsets = offsets_of(pc.utf8_length(column).to_numpy())
+        spaces = np.flatnonzero(points == ord(" "))
+        states = self._states(spaces, offsets)
+
+        # Most arcs write one symbol in place of the one they read. The few others add or drop marks.
+        extra = self._marks_before_other.take(states).view(np.int8)
+        extra[spaces] = self._marks_for_space[states[spaces]].view(np.int8) - 1
+        written = points.copy()
+        written[spaces] = ord(SPACE)
+        added, dropped = np.flatnonzero(extra > 0), np.flatnonzero(extra < 0)
+        written = np.insert(np.delete(written, dropped), added - np.searchsorted(dropped, added), ord(SPACE))
+        return written, offsets + np.searchsorted(added, offsets) - np.searchsorted(dropped, offsets)
+
+    def _states(self, spaces: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The state before each character. Any other character leads to a word, and a second space leads no further."""
+        states = np.full(offsets[-1] + 1, self._WORD, np.uint8)
+        states[offsets] = self._START
+        opens = (np.diff(spaces, prepend=-2) > 1) | (states[spaces] == self._START)
+        states[spaces + 1] = self._after_space[states[spaces[opens]]][np.cumsum(opens) - 1]
+        states[offsets] = self._START
+        return states[:-1]
 
 
 class _Lexicon:
@@ -196,6 +223,24 @@ class _MergeGrammar:
         return apart
 
 
+class _ByteFallback:
+    """Passes pieces on, and spells each character that is none in the pieces of its UTF-8 bytes."""
+
+    def __init__(self, model: PieceModel, fallback: int):
+        self._byte_ids, self._fallback = np.array(model.byte_ids(), np.int32), fallback
+
+    def apply(self, path: _Arcs, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids along the ``path`` through some inputs, with offsets."""
+        falls_back = path.label == self._fallback
+        unknown = points[path.source[falls_back]]
+        widths = np.ones(len(falls_back), np.int64)
+        widths[falls_back] += np.searchsorted([0x80, 0x800, 0x10000], unknown, "right")
+        ids = np.repeat(path.label, widths)
+        spelled = np.frombuffer(unknown.tobytes().decode("utf-32-le").encode(), np.uint8)
+        ids[np.repeat(falls_back, widths)] = self._byte_ids[spelled]
+        return ids, offsets_of(widths)[np.searchsorted(path.source, offsets)]
+
+
 class PieceTransducer:
     """From texts to piece ids."""
 
@@ -204,7 +249,7 @@ class PieceTransducer:
         self._normaliser = _Normaliser(model)
         self._lexicon = _Lexicon(pieces, fallback=len(model.pieces))
         self._grammar = (_MergeGrammar if model.merges else _UnigramGrammar)(model, pieces)
-        self._byte_ids = np.array(model.byte_ids(), np.int32)
+        self._byte_fallback = _ByteFallback(model, self._lexicon.fallback)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block of texts, with offsets.
@@ -218,22 +263,12 @@ class PieceTransducer:
         cuts = np.flatnonzero(forced)
         segments = Texts(points.view(np.uint8), cuts * points.itemsize).to_arrow().dictionary_encode()
         distinct, which = Texts.of(segments.dictionary), segments.indices.to_numpy().astype(np.intp)
-        ids, id_offsets = self._solve(distinct.data.view(points.dtype), distinct.offsets // points.itemsize)
+        inputs, bounds = distinct.data.view(points.dtype), distinct.offsets // points.itemsize
+        paths = self._shortest_paths(self._lexicon.compose(inputs, bounds), bounds)
+        ids, id_offsets = self._byte_fallback.apply(paths, inputs, bounds)
         counts = np.diff(id_offsets)[which]
         return ids[ranges(id_offsets[which], counts)], offsets_of(counts)[np.searchsorted(cuts, offsets)]
 
-    def _solve(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shortest path of each input, with each fallback spelled in bytes."""
-        path = self._shortest_paths(self._lexicon.compose(points, offsets), offsets)
-        falls_back = path.label == self._lexicon.fallback
-        unknown = points[path.source[falls_back]]
-        widths = np.ones(len(falls_back), np.int64)
-        widths[falls_back] += np.searchsorted([0x80, 0x800, 0x10000], unknown, "right")
-        ids = np.repeat(path.label, widths)
-        spelled = np.frombuffer(unknown.tobytes().decode("utf-32-le").encode(), np.uint8)
-        ids[np.repeat(falls_back, widths)] = self._byte_ids[spelled]
-        return ids, offsets_of(widths)[np.searchsorted(path.source, offsets)]
-
     def _shortest_paths(self, arcs: _Arcs, offsets: np.ndarray) -> _Arcs:
         """Viterbi's algorithm, on the arcs of all inputs that end equally far in at once.
 

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import lists, merge_spans, offsets_by, structs
-from forecourt.llm.frames import Shared, as_bytes, releasing_shuffles, shuffle_width, with_results
+from forecourt.llm.frames import Shared, as_bytes, releasing_shuffles, with_results
 from forecourt.llm.suffix_arrays import ANCHOR_BYTES, SPANS, Records, as_entries, record_column
 from forecourt.llm.suffix_shards import INDEXED, PARCELS, Sharding
 from forecourt.llm.texts import Texts, without_spans
+from forecourt.operators.keyed import shuffle_width
 from forecourt.session import materialize
 from forecourt.sources.table import Table
 
@@ -57,7 +58,7 @@ def remove_repeats(
     # A suffix is chosen by half of the windows that could choose it.
     bytes_per_suffix = 1 + layout.reach // 2
     size += 0 if indexed is None else indexed.count() * bytes_per_suffix
-    shards = max(shuffle_width(docs.sparkSession), -(-size // shard_bytes))
+    shards = max(shuffle_width(docs), -(-size // shard_bytes))
     hot_anchors = _hot_anchors(texts, indexed, layout, shard_bytes / bytes_per_suffix / 8)
     spans = _repeated_spans(texts, indexed, layout, Sharding(layout, shards, fan_out, hot_anchors))
     with releasing_shuffles(docs.sparkSession):
