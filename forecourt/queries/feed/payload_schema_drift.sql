@@ -12,7 +12,10 @@ WITH documented (source_table, field, json_type) AS (
     UNION ALL
     SELECT source_table, payload_id, fetched_at, NULL, item FROM elements WHERE members IS NULL
 ), sightings AS (
-    SELECT * EXCLUDE (value), regexp_replace(lower(coalesce(json_type(value), 'null')), 'u?bigint|double', 'number') AS json_type
+    SELECT
+        * EXCLUDE (value),
+        lower(coalesce(json_type(value), 'null')).replace('varchar', 'string').regexp_replace('u?bigint|double', 'number')
+            AS json_type
     FROM sent
     UNION ALL
     SELECT source_table, payload_id, fetched_at, field, 'missing'
