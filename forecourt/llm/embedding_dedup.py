@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import linked, lists, matrix
+from forecourt.llm.components import with_least_linked_id
 from forecourt.llm.frames import Shared, apply_to_groups, bounded_sample, join_groups, with_results
-from forecourt.llm.linking import with_least_linked_id
 from forecourt.llm.quantiser import Quantiser, rescaled, unit_length
 from forecourt.llm.texts import Texts
 from forecourt.session import materialize

@@ -1,4 +1,4 @@
-"""Turning groups of candidates into connected components, without listing all pairs of a group."""
+"""Finding the links that hold groups of candidates together, without listing all pairs of a group."""
 
 from collections.abc import Callable, Iterator
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import starts_run
 from forecourt.llm.frames import join_groups
-from forecourt.operators.graph import with_component
 from forecourt.operators.keyed import dealt_out
 from forecourt.session import materialize
 
@@ -19,13 +18,6 @@ Judge = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 _TILE = ["group", "block", "stray_block"]
 
 
-def with_least_linked_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id``: the least ``id`` of the nodes that ``links`` connect to each ``node``."""
-    labelled = materialize(with_component(nodes, "node", links))
-    components = labelled.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("nodes"))
-    return join_groups(labelled, components, "component", "nodes").drop("component", "nodes")
-
-
 def spanning_links(members: DataFrame, judge: Judge, block_weight: int) -> DataFrame:
     """Links (``source``, ``target``) that connect whatever chains of linked pairs connect within each group.
 

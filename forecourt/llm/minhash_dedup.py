@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import lists, offsets_of, ranges
+from forecourt.llm.components import roots, with_least_linked_id
 from forecourt.llm.frames import as_bytes, join_groups, with_results
-from forecourt.llm.linking import spanning_links, with_least_linked_id
+from forecourt.llm.linking import spanning_links
 from forecourt.llm.odd_sketches import Sketcher
 from forecourt.llm.texts import SPACES, Texts
-from forecourt.operators.graph import with_component
 from forecourt.session import materialize
 
 _BLOCK_SKETCHES = 2048
@@ -101,11 +101,9 @@ def _sharing_a_band(nodes: DataFrame) -> DataFrame:
 
 def _clustered_texts(suspects: DataFrame, plausible: DataFrame, documents: DataFrame) -> DataFrame:
     """The suspects that have a plausible link, each with its text and with its cluster as ``group``."""
-    plausible = materialize(plausible)
-    ends = plausible.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    members = with_component(suspects.join(ends, "node"), "node", plausible).withColumnRenamed("id", "member_id")
+    members = suspects.join(roots(plausible), "node").withColumnRenamed("id", "member_id")
     texts = members.join(documents, "origin").where(F.col("id").eqNullSafe(F.col("member_id")))
-    columns = (F.col("component").alias("group"), F.col("n_shingles").alias("weight"), "centrality", "sketch", "text")
+    columns = (F.col("root").alias("group"), F.col("n_shingles").alias("weight"), "centrality", "sketch", "text")
     return materialize(texts.dropDuplicates(["origin", "node"]).select("node", *columns))
 
 
