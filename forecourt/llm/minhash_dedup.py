@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import lists, offsets_of, ranges
@@ -44,7 +44,26 @@ def near_duplicates(
     A null or wordless text is linked with nothing, and a long one counts whole. Repeated rows get equal
     results. A null id is the least only where a group has no other. An empty table gives an empty result.
     """
-    documents = docs.select(F.col("doc_id").alias("id"), as_bytes("text"), F.xxhash64("doc_id", "text").alias("origin"))
+    return _group(docs, threshold, shingle_words, sketcher).drop("origin")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, sketcher: Sketcher = Sketcher()
+) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps, with all their columns. Of rows equal in id and text, one stays."""
+    kept = _group(docs, threshold, shingle_words, sketcher).where("kept").select("origin").distinct()
+    turn = F.row_number().over(Window.partitionBy("origin").orderBy("origin"))
+    rows = docs.select(_origin(), F.struct("*").alias("row")).withColumn("turn", turn).where("turn = 1")
+    return rows.join(kept, "origin", "left_semi").select("row.*")
+
+
+def _origin() -> Column:
+    """What finds a row's text again, even if its id is null or shared."""
+    return F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("origin")
+
+
+def _group(docs: DataFrame, threshold: float, shingle_words: int, sketcher: Sketcher) -> DataFrame:
+    documents = docs.select(F.col("doc_id").alias("id"), as_bytes("text"), _origin())
     schema = "n_shingles long, digest binary, bands array<long>, sketch binary"
     signed = materialize(
         with_results(documents, partial(_sign, sketcher, shingle_words), schema, F.col("text"))
@@ -68,25 +87,13 @@ def near_duplicates(
     )
 
     components = materialize(with_least_linked_id(classes, confirmed).select("digest", "copies", "component_id"))
-    grouped = join_groups(worded, components, "digest", "copies").select("id", "n_shingles", "component_id")
-    wordless = signed.where("n_shingles = 0").select("id", "n_shingles", "id")
+    described = ["id", "origin", "n_shingles"]
+    grouped = join_groups(worded, components, "digest", "copies").select(*described, "component_id")
+    wordless = signed.where("n_shingles = 0").select(*described, "id")
     result = grouped.union(wordless).withColumnRenamed("id", "doc_id")
     return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, with all their columns.
-
-    Of several rows with one id, the one with the least text stays. Rows without an id cannot be told
-    apart, so they all stay.
-    """
-    kept = near_duplicates(docs, threshold, shingle_words).where("kept").select("doc_id")
-    by_id = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    once = rows.withColumn("turn", F.row_number().over(by_id)).where("turn = 1").select("row.*")
-    return once.union(docs.where(F.col("doc_id").isNull()))
-
-
 def _sharing_a_band(nodes: DataFrame) -> DataFrame:
     """The nodes that share ``buckets`` with others. The fuller those are, the higher its ``centrality``."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -96,13 +103,12 @@ def _sharing_a_band(nodes: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("centrality"))
     )
-    return materialize(nodes.select("node", "id", "origin", "n_shingles", "sketch").join(memberships, "node"))
+    return materialize(nodes.select("node", "origin", "n_shingles", "sketch").join(memberships, "node"))
 
 
 def _clustered_texts(suspects: DataFrame, plausible: DataFrame, documents: DataFrame) -> DataFrame:
     """The suspects that have a plausible link, each with its text and with its cluster as ``group``."""
-    members = suspects.join(roots(plausible), "node").withColumnRenamed("id", "member_id")
-    texts = members.join(documents, "origin").where(F.col("id").eqNullSafe(F.col("member_id")))
+    texts = suspects.join(roots(plausible), "node").join(documents, "origin")
     columns = (F.col("root").alias("group"), F.col("n_shingles").alias("weight"), "centrality", "sketch", "text")
     return materialize(texts.dropDuplicates(["origin", "node"]).select("node", *columns))
 

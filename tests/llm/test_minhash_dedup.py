@@ -74,7 +74,7 @@ def test_odd_tables(spark):
     ]
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert values(kept, "doc_id", "text") == [(None, None), (None, a), (1, a), (2, b), (3, None), (4, ""), (5, long)]
+    assert values(kept, "doc_id", "text") == [(None, None), (1, a), (2, b), (3, None), (4, ""), (5, long)]
     assert near_duplicates(documents(spark, [])).collect() == []
 
 
