@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given. How each treat
 repeated rows is stated with the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm.decontamination import decontaminate
@@ -14,7 +16,7 @@ from forecourt.llm.quality import drop_low_quality
 from forecourt.llm.queries import THRESHOLD, quality_model
 from forecourt.llm.secret_scan import redact_secrets
 from forecourt.llm.tables import read_table
-from forecourt.session import materialize
+from forecourt.session import build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, once. Rows without words or without an id stay."""
+    """Keep the least id of each group of near copies, once. Texts without words are nobody's copies."""
     return drop_near_duplicates(docs)
 
 
@@ -57,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="where documents, labels and benchmark lie")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
