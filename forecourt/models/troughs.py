@@ -70,7 +70,8 @@ def forecast_next_trough(daily: DataFrame) -> DataFrame:
 def _with_resets(index: DataFrame) -> DataFrame:
     """Add the ``direction`` of the suburb's resets, ``reset`` on the eve of each, and the ``age`` since the last."""
     in_order = Window.partitionBy("suburb").orderBy("day")
-    after, up_to = (F.avg("index").over(in_order.rangeBetween(*days)) for days in ((1, _STEP_DAYS), (1 - _STEP_DAYS, 0)))
+    after = F.avg("index").over(in_order.rangeBetween(1, _STEP_DAYS))
+    up_to = F.avg("index").over(in_order.rangeBetween(1 - _STEP_DAYS, 0))
     # On most days a price creeps, and it resets the other way.
     direction = F.when(F.median("step").over(Window.partitionBy("suburb")) > 0, -1).otherwise(1)
     jump = F.col("direction") * F.col("step")

@@ -112,7 +112,7 @@ def archive_price_history(spark: SparkSession, location: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
-    """Publish, update from the landed responses, then try without the quarantine; list how each run changed the exports."""
+    """Publish, update from the landed responses, then lift the quarantine; list how the exports changed."""
     store, outputs = _seeded(spark, location), Outputs(spark, scratch_folder(spark))
     runs = [
         partial(update, store, outputs, quarantine=True),

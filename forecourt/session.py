@@ -15,6 +15,8 @@ from forecourt.sources.files import TemporaryFolder
 _SETTINGS = {
     # Split a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The feed's text compresses well and is dear to parse, so splits are worth making smaller than 4 MB.
+    "spark.sql.files.openCostInBytes": "512k",
     # A table has a folder for each day, and by default each is listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every column makes building a plan several times slower.

@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, location: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files of ``<name>.parquet`` as they land."""
     if Table(spark, f"{location}/{name}").exists():
-        raise ValueError(f"{location} holds a synced {name}, whose rows can be corrected. Use the follow command for it.")
+        raise ValueError(f"{location} holds a synced {name}, whose rows can be corrected. Use the follow command.")
     if not Folder(spark, location).has(f"{name}.parquet"):
         raise FileNotFoundError(f"{location} holds no {name}.parquet to stream from.")
     # The stream source refuses the path of a single file, but takes a glob that matches only it.

@@ -28,7 +28,7 @@ def untyped_list_at(body: Column, path: str) -> Column:
     """As ``list_at``, with each element as the variant that it is. One that repeats a name is null."""
     one_by_one = F.transform(
         _list_of("string", body, path),
-        lambda element: F.coalesce(F.try_parse_json(element), F.when(~element.startswith("{"), element.cast("variant"))),
+        lambda text: F.coalesce(F.try_parse_json(text), F.when(~text.startswith("{"), text.cast("variant"))),
     )
     return F.coalesce(_list_of("variant", body, path), one_by_one)
 
@@ -86,7 +86,7 @@ class Response:
         return self._flattened(opened, F.posexplode).drop("status", "body")
 
     def deliveries(self, opened: DataFrame) -> DataFrame:
-        """As ``elements``, with ``status`` and ``body``, plus a row without a position for each response that has none."""
+        """As ``elements``, with ``status`` and ``body``. A response without any gets one row with no position."""
         return self._flattened(opened, F.posexplode_outer)
 
     def rejects(self, deliveries: DataFrame) -> DataFrame:

@@ -26,7 +26,12 @@ class Table(Versioned):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, period: Column | None = None, order: Sequence[str] = (), gather: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        period: Column | None = None,
+        order: Sequence[str] = (),
+        gather: bool = True,
     ):
         super().__init__(spark, path)
         self._period, self._order, self._gather = period, order, gather

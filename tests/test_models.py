@@ -207,7 +207,8 @@ def test_trough_forecasts_against_what_followed_in_the_sample_tables(spark, data
     rises = (F.max(price).over(after) - price >= 10) & (F.avg(price).over(after) - price >= 5)
     troughs = daily.withColumn("trough", lowest & rises).where("trough")
     for today, tolerated in (("2026-07-15", 8.8), ("2026-08-20", 5.2)):
-        following = troughs.where(daily.report_date >= today).groupBy(SUBURB_FUEL).agg(F.min("report_date").alias("next"))
+        later = troughs.where(daily.report_date >= today)
+        following = later.groupBy(SUBURB_FUEL).agg(F.min("report_date").alias("next"))
         forecasts = forecast_next_trough(daily.where(daily.report_date <= today)).join(following, SUBURB_FUEL)
         errors = forecasts.select(F.abs(F.datediff("predicted_date", "next")).alias("days")).toPandas().days
         assert errors.notna().mean() > 0.85

@@ -98,7 +98,8 @@ def test_one_bad_lookup_list_spares_the_other(spark):
 
 def test_drift_shows_new_missing_and_retyped_fields(spark):
     usual = {"stationcode": 7, "state": "NSW", "fueltype": "U91", "price": 1.5, "lastupdated": "noon"}
-    drifted = {"stationcode": "7", "state": None, "fueltype": "U91", "Price": [1], "é": {"nested": True}, "price": 1e300}
+    drifted = {"stationcode": "7", "state": None, "fueltype": "U91", "price": 1e300}
+    drifted |= {"Price": [1], "é": {"nested": True}}
     early = payload(1, "2026-10-12", json.dumps({"prices": [usual, usual]}))
     late = payload(2, "2026-10-13", json.dumps({"prices": [drifted, "12", None, False]}))
     broken = payload(3, "2026-10-14", '{"prices":[{"lost":1}]')

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, at, defined_result, land, planned_as
 
 @pytest.fixture(scope="module")
 def skewed(spark, tmp_path_factory):
-    town = [station(code, latitude=-33.5 + code % 41 / 9001, longitude=151.2 + code % 43 / 7001) for code in range(1700)]
+    town = [station(n, latitude=-33.5 + n % 41 / 9001, longitude=151.2 + n % 43 / 7001) for n in range(1700)]
     start = at("2026-05-01")
     ordinary = [report(code, 170 + code % 17, start) for code in range(1, 1700)]
     hikes = [report(code, 200, start + timedelta(days=code)) for code in range(1, 9)]
