@@ -159,7 +159,8 @@ class _WindowTable:
         """The pairs of row and item, given pairs of row and window."""
         rows, windows = np.divmod(np.unique(rows * len(self._starts) + windows), len(self._starts))
         low, high = self._item_offsets[windows], self._item_offsets[windows + 1]
-        return set(zip(np.repeat(rows, high - low).tolist(), self._items[ranges(low, high - low)].tolist(), strict=True))
+        rows, items = np.repeat(rows, high - low), self._items[ranges(low, high - low)]
+        return set(zip(rows.tolist(), items.tolist(), strict=True))
 
 
 def _cut(column: pa.Array, hit_words: pa.ListArray) -> dict:

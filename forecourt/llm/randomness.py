@@ -33,7 +33,7 @@ def infer_encoding(token: str) -> str:
     """The narrowest encoding that fits. Letters alone are what words are made of, so they prove no narrow one."""
     symbols = set(token)
     least_size = len(_ALPHANUMERIC) if token.isalpha() else 0
-    return next(name for name, alphabet in ENCODINGS.items() if len(alphabet) >= least_size and symbols <= set(alphabet))
+    return next(name for name, known in ENCODINGS.items() if len(known) >= least_size and symbols <= set(known))
 
 
 def randomness(tokens: list[str]) -> np.ndarray:

@@ -216,7 +216,7 @@ class LevelFamily:
 
 
 def _merge_scan(level: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Walk two sorted arrays together: where each distinct ``wanted`` key starts in ``level``, and how often it is there."""
+    """Walk two sorted arrays together: the start and the length of each ``wanted`` key's run in ``level``."""
     both = np.concatenate([wanted, level])
     merged = np.argsort(both, kind="stable")
     places = np.flatnonzero(merged < len(wanted))

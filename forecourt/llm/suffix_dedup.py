@@ -55,14 +55,15 @@ def remove_repeats(
     keys = (F.col("doc_id").cast("long").alias("doc"), variant.alias("variant"))
     texts = docs.select(*keys, as_bytes("text")).where("doc IS NOT NULL")
 
-    # A suffix is chosen by half of the windows that could choose it.
+    # On average an anchor serves half of the windows that hold it.
     bytes_per_suffix = 1 + layout.reach // 2
     size += 0 if indexed is None else indexed.count() * bytes_per_suffix
     shards = max(shuffle_width(docs), -(-size // shard_bytes))
     hot_anchors = _hot_anchors(texts, indexed, layout, shard_bytes / bytes_per_suffix / 8)
     spans = _repeated_spans(texts, indexed, layout, Sharding(layout, shards, fan_out, hot_anchors))
+    by_text = spans.groupBy("doc", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     with releasing_shuffles(docs.sparkSession):
-        spans = materialize(spans.groupBy("doc", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+        spans = materialize(by_text)
 
     rows = docs.select(*keys, F.struct("*").alias("row")).join(spans, ["doc", "variant"], "left")
     text = F.coalesce(as_bytes("row.text"), F.lit(b""))

@@ -50,8 +50,8 @@ def labelled_corpus(count: int) -> tuple[list[str], list[tuple]]:
     chance, texts, labels = random.Random(1), [], []
     for number in range(count):
         own, junk, toxic = words(number, chance.randrange(20, 200)), chance.randrange(12), chance.random() < 0.2
-        own = {0: [f"{word}$$" for word in own], 1: [f"{word.upper()}!" for word in own], 2: own[:1] * 90}.get(junk, own)
-        texts.append(" ".join(own + chance.choices(INSULTS, k=3 * toxic)))
+        spoiled = {0: [f"{word}$$" for word in own], 1: [f"{word.upper()}!" for word in own], 2: own[:1] * 90}
+        texts.append(" ".join(spoiled.get(junk, own) + chance.choices(INSULTS, k=3 * toxic)))
         labels.append((number, int(junk > 2), int(toxic)))
     return texts, labels
 

@@ -50,7 +50,8 @@ def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
 def test_neighbours_vote_by_similarity_and_ties_all_vote():
     vectors = np.array([[1, 0], [0.8, 0.6], [0.8, -0.6], [0.6, 0.8]])
     model = QualityModel(None, None, None, vectors, labels=np.array([1.0, 0, 0, 1]))
-    assert model.vote(np.array([[1, 0], [0, 0], [-1, 0]]), neighbours=2) == pytest.approx([1 / (1 + 2 * 0.8**4), 0.5, 0.5])
+    scores = model.vote(np.array([[1, 0], [0, 0], [-1, 0]]), neighbours=2)
+    assert scores == pytest.approx([1 / (1 + 2 * 0.8**4), 0.5, 0.5])
 
 
 @pytest.mark.parametrize("label", QUERIES)

@@ -66,7 +66,8 @@ def test_spans_or_documents_are_removed(spark):
 
 
 def test_empty_tables(spark):
-    assert values(find_contamination(documents(spark, ["a b"]), frame(spark, [], BENCHMARK)), "n_words", "n_hit") == [(2, 0)]
+    found = find_contamination(documents(spark, ["a b"]), frame(spark, [], BENCHMARK))
+    assert values(found, "n_words", "n_hit") == [(2, 0)]
     assert decontaminate(documents(spark, []), frame(spark, ITEMS, BENCHMARK)).collect() == []
 
 

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from forecourt.llm import embedding_dedup, frames
 from forecourt.llm.arrays import linked

@@ -34,7 +34,8 @@ class PlainTree:
     @cache
     def weighted(self, prefix: str, node: bytes, added: tuple[bytes, int] | None) -> float:
         zeros, ones = (self.counts[prefix, node, bit] + (added is not None and added[1] == bit) for bit in (0, 1))
-        estimated = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        estimated = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1)
+        estimated -= math.log(math.pi)
         if len(node) == self.depth:
             return estimated
         on_path = {added[0][: len(node) + 1]} if added else set()
@@ -75,7 +76,8 @@ def test_held_out_prose_is_cheaper_than_its_shuffled_letters(spark):
 
 
 def test_odd_tables(spark):
-    docs = with_clashes(frame(spark, [(None, "a"), (1, "a b"), (1, "a b"), (2, None)], DOCS), "key", "score", "held_out")
+    texts = [(None, "a"), (1, "a b"), (1, "a b"), (2, None)]
+    docs = with_clashes(frame(spark, texts, DOCS), "key", "score", "held_out")
     rows = by_id(score_language_model(docs, F.col("doc_id") == 2, broadcast_entries=0))
     assert [row.held_out for row in rows] == [False, False, False, True]
     assert rows[1].score == pytest.approx(rows[2].score)

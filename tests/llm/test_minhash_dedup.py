@@ -52,7 +52,8 @@ def test_groups_cut_into_blocks_lose_no_link(spark, monkeypatch):
 def test_sketches_estimate_and_bands_find_similar_pairs(common, deviation):
     sketcher, pairs, size = Sketcher(), 3000, 100 + common // 2
     unions = np.random.default_rng(1).integers(2**64, size=(pairs, 200), dtype=np.uint64)
-    first, second = (sketcher.sample(sets.ravel(), offsets_of([size] * pairs)) for sets in (unions[:, :size], unions[:, -size:]))
+    offsets = offsets_of([size] * pairs)
+    first, second = (sketcher.sample(sets.ravel(), offsets) for sets in (unions[:, :size], unions[:, -size:]))
     estimates = sketcher.similarity(sketcher.fold(first), sketcher.fold(second))
     assert estimates.mean() == pytest.approx(common / 200, abs=0.005)
     assert estimates.std() < deviation

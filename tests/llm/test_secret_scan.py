@@ -101,7 +101,8 @@ def test_look_alikes_raise_the_bar_only_for_their_own_length(spark):
 
 
 def test_redaction_covers_overlapping_spans_and_spares_the_rest(spark):
-    rows = [(1, f"é token='x{'0f' * 12}' and {keys('base62', 30, 1)[0]}", 0), (2, "clean", 99), *[(None, None, None)] * 2]
+    rows = [(1, f"é token='x{'0f' * 12}' and {keys('base62', 30, 1)[0]}", 0)]
+    rows += [(2, "clean", 99), *[(None, None, None)] * 2]
     docs = with_clashes(frame(spark, rows, "doc_id long, text string, n_chars long"), "redacted", "secrets")
     redacted = redact_secrets(docs, length="n_chars")
     assert redacted.dtypes == docs.dtypes

@@ -79,7 +79,8 @@ def test_a_line_in_every_document_is_spread_over_the_shards():
 def test_a_task_that_is_run_again_forwards_the_same_parcels():
     layout = Records(50)
     sharding = Sharding(layout, 64, 4, np.empty((0, ANCHOR_BYTES), np.uint8))
-    parcels = [batch for seed in range(3) for batch in sharding.send([entries_of([prose(seed), *patchwork(30)[:30]], layout)])]
+    runs = [entries_of([prose(seed), *patchwork(30)[:30]], layout) for seed in range(3)]
+    parcels = [batch for run in runs for batch in sharding.send([run])]
     first, second = (sharding.forward(pa.Table.from_batches(order), 4) for order in (parcels, parcels[::-1]))
     assert first == second
 
