@@ -15,7 +15,9 @@ DEFINED = [name for name in QUERIES if has_definition(name)]
 def _with_one_json_spelling(table: pa.Table) -> pa.Table:
     if "location" not in table.column_names:
         return table
-    spelled = [text and json.dumps(json.loads(text), sort_keys=True) for text in table["location"].to_pylist()]
+    # JSON has one kind of number, so 0 and 0.0 differ only in spelling.
+    texts = table["location"].to_pylist()
+    spelled = [text and json.dumps(json.loads(text, parse_int=float), sort_keys=True) for text in texts]
     return table.set_column(table.column_names.index("location"), "location", pa.array(spelled, pa.string()))
 
 
