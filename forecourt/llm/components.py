@@ -20,6 +20,7 @@ from forecourt.session import materialize, rolling_store
 _LINKS_AT_ONCE = 1 << 20
 # Far more than a chain through every row of any table needs.
 _PASS_LIMIT = 200
+_STARS = "node long, centre long, star long"
 
 
 def with_least_linked_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -32,10 +33,11 @@ def with_least_linked_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def roots(links: DataFrame) -> DataFrame:
     """Each ``node`` of some links (``source``, ``target``), with the least node of its component as ``root``."""
     store = rolling_store()
-    links = links.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("centre"))
+    # Reduced once where they lie, since until then the busy end of a link may be its greater one.
+    links = links.select("source", "target").mapInArrow(_stars_by_batch, _STARS).drop("star")
     for _ in range(_PASS_LIMIT):
         shares = dealt_out(links.where("node > centre"), ["node"]).sortWithinPartitions("node")
-        stars = store(shares.mapInArrow(_stars, "node long, centre long, star long"))
+        stars = store(shares.mapInArrow(_stars, _STARS))
         parents = stars.groupBy("node").agg(F.min("centre").alias("root"), F.max("centre").alias("rival"))
         # A centre is its own parent in its star, so all is settled once no node has two different ones.
         if parents.where("root < rival").isEmpty():
@@ -46,6 +48,10 @@ def roots(links: DataFrame) -> DataFrame:
     raise ArithmeticError(f"The components did not settle in {_PASS_LIMIT} passes")
 
 
+def _stars_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_reduced([np.array(batch.columns)]) for batch in batches)
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce links that are sorted by node, a bounded number at a time."""
     pending = []

@@ -55,7 +55,7 @@ def spanning_links(members: DataFrame, judge: Judge, block_weight: int) -> DataF
         .withColumns({"stray_block": _dealt_into("stray_blocks"), "visits": F.lit(True)})
         .withColumn("block", F.explode(F.array_remove(_all_of("blocks"), F.col("block"))))
     )
-    return _links(first).union(_links(_link_tiles(hosts.unionByName(visitors), judge)))
+    return _links(first.union(materialize(_link_tiles(hosts.unionByName(visitors), judge))))
 
 
 def _dealt_into(count: str) -> Column:
