@@ -16,6 +16,7 @@ from forecourt.operators.keyed import dealt_out
 
 _HOT_KEYS = 4096
 _HOT_KEY_ROWS = 500
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,10 +30,20 @@ class Shared:
         return pickle.loads(self._broadcast.value)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python 4 MB at a time. Each task holds several copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def as_bytes(text: str | Column) -> Column:
     return (F.col(text) if isinstance(text, str) else text).cast("binary")
 
 
+def unused_name(rows: DataFrame) -> str:
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
 def with_results(
     rows: DataFrame, kernel: Callable[..., dict], schema: str, *inputs: Column, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -42,6 +53,7 @@ def with_results(
     lengths in the first input decide how many rows make a block. The kernel is broadcast, along with
     any model that it refers to.
     """
+    use_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     result_type = to_arrow_type(fields)
     shared = Shared(rows.sparkSession, kernel)
@@ -57,7 +69,7 @@ def with_results(
     arguments = F.struct(*(column.alias(f"_{index}") for index, column in enumerate(inputs)))
     # Declared non-deterministic only so that a later filter on a result does not run the kernel again.
     call = F.arrow_udf(apply, fields).asNondeterministic()(arguments)
-    holder = "_" * (1 + max(map(len, rows.columns)))
+    holder = unused_name(rows)
     return rows.withColumn(holder, call).withColumns({name: F.col(holder)[name] for name in fields.names}).drop(holder)
 
 
