@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import lists, offsets_of, ranges, rows_of, structs
-from forecourt.llm.frames import as_bytes, with_results
+from forecourt.llm.frames import as_bytes, unused_name, with_results
 from forecourt.llm.texts import Texts
 
 # How byte-level BPE vocabularies split a text before merging.
@@ -84,8 +84,11 @@ def attribute_tokens(
             "sections": lists(layout.offsets, sections),
         }
 
-    valid = F.transform(parts, F.make_valid_utf8)
-    return with_results(docs, attribute, _RESULT, as_bytes(F.concat_ws(separator, valid)), F.transform(valid, F.length))
+    # A column of its own, so that the parts are cut once for both of their uses.
+    valid = unused_name(docs)
+    rows = docs.withColumn(valid, F.transform(parts, F.make_valid_utf8))
+    inputs = (as_bytes(F.concat_ws(separator, valid)), F.transform(valid, F.length))
+    return with_results(rows, attribute, _RESULT, *inputs).drop(valid)
 
 
 class _Encoder:
