@@ -42,7 +42,7 @@ def log_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     """Turn the ``trained`` count of each gram ``key`` into ``log_probability``, to the base 10. ``seen`` is kept.
 
     The subtree below each two-byte context is weighed in one task; the alphabet bounds its size.
-    The two levels above have at most 65,536 grams. They are weighed on the driver, from what the subtrees
+    The two levels above have at most 65,536 grams. They are weighed in one place, from what the subtrees
     report, and then sent back to them.
     """
     spark = counts.sparkSession

@@ -103,7 +103,7 @@ def apply_to_groups(rows: DataFrame, keys: list[str], kernel: Callable[[pa.Table
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action as it ends, and not when the driver next collects garbage."""
+    """Have Spark free the shuffle files of each action as it ends, and not at some later garbage collection."""
     previous = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

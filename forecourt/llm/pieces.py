@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding, by shortest paths through a compiled transducer.
 
-The model is compiled once on the driver and broadcast; its size depends on the vocabulary alone.
+The model is compiled once and broadcast; its size depends on the vocabulary alone.
 BPE and unigram models with byte fallback are supported, and give the ids that SentencePiece gives.
 ``model_file`` defaults to ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
 """

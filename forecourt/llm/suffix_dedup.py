@@ -23,7 +23,7 @@ from forecourt.session import materialize
 from forecourt.sources.table import Table
 
 # Hot anchors are looked for in one of this many documents. They decide where suffixes go, never a result.
-_SURVEYED_ONE_IN = 32
+_INSPECTED_ONE_IN = 32
 _MOST_HOT_ANCHORS = 1 << 20
 
 
@@ -122,12 +122,12 @@ def _records(texts: DataFrame, layout: Records) -> DataFrame:
 
 def _hot_anchors(texts: DataFrame, indexed: DataFrame | None, layout: Records, most_records: float) -> np.ndarray:
     """The anchors that seem to have over ``most_records`` distinct records. Equal records fold on their way."""
-    records = _records(texts.where(F.xxhash64("doc", "variant") % _SURVEYED_ONE_IN == 0), layout)
+    records = _records(texts.where(F.xxhash64("doc", "variant") % _INSPECTED_ONE_IN == 0), layout)
     if indexed is not None:
-        records = records.union(indexed.where(F.xxhash64("record") % _SURVEYED_ONE_IN == 0))
+        records = records.union(indexed.where(F.xxhash64("record") % _INSPECTED_ONE_IN == 0))
     anchors = records.select(F.substring("record", 1, ANCHOR_BYTES).alias("anchor"), F.hash("record"))
     counts = anchors.distinct().groupBy("anchor").count()
-    hot = counts.where(F.col("count") * _SURVEYED_ONE_IN > most_records).orderBy(F.desc("count"), "anchor")
+    hot = counts.where(F.col("count") * _INSPECTED_ONE_IN > most_records).orderBy(F.desc("count"), "anchor")
     return Texts.of(hot.limit(_MOST_HOT_ANCHORS).toArrow()["anchor"]).data.reshape(-1, ANCHOR_BYTES)
 
 

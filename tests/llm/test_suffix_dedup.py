@@ -55,7 +55,7 @@ def test_removal_matches_brute_force(spark, match):
 
 
 def test_hops_hot_anchors_and_many_levels_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "_SURVEYED_ONE_IN", 1)
+    monkeypatch.setattr(suffix_dedup, "_INSPECTED_ONE_IN", 1)
     monkeypatch.setattr(suffix_shards, "_BATCH_ENTRIES", 50)
     monkeypatch.setattr(suffix_shards, "_RUN_ENTRIES", 1000)
     texts = patchwork(600)
