@@ -13,6 +13,8 @@ from forecourt.llm.frames import Shared, as_bytes, bounded_sample, with_results
 from forecourt.llm.texts import SPACES, Texts, blocks
 from forecourt.session import materialize
 
+_EXAMPLES_PER_FILE = 1024
+
 
 class SparseRows(NamedTuple):
     """A sparse matrix by rows, with each row's terms in ascending order."""
@@ -47,12 +49,13 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int
     same least shingle count as one example, so that a family of copies does not outvote everything else.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.avg(label).alias("label"))
-    chosen = bounded_sample(materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi")), limit)
+    chosen = bounded_sample(known.join(docs.select("doc_id"), "doc_id", "left_semi"), limit)
     texts = docs.select("doc_id", as_bytes("text")).join(F.broadcast(chosen), "doc_id")
     once = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     families = with_results(once, _least_shingle, "family long", F.col("text"))
     first = families.groupBy("family", "label").agg(F.min(F.struct("text", "doc_id")).alias("first"))
-    return materialize(first.select("family", "label", "first.text", "first.doc_id"))
+    examples = first.select("family", "label", "first.text", "first.doc_id")
+    return materialize(examples.coalesce(1 + limit // _EXAMPLES_PER_FILE))
 
 
 def _least_shingle(column: pa.Array) -> dict:
