@@ -19,8 +19,8 @@ from forecourt.llm.frames import as_bytes, with_results
 from forecourt.llm.piece_model import PieceModel
 from forecourt.llm.piece_transducer import InverseTransducer, PieceTransducer
 
-# The larger a block, the more often its words repeat and the fewer paths are searched.
-_BLOCK_BYTES = 2 << 20
+# A lattice takes about a hundred bytes for each character of its block.
+_BLOCK_BYTES = 1 << 19
 
 
 def encode_pieces(docs: DataFrame, text: str = "text", model_file: str | Path | None = None) -> DataFrame:
