@@ -33,6 +33,8 @@ class PieceModel:
     scores: list[float]
     kinds: list[int]
     merges: bool
+    byte_fallback: bool
+    character_rules: bytes
     dummy_prefix: bool
     squeeze_spaces: bool
 
@@ -49,8 +51,6 @@ class PieceModel:
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         unsupported = {
             "is neither unigram nor BPE": model_type not in (_UNIGRAM, _BPE),
-            "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-            "rewrites characters": normaliser.get(_CHARACTER_MAP),
             "does not mark the start of words": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, 1),
             "has user-defined or unused pieces": {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds),
         }
@@ -61,6 +61,8 @@ class PieceModel:
             scores=[struct.unpack("<f", entry.get(_PIECE_SCORE, bytes(4)))[0] for entry in entries],
             kinds=kinds,
             merges=model_type == _BPE,
+            byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
+            character_rules=normaliser.get(_CHARACTER_MAP, b""),
             dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, 1)),
             squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, 1)),
         )

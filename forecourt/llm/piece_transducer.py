@@ -1,6 +1,6 @@
 """A SentencePiece model as weighted transducers over the tropical semiring.
 
-    text ∘ normaliser ∘ lexicon ∘ grammar ∘ byte fallback
+    text ∘ character rules ∘ normaliser ∘ lexicon ∘ grammar ∘ byte fallback
 
 The lexicon offers every way to spell a text in pieces, the grammar weighs each piece given the
 one before it, and the shortest path is the encoding. Each machine is a few arrays, and all inputs of
@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forecourt.llm.arrays import offsets_of, ranges, rows_of
+from forecourt.llm.arrays import offsets_of, ranges, rows_of, starts_run
+from forecourt.llm.character_rules import CharacterRules
 from forecourt.llm.piece_model import SPACE, Kind, PieceModel
 from forecourt.llm.texts import Texts
 
@@ -47,9 +48,21 @@ class _Normaliser:
         else:
             arcs = [(self._GAP, prefix + 1, prefix), (self._GAP, 1, 0), (self._GAP, 1, 0)]
         self._after_space, self._marks_for_space, self._marks_before_other = np.array(arcs, np.uint8).T
+        self._rules = CharacterRules(model.character_rules) if model.character_rules else None
+        # Unless spaces are trimmed, a text keeps its first mark even if the rules erase all of it.
+        self._marks_erased = model.dummy_prefix and not model.squeeze_spaces
 
     def apply(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The code points of the normalised texts, with offsets."""
+        if self._rules is None:
+            return self._mark(column)
+        texts = Texts.of(column)
+        points, offsets = self._mark(self._rules.apply(texts).to_arrow())
+        erased = np.flatnonzero(self._marks_erased & (np.diff(texts.offsets) > 0) & (np.diff(offsets) == 0))
+        shifts = np.searchsorted(erased, np.arange(len(offsets)))
+        return np.insert(points, offsets[erased], ord(SPACE)), offsets + shifts
+
+    def _mark(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         column = column.cast(pa.string()).fill_null("")
         column = pc.utf8_rtrim(column, " " + SPACE) if self._trims else column
         points = np.frombuffer(Texts.of(column).data.tobytes().decode().encode("utf-32-le"), np.int32)
@@ -240,6 +253,25 @@ class _ByteFallback:
         ids[np.repeat(falls_back, widths)] = self._byte_ids[spelled]
         return ids, offsets_of(widths)[np.searchsorted(path.source, offsets)]
 
+    def fuse(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every byte keeps its piece."""
+        return ids, offsets
+
+
+class _UnknownFallback:
+    """For a model without byte pieces: a run of characters that are no pieces becomes one unknown piece."""
+
+    def __init__(self, model: PieceModel, fallback: int):
+        (self._unknown,), self._fallback = model.ids_of(Kind.UNKNOWN).values(), fallback
+
+    def apply(self, path: _Arcs, _points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.where(path.label == self._fallback, self._unknown, path.label), np.searchsorted(path.source, offsets)
+
+    def fuse(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shorten the runs in whole texts, since they reach across segments."""
+        repeats = np.flatnonzero((ids == self._unknown) & ~starts_run(ids, rows_of(offsets)))
+        return np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets)
+
 
 class PieceTransducer:
     """From texts to piece ids."""
@@ -249,7 +281,7 @@ class PieceTransducer:
         self._normaliser = _Normaliser(model)
         self._lexicon = _Lexicon(pieces, fallback=len(model.pieces))
         self._grammar = (_MergeGrammar if model.merges else _UnigramGrammar)(model, pieces)
-        self._byte_fallback = _ByteFallback(model, self._lexicon.fallback)
+        self._fallback = (_ByteFallback if model.byte_fallback else _UnknownFallback)(model, self._lexicon.fallback)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block of texts, with offsets.
@@ -265,9 +297,10 @@ class PieceTransducer:
         distinct, which = Texts.of(segments.dictionary), segments.indices.to_numpy().astype(np.intp)
         inputs, bounds = distinct.data.view(points.dtype), distinct.offsets // points.itemsize
         paths = self._shortest_paths(self._lexicon.compose(inputs, bounds), bounds)
-        ids, id_offsets = self._byte_fallback.apply(paths, inputs, bounds)
+        ids, id_offsets = self._fallback.apply(paths, inputs, bounds)
         counts = np.diff(id_offsets)[which]
-        return ids[ranges(id_offsets[which], counts)], offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        text_offsets = offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        return self._fallback.fuse(ids[ranges(id_offsets[which], counts)], text_offsets)
 
     def _shortest_paths(self, arcs: _Arcs, offsets: np.ndarray) -> _Arcs:
         """Viterbi's algorithm, on the arcs of all inputs that end equally far in at once.
@@ -307,7 +340,7 @@ class InverseTransducer:
         for piece, index in model.ids_of(Kind.NORMAL).items():
             outputs[index] = piece.replace(SPACE, " ").encode()
         self._strips_prefix = np.array([model.dummy_prefix and output[:1] == b" " for output in outputs])
-        for byte, index in enumerate(model.byte_ids()):
+        for byte, index in enumerate(model.byte_ids() if model.byte_fallback else []):
             outputs[index] = bytes([byte])
         (self._unknown,) = model.ids_of(Kind.UNKNOWN).values()
         outputs[self._unknown] = " ⁇ ".encode()

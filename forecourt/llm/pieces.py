@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding, by shortest paths through a compiled transducer.
 
 The model is compiled once and broadcast; its size depends on the vocabulary alone.
-BPE and unigram models with byte fallback are supported, and give the ids that SentencePiece gives.
+BPE and unigram models are supported, with or without character rules and byte fallback, and give the ids
+that SentencePiece gives. Models with user-defined pieces are refused.
 ``model_file`` defaults to ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
 """
 
@@ -26,7 +27,9 @@ _BLOCK_BYTES = 1 << 19
 def encode_pieces(docs: DataFrame, text: str = "text", model_file: str | Path | None = None) -> DataFrame:
     """Add ``piece_ids``, their number ``n_pieces``, and ``round_trip``: whether they decode to the text.
 
-    They do unless the model squeezes spaces, or the text holds U+2581, which stands for a space.
+    They do unless the model squeezes spaces, rewrites characters or has no piece for one, or the text
+    holds U+2581, which stands for a space.
+
     Invalid UTF-8 is first replaced by U+FFFD. A null or empty text has no pieces, and a long one is
     encoded whole. Rows are treated on their own, columns of the same names are replaced, and an empty
     table stays empty.

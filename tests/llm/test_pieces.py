@@ -1,13 +1,14 @@
 import os
 import random
+import struct
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from forecourt.llm import queries
-from forecourt.llm.piece_model import PieceModel
+from forecourt.llm.piece_model import Kind, PieceModel
 from forecourt.llm.pieces import decode_pieces, encode_pieces
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, documents, prose, sample_texts, with_clashes
 from tests.support import frame, values
@@ -21,6 +22,26 @@ VARIANTS = {
 }
 
 
+def field(number: int, value: bytes) -> bytes:
+    """A length-delimited protocol-buffer field."""
+    size = [len(value) >> shift & 0x7F for shift in range(0, max(len(value).bit_length(), 1), 7)]
+    return bytes([number << 3 | 2, *(part | 0x80 for part in size[:-1]), size[-1]]) + value
+
+
+def piece_entry(piece: str, score: float, kind: int) -> bytes:
+    return field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+
+def assert_ids_of_sentencepiece(spark, model_file: Path, texts: list[str | None]) -> None:
+    processor = SentencePieceProcessor(model_file=str(model_file))
+    encoded = encode_pieces(documents(spark, texts), model_file=model_file)
+    rows = by_id(decode_pieces(encoded, model_file=model_file))
+    expected = processor.encode([text or "" for text in texts], num_threads=1)
+    assert [row.piece_ids for row in rows] == expected
+    assert [row.decoded for row in rows] == [processor.decode(ids) for ids in expected]
+    assert [row.round_trip for row in rows] == [row.decoded == (row.text or "") for row in rows]
+
+
 @pytest.fixture(scope="module")
 def model_file() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -74,10 +95,34 @@ def test_odd_tables(spark):
     assert decode_pieces(encode_pieces(documents(spark, []))).collect() == []
 
 
-def test_a_model_that_rewrites_characters_is_refused(model_file, tmp_path):
-    (tmp_path / "rules.model").write_bytes(model_file.read_bytes() + b"\x1a\x03\x12\x01x")
-    with pytest.raises(ValueError, match="rewrites characters"):
-        PieceModel.read(tmp_path / "rules.model")
+@pytest.mark.parametrize(
+    ("rules", "variant"), [("nmt_nfkc", "squeezed spaces"), ("nmt_nfkc", "as it is"), ("nfkc_cf", "no dummy prefix")]
+)
+def test_character_rules_are_applied(spark, model_file, tmp_path, rules, variant):
+    changed, normaliser = tmp_path / "rules.model", SentencePieceNormalizer(rule_name=rules)
+    changed.write_bytes(model_file.read_bytes() + normaliser.serialized_model_proto() + VARIANTS[variant])
+    # Characters that rules expand, erase, turn into spaces or compose with their neighbours.
+    alphabet = "aeAE ßﬁ①㍿ﷺ¨ｶﾞＡ😀\x00\x01\t\n\u00a0\u200b\u3000\u0301\u0302\u0323\u1100\u1161\u11a8"
+    chance = random.Random(2)
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(3000)]
+    assert_ids_of_sentencepiece(spark, changed, [*texts, *ODD_TEXTS, "\x01", " ".join(texts)])
+
+
+def test_without_byte_pieces_a_run_of_unknown_characters_is_one_piece(spark, model_file, tmp_path):
+    model, changed = PieceModel.read(model_file), tmp_path / "no_bytes.model"
+    entries = zip(model.pieces, model.scores, model.kinds, strict=True)
+    pieces = b"".join(piece_entry(*entry) for entry in entries if entry[2] != Kind.BYTE)
+    as_bpe, keeping_spaces = field(2, b"\x18\x02"), field(3, b"\x20\x00")
+    changed.write_bytes(pieces + as_bpe + keeping_spaces)
+    chance = random.Random(3)
+    texts = ["".join(chance.choices("the 𠀀𠀁\n", k=chance.randrange(10))) for _ in range(500)]
+    assert_ids_of_sentencepiece(spark, changed, [*texts, *ODD_TEXTS])
+
+
+def test_a_model_with_user_defined_pieces_is_refused(model_file, tmp_path):
+    (tmp_path / "added.model").write_bytes(model_file.read_bytes() + piece_entry("<sep>", 0, Kind.USER_DEFINED))
+    with pytest.raises(ValueError, match="user-defined"):
+        PieceModel.read(tmp_path / "added.model")
 
 
 @pytest.mark.sample
