@@ -6,6 +6,7 @@ codes make a shortlist, and exact cosines decide. A tile returns link counts and
 never its pairs.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -35,9 +36,9 @@ def embedding_duplicates(
 ) -> DataFrame:
     """Link the vectors (``vec_id``, ``embedding``) whose cosine, in double precision, is at least ``threshold``.
 
-    The index is fitted on at most ``sample_rows`` vectors, which allows a list for every 32 of them, and
-    holds all vectors. It probes enough lists to find a share ``recall`` of the pairs that only just
-    reach the threshold; closer pairs are found more surely. The codes lose no pair.
+    The index is fitted on at most ``sample_rows`` vectors and holds all n of them, in about sqrt(n) lists;
+    the default sample allows four million lists. It probes enough of them to find a share ``recall`` of
+    the pairs that only just reach the threshold; closer pairs are found more surely. The codes lose no pair.
 
     Returns one row for each row of ``embeddings``, whose other columns are ignored: ``vec_id``,
     ``n_links`` (other vectors linked directly), ``component_id`` (the least id that links lead to)
@@ -78,7 +79,7 @@ def _search(nodes: DataFrame, width: int, count: int, threshold: float, recall:
     chosen = F.broadcast(bounded_sample(nodes.select("digest"), sample_rows))
     vectors = nodes.join(chosen, "digest").select(F.xxhash64("digest").alias("order"), "vector").toArrow()
     sample = unit_length(matrix(vectors.sort_by("order")["vector"], width))
-    quantiser = Quantiser(sample, Quantiser.lists_for(count, len(sample)))
+    quantiser = Quantiser(sample, math.isqrt(count))
     encode = partial(_encode, quantiser, width, quantiser.probes_needed(sample, threshold, recall))
     schema = "probes array<int>, code binary, error float"
     index = materialize(with_results(nodes.select("node", "copies", "vector"), encode, schema, F.col("vector")))
@@ -93,8 +94,7 @@ def _search(nodes: DataFrame, width: int, count: int, threshold: float, recall:
 
 def _encode(quantiser: Quantiser, width: int, probe_count: int, column: pa.ListArray) -> dict:
     vectors = unit_length(matrix(column, width))
-    parts = np.array_split(vectors, 1 + len(vectors) // _PROBES_AT_ONCE)
-    probes = np.concatenate([quantiser.probes(part, probe_count) for part in parts])
+    probes = quantiser.probes(vectors, probe_count)
     codes, errors = quantiser.encode(vectors, probes[:, 0])
     rows = np.arange(len(vectors) + 1)
     return {
@@ -143,17 +143,26 @@ def _linked_pairs(
     codes = Texts.of(members["code"]).data.reshape(len(members), -1)
     # By the triangle inequality, no code of a linked member lies further away than this.
     reach = np.sqrt(2 - 2 * threshold) + members["error"].to_numpy()[:, None] + _SLACK
-    probed = np.zeros((len(members), len(quantiser.centroids)), bool)
-    np.put_along_axis(probed, matrix(members["probes"], len(members["probes"][0])), True, axis=1)
+    homes = np.unique(probes["home"])
+    probed = _probed(matrix(members["probes"], len(members["probes"][0])), homes)
 
     for start in range(0, len(probes), _PROBES_AT_ONCE):
         some = probes[start : start + _PROBES_AT_ONCE]
         queries = rescaled(matrix(some["vector"], width))
         shortlist = quantiser.distances(unit_length(queries), members["list"][0].as_py(), codes) <= reach
         # Two nodes that probe each other's lists meet twice, and count where the lesser one probes.
-        shortlist &= ~probed[:, some["home"].to_numpy()] | (some["node"].to_numpy() < np.c_[members["node"]])
+        meet_twice = probed[:, np.searchsorted(homes, some["home"])]
+        shortlist &= ~meet_twice | (some["node"].to_numpy() < np.c_[members["node"]])
         rows, columns = np.flatnonzero(shortlist.any(axis=1)), np.flatnonzero(shortlist.any(axis=0))
         a, b = vectors[rows], queries[columns]
         cosines = a @ b.T / np.sqrt(np.outer((a**2).sum(axis=1), (b**2).sum(axis=1)))
         row, column = np.nonzero(shortlist[np.ix_(rows, columns)] & (cosines >= threshold))
         yield rows[row], start + columns[column]
+
+
+def _probed(probes: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """Whether each row of ``probes`` names each of the sorted lists ``homes``."""
+    rows, ranks = np.nonzero(np.isin(probes, homes))
+    probed = np.zeros((len(probes), len(homes)), bool)
+    probed[rows, np.searchsorted(homes, probes[rows, ranks])] = True
+    return probed

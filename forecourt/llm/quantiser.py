@@ -25,21 +25,34 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
 
 
 class Quantiser:
-    """Coarse centroids and subspace codebooks, fitted on a sample."""
+    """The centres of up to ``lists`` lists, and subspace codebooks, fitted on a sample.
+
+    A centre is the sum of a centroid and an offset, and all centroids share their offsets (Babenko and
+    Lempitsky, 2016). So a sample that can place k centroids gives as many as k * k lists.
+    """
 
     def __init__(self, sample: np.ndarray, lists: int):
-        self.centroids = _k_means(sample, lists)
+        most = max(1, len(sample) // _ROWS_PER_CENTROID)
+        self._centroids = _k_means(sample, min(lists, most))
+        around = sample - self._centroids[_nearest(sample, self._centroids)]
+        self._offsets = _k_means(around, min(lists // len(self._centroids), most))
+        self._cross_terms = 2 * self._centroids @ self._offsets.T
         few = sample[: _CODEWORDS * _ROWS_PER_CENTROID]
-        residuals = _subspaces(few - self.centroids[_nearest(few, self.centroids)])
+        residuals = _subspaces(few - self.centres(self.probes(few, 1)[:, 0]))
         self._codebooks = np.stack([_k_means(part, _CODEWORDS) for part in residuals])
 
-    @staticmethod
-    def lists_for(rows: int, sample_rows: int) -> int:
-        return max(1, min(math.isqrt(rows), sample_rows // _ROWS_PER_CENTROID))
+    @property
+    def list_count(self) -> int:
+        return self._cross_terms.size
+
+    def centres(self, lists: np.ndarray | int) -> np.ndarray:
+        centroid, offset = np.divmod(lists, len(self._offsets))
+        return self._centroids[centroid] + self._offsets[offset]
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The lists nearest to each vector, its own first."""
-        return np.argsort(_distances(vectors, self.centroids), axis=1)[:, :count]
+        parts = _in_blocks(vectors, self.list_count)
+        return np.concatenate([_least(self._list_distances(part), count) for part in parts])
 
     def probes_needed(self, sample: np.ndarray, cosine: float, recall: float) -> int:
         """How many probes let a share ``recall`` of the least similar pairs meet in either's list.
@@ -51,27 +64,37 @@ class Quantiser:
         towards = towards + 1e-3 * generator.standard_normal(first.shape)
         sideways = unit_length(towards - (towards * first).sum(axis=1, keepdims=True) * first)
         second = cosine * first + math.sqrt(1 - cosine**2) * sideways
-        a, b = _distances(first, self.centroids), _distances(second, self.centroids)
-        pair = np.arange(_TRIAL_PAIRS)
-        ranks = [(own < own[pair, other.argmin(axis=1), None]).sum(axis=1) for own, other in ((a, b), (b, a))]
-        return 1 + int(np.quantile(np.minimum(*ranks), recall, method="higher"))
+        ranks = map(self._meeting_ranks, _in_blocks(first, self.list_count), _in_blocks(second, self.list_count))
+        return 1 + int(np.quantile(np.concatenate(list(ranks)), recall, method="higher"))
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte for each subspace of each residual, and how far each vector lies from its code."""
-        residuals = _subspaces(vectors - self.centroids[lists])
+        residuals = _subspaces(vectors - self.centres(lists))
         codes = np.stack([_nearest(part, book) for part, book in zip(residuals, self._codebooks, strict=True)])
         missed = residuals - np.take_along_axis(self._codebooks, codes[:, :, None], axis=1)
         return codes.T.astype(np.uint8), np.sqrt((missed**2).sum(axis=(0, 2)))
 
     def distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
         """Asymmetric distances, codes by queries: sums of entries of each query's lookup tables."""
-        residuals = queries - self.centroids[list_number]
+        residuals = queries - self.centres(list_number)
         squared = np.tile((residuals**2).sum(axis=1), (len(codes), 1))
         for part, book, code in zip(_subspaces(residuals), self._codebooks, codes.T, strict=True):
             table = (book**2).sum(axis=1, keepdims=True) - 2 * book @ part.T
             squared += table[code]
         return np.sqrt(np.maximum(squared, 0))
 
+    def _list_distances(self, vectors: np.ndarray) -> np.ndarray:
+        """Squared distances to all centres, less each vector's own square. The centres are never formed."""
+        to_centroids, to_offsets = _distances(vectors, self._centroids), _distances(vectors, self._offsets)
+        return (to_centroids[:, :, None] + to_offsets[:, None, :] + self._cross_terms).reshape(-1, self.list_count)
+
+    def _meeting_ranks(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """For each pair, how many lists are probed before either vector reaches the other's."""
+        a, b = self._list_distances(first), self._list_distances(second)
+        pair = np.arange(len(first))
+        ranks = [(own < own[pair, other.argmin(axis=1), None]).sum(axis=1) for own, other in ((a, b), (b, a))]
+        return np.minimum(*ranks)
+
 
 def _subspaces(vectors: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(vectors.reshape(len(vectors), -1, _SUBSPACE_WIDTH).swapaxes(0, 1))
@@ -82,9 +105,19 @@ def _distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (centroids**2).sum(axis=1) - vectors @ (2 * centroids.T)
 
 
+def _in_blocks(vectors: np.ndarray, targets: int) -> list[np.ndarray]:
+    """Few enough vectors at a time to hold their distances to all ``targets``."""
+    return np.array_split(vectors, 1 + len(vectors) * targets // _BLOCK_CELLS)
+
+
+def _least(distances: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's ``count`` least values, in ascending order of those."""
+    columns = np.argpartition(distances, count - 1, axis=1)[:, :count]
+    return np.take_along_axis(columns, np.take_along_axis(distances, columns, axis=1).argsort(axis=1), axis=1)
+
+
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    parts = np.array_split(vectors, 1 + len(vectors) * len(centroids) // _BLOCK_CELLS)
-    return np.concatenate([_distances(part, centroids).argmin(axis=1) for part in parts])
+    return np.concatenate([_distances(part, centroids).argmin(axis=1) for part in _in_blocks(vectors, len(centroids))])
 
 
 def _k_means(vectors: np.ndarray, count: int) -> np.ndarray:

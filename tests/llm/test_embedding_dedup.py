@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from forecourt.llm import embedding_dedup, frames
 from forecourt.llm.arrays import linked
@@ -17,18 +18,19 @@ def turned(vectors: np.ndarray, cosines: np.ndarray, generator) -> np.ndarray:
     return cosines[:, None] * vectors + np.sqrt(1 - cosines[:, None] ** 2) * sideways
 
 
-def search_and_brute_force(spark, vectors: np.ndarray):
+def search_and_brute_force(spark, vectors: np.ndarray, **options):
     vectors = vectors.astype(np.float32).astype(float)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
-    return by_id(embedding_duplicates(frame(spark, list(enumerate(vectors.tolist())), SCHEMA))), links
+    return by_id(embedding_duplicates(frame(spark, list(enumerate(vectors.tolist())), SCHEMA), **options)), links
 
 
-def test_recall_of_pairs_at_the_threshold(spark):
+@pytest.mark.parametrize("options", [{}, {"sample_rows": 400}], ids=["default", "more lists than centroids"])
+def test_recall_of_pairs_at_the_threshold(spark, options):
     generator = np.random.default_rng(1)
     originals = generator.standard_normal((2500, 64))
     partners = turned(originals, generator.uniform(0.895, 0.91, len(originals)), generator)
-    rows, links = search_and_brute_force(spark, np.concatenate([originals, partners]))
+    rows, links = search_and_brute_force(spark, np.concatenate([originals, partners]), **options)
     found = np.array([row.n_links for row in rows])
     assert (found <= links.sum(axis=1)).all()
     assert found.sum() >= 0.98 * links.sum()
@@ -58,6 +60,18 @@ def test_a_code_is_never_further_from_the_truth_than_its_error():
     assert errors.mean() < 0.35
 
 
+def test_a_small_sample_spreads_vectors_over_many_lists():
+    vectors = unit_length(np.random.default_rng(4).standard_normal((50_000, 32)))
+    quantiser = Quantiser(vectors[:1024], lists=1024)
+    assert quantiser.list_count == 1024
+    probes = quantiser.probes(vectors, 5)
+    assert np.bincount(probes[:, 0]).max() < len(vectors) / 200
+
+    distances = np.linalg.norm(vectors[:200, None] - quantiser.centres(np.arange(1024)), axis=2)
+    nearest = np.sort(distances, axis=1)[:, :5]
+    np.testing.assert_allclose(np.take_along_axis(distances, probes[:200], axis=1), nearest, atol=1e-5)
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0, 0.0], [3.0, 1.0, None], [3.0, 1.0, nan], [3.0, 1.0, inf], [3.0, 1.0, -inf]] * 2
