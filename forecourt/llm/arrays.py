@@ -69,6 +69,14 @@ def window_hashes(values: np.ndarray, starts: np.ndarray, length: int) -> np.nda
     return hashes
 
 
+def row_hashes(rows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of bytes, whose number is a multiple of eight."""
+    hashes = np.zeros(len(rows), np.uint64)
+    for words in np.ascontiguousarray(rows).view(np.uint64).T:
+        hashes = mix(hashes + words)
+    return hashes
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each position, its next eight bytes as a little-endian number. Zeros follow the end."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))

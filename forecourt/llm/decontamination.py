@@ -42,6 +42,7 @@ def find_contamination(
     results and repeated items count once. An item without an id marks words but is not listed.
     An empty benchmark marks nothing, and an empty table stays empty.
     """
+
     def scan(rows: DataFrame, items: pa.Table, *earlier: Column) -> DataFrame:
         return with_results(rows, _WindowSet(items, window).scan, _RESULT, as_bytes(text), *earlier)
 

@@ -38,6 +38,8 @@ class Records:
         self.match, self.reach = match_bytes, match_bytes - ANCHOR_BYTES
         self.before = slice(self.match, self.match + self.reach)
         self.width = -(-(self.before.stop + 2) // 8) * 8
+        # On average an anchor serves half of the windows that hold it.
+        self.bytes_per_suffix = 1 + self.reach // 2
 
     @cached_property
     def _window_masks(self) -> np.ndarray:

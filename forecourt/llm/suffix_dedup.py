@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import lists, merge_spans, offsets_by, structs
+from forecourt.llm.arrays import lists, merge_spans, offsets_by, row_hashes, structs
 from forecourt.llm.frames import Shared, as_bytes, releasing_shuffles, with_results
+from forecourt.llm.hash_filter import possibly_matching
 from forecourt.llm.suffix_arrays import ANCHOR_BYTES, SPANS, Records, as_entries, record_column
 from forecourt.llm.suffix_shards import INDEXED, PARCELS, Sharding
 from forecourt.llm.texts import Texts, without_spans
@@ -55,11 +56,9 @@ def remove_repeats(
     keys = (F.col("doc_id").cast("long").alias("doc"), variant.alias("variant"))
     texts = docs.select(*keys, as_bytes("text")).where("doc IS NOT NULL")
 
-    # On average an anchor serves half of the windows that hold it.
-    bytes_per_suffix = 1 + layout.reach // 2
-    size += 0 if indexed is None else indexed.count() * bytes_per_suffix
+    size += 0 if indexed is None else indexed.count() * layout.bytes_per_suffix
     shards = max(shuffle_width(docs), -(-size // shard_bytes))
-    hot_anchors = _hot_anchors(texts, indexed, layout, shard_bytes / bytes_per_suffix / 8)
+    hot_anchors = _hot_anchors(texts, indexed, layout, shard_bytes / layout.bytes_per_suffix / 8)
     spans = _repeated_spans(texts, indexed, layout, Sharding(layout, shards, fan_out, hot_anchors))
     by_text = spans.groupBy("doc", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     with releasing_shuffles(docs.sparkSession):
@@ -85,18 +84,24 @@ class SuffixIndex:
 
     Which levels are current follows from the number of batches, as its binary digits. A level is published
     whole or not at all and never changes, so a batch that failed can simply be added again.
+
+    A batch scans the levels once, and only the suffixes that may share an anchor with it are shuffled. They are
+    picked by a broadcast bitmap of at most ``filter_bytes``. That works best from a quarter of the batch's size
+    on, and never changes the result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, match_bytes: int = 50):
+    def __init__(self, spark: SparkSession, path: str, match_bytes: int = 50, filter_bytes: int = 64 << 20):
         self._spark, self._path, self._layout = spark, f"{path}/match-{match_bytes}", Records(match_bytes)
+        self._filter_bytes = filter_bytes
 
     def add(self, docs: DataFrame, batch: int) -> DataFrame:
         """Index batch number 0, 1, 2, ..., and return it as ``remove_repeats`` does, with all earlier batches first."""
         levels = {batches: self._level(batches).read() for batches in self.levels(batch)}
-        cleaned = remove_repeats(docs, self._layout.match, reduce(DataFrame.union, levels.values()) if levels else None)
+        own = _records(docs.where(F.col("doc_id").isNotNull()).select(as_bytes("text")), self._layout)
+        rivals = self._rivals(reduce(DataFrame.union, levels.values()), own, docs) if levels else None
+        cleaned = remove_repeats(docs, self._layout.match, rivals)
         newest = self.levels(batch + 1)[-1]
         if not self._level(newest).exists():
-            own = _records(docs.where(F.col("doc_id").isNotNull()).select(as_bytes("text")), self._layout)
             merged = reduce(DataFrame.union, (levels[batches] for batches in levels if batches.start in newest), own)
             self._level(newest).replace(merged.distinct().orderBy("record"))
         return cleaned
@@ -110,6 +115,17 @@ class SuffixIndex:
     def _level(self, batches: range) -> Table:
         return Table(self._spark, f"{self._path}/batches-{batches[0]}-to-{batches[-1]}")
 
+    def _rivals(self, indexed: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
+        """The ``indexed`` records that may share an anchor with the documents' ``own``."""
+        (size,) = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+        anchors = size // self._layout.bytes_per_suffix
+        return materialize(possibly_matching(indexed, own, _anchor_hashes, anchors, self._filter_bytes))
+
+
+def _anchor_hashes(records: pa.RecordBatch) -> np.ndarray:
+    stored = Texts.of(records["record"])
+    return row_hashes(stored.data[stored.offsets[:-1, None] + np.arange(ANCHOR_BYTES)])
+
 
 def _records(texts: DataFrame, layout: Records) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

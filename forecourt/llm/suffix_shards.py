@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from forecourt.llm.arrays import mix, starts_run
+from forecourt.llm.arrays import row_hashes, starts_run
 from forecourt.llm.suffix_arrays import ANCHOR_BYTES, LevelFamily, Records, as_entries, records_of, suffix_array
 
 # The document of suffixes that come from a stored index, and so precede all others.
@@ -32,7 +32,7 @@ _BATCH_ENTRIES = 32_768
 
 class Sharding:
     def __init__(self, layout: Records, least_shards: int, fan_out: int, hot_anchors: np.ndarray):
-        self._layout, self._hot = layout, np.sort(_hashes(hot_anchors))
+        self._layout, self._hot = layout, np.sort(row_hashes(hot_anchors))
         hops = max(1, math.ceil(math.log(least_shards, fan_out)))
         width = math.ceil(least_shards ** (1 / hops))
         self.shards = width**hops
@@ -71,7 +71,7 @@ class Sharding:
         return pa.concat_tables(spans)
 
     def _is_hot(self, records: np.ndarray) -> np.ndarray:
-        anchors = _hashes(records[:, :ANCHOR_BYTES])
+        anchors = row_hashes(records[:, :ANCHOR_BYTES])
         return np.searchsorted(self._hot, anchors, "left") < np.searchsorted(self._hot, anchors, "right")
 
     def _deal(self, runs: list[pa.Table], spans: list[pa.Table], spread: int) -> pa.Table:
@@ -80,8 +80,8 @@ class Sharding:
         if runs:
             entries, copies = suffix_array(pa.concat_tables(runs).combine_chunks(), self._layout)
             spans, records = [*spans, copies], records_of(entries)
-            keys, hot = _hashes(records[:, :ANCHOR_BYTES]), self._is_hot(records)
-            keys[hot] = _hashes(records[hot])
+            keys, hot = row_hashes(records[:, :ANCHOR_BYTES]), self._is_hot(records)
+            keys[hot] = row_hashes(records[hot])
             groups = keys % self.shards // spread
             order = np.argsort(groups, kind="stable")
             for members in np.split(order, np.flatnonzero(starts_run(groups[order])))[1:]:
@@ -111,13 +111,6 @@ class Sharding:
         return runs, spans
 
 
-def _hashes(rows: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(rows), np.uint64)
-    for words in np.ascontiguousarray(rows).view(np.uint64).T:
-        hashes = mix(hashes + words)
-    return hashes
-
-
 def _pack(arrays: list[np.ndarray]) -> bytes:
     """Each array is compressed on its own, as text and numbers call for different codes."""
     return pickle.dumps([(zstandard.compress(array.tobytes()), array.dtype.str, array.shape) for array in arrays])
