@@ -37,7 +37,7 @@ def keys(encoding: str, length: int, count: int) -> list[str]:
 
 def known_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in KNOWN_FORMS
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -59,6 +59,12 @@ def test_known_forms_match_their_patterns(spark, tmp_path):
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind, *_ in KNOWN_FORMS)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_and_is_redacted(spark):
+    docs = documents(spark, ["é Token = 'abc123'", "password=abc12"])
+    assert [row.secrets for row in by_id(find_secrets(docs))] == [[("assign", 2, 17)], []]
+    assert [row.text for row in by_id(redact_secrets(docs))] == ["é Token = '[SECRET]'", "password=abc12"]
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_p_values_of_random_strings_are_about_uniform(encoding):
     p_values = randomness(keys(encoding, 40, 4000))
