@@ -7,7 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.market import Market
 from forecourt.operators import sieves
+from forecourt.plans import upserts
 from forecourt.sources.table import Table
 from tests.support import at, frame, land, planned_as_large, report, station, values
 
@@ -61,3 +63,10 @@ def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, tmp_path):
         table.merge(rows.where("code < 4").withColumn("price", F.lit(2)), ["code"])
     assert values(table.read().groupBy("price").count()) == [(1, REPORTS - 4), (2, 4)]
     assert 0 < meter.shuffled < REPORTS / 100
+
+
+def test_a_sync_does_not_shuffle_the_log_to_find_its_matches(spark, history):
+    incoming = frame(spark, [report(1, 199, at("2026-05-02")), report(1, 199, at("2026-09-02"))], "fuel_prices")
+    with metered(spark) as meter:
+        assert values(upserts.stored_matches(Market(spark, history).raw_prices, incoming), "price") == [("161",)]
+    assert meter.shuffled < REPORTS / 100
