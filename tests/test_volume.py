@@ -7,11 +7,27 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.jobs import incremental
+from forecourt.jobs.outputs import Outputs
+from forecourt.jobs.raw_state import RawState
+from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
 from forecourt.operators import sieves
 from forecourt.plans import upserts
 from forecourt.sources.table import Table
-from tests.support import at, frame, land, planned_as_large, report, station, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    land,
+    payload,
+    planned_as_large,
+    price_body,
+    report,
+    station,
+    station_body,
+    values,
+)
 
 STATIONS, DAYS = 200, 100
 REPORTS = STATIONS * DAYS
@@ -70,3 +86,24 @@ def test_a_sync_does_not_shuffle_the_log_to_find_its_matches(spark, history):
     with metered(spark) as meter:
         assert values(upserts.stored_matches(Market(spark, history).raw_prices, incoming), "price") == [("161",)]
     assert meter.shuffled < REPORTS / 100
+
+
+@pytest.fixture(scope="module")
+def states(spark, history, tmp_path_factory):
+    """Before and after one station moves and the prices of another's last 20 days turn bad."""
+    store = RawStore(spark, str(tmp_path_factory.mktemp("raw")))
+    store.seed(history)
+    before = RawState.newest(store, quarantine=True)
+    prices = price_body(*(report(1, None, at("2026-05-01") + timedelta(day)) for day in range(DAYS - 20, DAYS)))
+    store.prices.sync(frame(spark, [payload(1, "2026-10-12", prices)], "price_payloads"))
+    store.stations.sync(frame(spark, [payload(1, "2026-10-12", station_body(station(7)))], "reference_payloads"))
+    return before, RawState.newest(store, quarantine=True)
+
+
+def test_the_staged_copy_shuffles_only_around_its_changes(spark, states, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    incremental._update_staged(states[0], outputs)
+    with metered(spark) as meter:
+        incremental._update_staged(states[1], outputs)
+    assert_same_rows(outputs.staged["stage_prices"].read(), states[1].prices())
+    assert meter.shuffled < REPORTS / 20
