@@ -107,3 +107,16 @@ def test_the_staged_copy_shuffles_only_around_its_changes(spark, states, tmp_pat
         incremental._update_staged(states[1], outputs)
     assert_same_rows(outputs.staged["stage_prices"].read(), states[1].prices())
     assert meter.shuffled < REPORTS / 20
+
+
+def test_current_prices_shuffle_only_the_reports_that_contend(spark, tmp_path):
+    hours = [at("2026-05-01") + timedelta(hours=hour) for hour in range(24)]
+    prices = [report(code, 180, time) for code in range(STATIONS) for time in hours]
+    store, outputs = RawStore(spark, str(tmp_path / "raw")), Outputs(spark, str(tmp_path / "out"))
+    store.seed(land(tmp_path, fuel_stations=[station(1)], fuel_prices=prices))
+    incremental.update_latest(RawState.newest(store), outputs)
+    store.prices.sync(frame(spark, [payload(1, "2026-10-12", price_body(report(1, 190, hours[-1])))], "price_payloads"))
+    with metered(spark) as meter:
+        incremental.update_latest(RawState.newest(store), outputs)
+    assert values(outputs.latest.read(), "price_cents_per_litre") == [(190,)]
+    assert meter.shuffled < len(prices) / 4
