@@ -40,11 +40,12 @@ def maintain_daily(
 
     def apply(prices: DataFrame, _batch_id: int) -> None:
         before = closes.version().number
-        current = arrived = closes.append(marts.daily_close(prices))
+        arrived = closes.append(marts.daily_close(prices))
         touched = deltas.daily_keys(arrived, stations)
         if before:
-            earlier = deltas.counting_for(closes.read(closes.periods_of(arrived), before), stations, touched)
-            current = marts.daily_close(arrived.unionByName(earlier))
-        daily.merge(marts.daily_by_region(current, stations), SUBURB_DAY, replacing=touched)
+            revised = deltas.daily_rows(closes.read(closes.periods_of(arrived)), stations, touched)
+        else:
+            revised = marts.daily_by_region(arrived, stations)
+        daily.merge(revised, SUBURB_DAY, replacing=touched)
 
     return start(stage_prices(raw_prices), apply, checkpoint, every)

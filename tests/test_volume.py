@@ -13,7 +13,7 @@ from forecourt.jobs.raw_state import RawState
 from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
 from forecourt.operators import sieves
-from forecourt.plans import upserts
+from forecourt.plans import marts, upserts
 from forecourt.sources.table import Table
 from tests.support import (
     assert_same_rows,
@@ -120,3 +120,13 @@ def test_current_prices_shuffle_only_the_reports_that_contend(spark, tmp_path):
         incremental.update_latest(RawState.newest(store), outputs)
     assert values(outputs.latest.read(), "price_cents_per_litre") == [(190,)]
     assert meter.shuffled < len(prices) / 4
+
+
+def test_a_moved_station_does_not_shuffle_the_history_of_the_others(spark, states, tmp_path):
+    outputs, now = Outputs(spark, str(tmp_path)), states[1]
+    incremental.update_cycle(states[0], outputs)
+    with metered(spark) as meter:
+        incremental.update_cycle(now, outputs)
+    daily = marts.daily_by_region(marts.daily_close(now.prices()), now.stations())
+    assert_same_rows(outputs.cycle.read(), marts.price_cycle(daily))
+    assert meter.shuffled < REPORTS
