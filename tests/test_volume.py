@@ -14,6 +14,7 @@ from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
 from forecourt.operators import sieves
 from forecourt.plans import marts, upserts
+from forecourt.queries.catalogue import QUERIES
 from forecourt.sources.table import Table
 from tests.support import (
     assert_same_rows,
@@ -130,3 +131,9 @@ def test_a_moved_station_does_not_shuffle_the_history_of_the_others(spark, state
     daily = marts.daily_by_region(marts.daily_close(now.prices()), now.stations())
     assert_same_rows(outputs.cycle.read(), marts.price_cycle(daily))
     assert meter.shuffled < REPORTS
+
+
+def test_anomaly_scores_keep_to_their_shuffle_budget(spark, history):
+    with metered(spark) as meter:
+        assert QUERIES["score_price_anomalies"](spark, history).toArrow().num_rows == REPORTS
+    assert meter.shuffled < 7.5 * REPORTS
