@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt import session
 from forecourt.jobs import incremental
 from forecourt.jobs.outputs import Outputs
 from forecourt.jobs.raw_state import RawState
@@ -137,3 +138,14 @@ def test_anomaly_scores_keep_to_their_shuffle_budget(spark, history):
     with metered(spark) as meter:
         assert QUERIES["score_price_anomalies"](spark, history).toArrow().num_rows == REPORTS
     assert meter.shuffled < 7.5 * REPORTS
+
+
+def test_a_longer_log_gets_more_tasks_and_the_sessions_own_sizes_stay(spark, history, monkeypatch):
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    fresh.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    assert Market(fresh, history).closes.rdd.getNumPartitions() == 8
+    monkeypatch.setattr(session, "_LOG_BYTES_PER_PARTITION", 256)
+    assert Market(fresh, history).closes.rdd.getNumPartitions() > 16
+    assert fresh.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
+    assert fresh.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1k"
