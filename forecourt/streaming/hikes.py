@@ -14,6 +14,7 @@ from forecourt.domain import PRICE, STATION_FUEL, UPDATED_AT
 from forecourt.functions.clock import utc_date
 from forecourt.functions.prices import sold_by_litre
 from forecourt.operators.keyed import changed_rows
+from forecourt.operators.sieves import possible_matches
 from forecourt.plans.spells import price_hikes
 from forecourt.plans.staging import stage_prices, usable_reports
 from forecourt.session import materialize
@@ -51,8 +52,12 @@ def maintain_hike_alerts(raw_prices: DataFrame, path: str, checkpoint: str, ever
     reports = Table(spark, f"{path}_reports", F.concat_ws("-", periods.month("month"), periods.station_bucket()))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        touched = materialize(reports.append(batch).select(_SERIES_MONTH).distinct())
-        in_full = reports.read(reports.periods_of(touched)).join(touched, _SERIES_MONTH, "left_semi")
+        before = reports.version().number
+        in_full = reports.append(batch)
+        touched = materialize(in_full.select(_SERIES_MONTH).distinct())
+        if before:
+            earlier = possible_matches(reports.read(reports.periods_of(touched), before), touched, _SERIES_MONTH)
+            in_full = in_full.unionByName(earlier.join(touched, _SERIES_MONTH, "left_semi"))
         month_ends.merge(_month_ends(in_full), _SERIES_MONTH, replacing=touched)
         buckets = month_ends.periods_of(touched)
         links = month_ends.read(buckets).join(touched, STATION_FUEL, "left_semi").join(touched, _SERIES_MONTH, "anti")

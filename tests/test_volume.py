@@ -149,3 +149,9 @@ def test_a_longer_log_gets_more_tasks_and_the_sessions_own_sizes_stay(spark, his
     assert Market(fresh, history).closes.rdd.getNumPartitions() > 16
     assert fresh.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
     assert fresh.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1k"
+
+
+def test_a_batch_of_reports_is_not_joined_with_its_own_months(spark, history):
+    with metered(spark) as meter:
+        assert QUERIES["stream_price_hikes"](spark, history).count() == REPORTS * 4 / 5
+    assert meter.shuffled < 6.5 * REPORTS
