@@ -155,3 +155,11 @@ def test_a_batch_of_reports_is_not_joined_with_its_own_months(spark, history):
     with metered(spark) as meter:
         assert QUERIES["stream_price_hikes"](spark, history).count() == REPORTS * 4 / 5
     assert meter.shuffled < 6.5 * REPORTS
+
+
+def test_the_daily_and_cycle_tables_are_stored_without_a_shuffle_of_their_own(spark, history, tmp_path):
+    outputs, daily = Outputs(spark, str(tmp_path)), session.materialize(Market(spark, history).daily)
+    with metered(spark) as meter:
+        outputs.daily.replace(daily)
+        outputs.cycle.replace(marts.price_cycle(outputs.daily.read()))
+    assert meter.shuffled == outputs.cycle.read().count() == REPORTS / 2
