@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.functions import geo
 from forecourt.functions.clock import HOUR, period_number
 from forecourt.operators.keyed import dealt_out, spread_join, union_all
+from forecourt.operators.sieves import possible_matches
 from forecourt.session import materialize
 
 _SMALLEST_BOX_KM = 1e-6
@@ -85,6 +86,8 @@ def summarise_within(
     settled = gap <= F.when(2 * radius <= reach, reach - radius).otherwise(-1.0)
     frontier = probes.withColumn("_parent", F.explode(geo.cells_around(here, 2 * km)))
     groups, parent = [], [*by, "_parent"]
+    # Most of the cells around a probe are empty.
+    frontier = possible_matches(frontier, spots.withColumn("_parent", geo.cell(here, sides[0])), parent)
     for layer in box_layers:
         in_reach = spread_join(frontier, layer, parent).where(gap <= reach + radius)
         boxes = materialize(in_reach.select(*probes.columns, "site_count", "least", "_box", settled.alias("_settled")))

@@ -14,7 +14,9 @@ from forecourt.jobs.raw_state import RawState
 from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
 from forecourt.operators import sieves
+from forecourt.operators.spatial import summarise_within
 from forecourt.plans import marts, upserts
+from forecourt.plans.geography import located
 from forecourt.queries.catalogue import QUERIES
 from forecourt.sources.table import Table
 from tests.support import (
@@ -163,3 +165,11 @@ def test_the_daily_and_cycle_tables_are_stored_without_a_shuffle_of_their_own(sp
         outputs.daily.replace(daily)
         outputs.cycle.replace(marts.price_cycle(outputs.daily.read()))
     assert meter.shuffled == outputs.cycle.read().count() == REPORTS / 2
+
+
+def test_probes_are_not_sent_to_empty_cells(spark, history):
+    sites = located(Market(spark, history).stations).select("stationcode", "position")
+    probes = sites.select("position", F.explode(F.sequence(F.lit(1), F.lit(DAYS))).alias("day"))
+    with metered(spark) as meter:
+        assert summarise_within(probes, sites, 0.5, F.col("stationcode")).toArrow().num_rows == REPORTS
+    assert meter.shuffled < 2 * REPORTS
