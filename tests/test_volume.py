@@ -173,3 +173,11 @@ def test_probes_are_not_sent_to_empty_cells(spark, history):
     with metered(spark) as meter:
         assert summarise_within(probes, sites, 0.5, F.col("stationcode")).toArrow().num_rows == REPORTS
     assert meter.shuffled < 2 * REPORTS
+
+
+def test_silent_days_are_weighted_without_being_shuffled(spark, tmp_path):
+    location = land(tmp_path, fuel_prices=[report(1, 180, at("2025-01-01")), report(1, 190, at("2025-12-31"))])
+    with metered(spark) as meter:
+        days = values(QUERIES["time_weighted_daily_price"](spark, location), "spell_count")
+    assert days == [(1,)] * 364 + [(2,)]
+    assert meter.shuffled < 60
