@@ -18,6 +18,7 @@ from forecourt.operators.spatial import summarise_within
 from forecourt.plans import marts, upserts
 from forecourt.plans.geography import located
 from forecourt.queries.catalogue import QUERIES
+from forecourt.sources.files import Folder
 from forecourt.sources.table import Table
 from tests.support import (
     assert_same_rows,
@@ -48,7 +49,7 @@ def history(spark, tmp_path_factory):
 
 @contextmanager
 def metered(spark):
-    """Count the rows that the block has ``shuffled``."""
+    """Count the rows that the block has ``shuffled``, and the tasks of its ``widest`` stage."""
     context = spark.sparkContext._jsc.sc()
 
     def stages():
@@ -57,12 +58,13 @@ def metered(spark):
         return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
 
     spark.range(1).count()
-    meter, last_before = SimpleNamespace(shuffled=0), stages().next().stageId()
+    meter, last_before = SimpleNamespace(shuffled=0, widest=0), stages().next().stageId()
     with planned_as_large(spark):
         yield meter
     newest_first = stages()
     while (stage := newest_first.next()).stageId() > last_before:
         meter.shuffled += stage.shuffleWriteRecords()
+        meter.widest = max(meter.widest, stage.numTasks())
 
 
 @pytest.mark.parametrize("slot_bits", [1, 20])
@@ -181,3 +183,19 @@ def test_silent_days_are_weighted_without_being_shuffled(spark, tmp_path):
         days = values(QUERIES["time_weighted_daily_price"](spark, location), "spell_count")
     assert days == [(1,)] * 364 + [(2,)]
     assert meter.shuffled < 60
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_by_region_filled",
+    ],
+)
+def test_a_long_log_is_split_over_more_tasks_with_the_same_result(spark, history, monkeypatch, name):
+    expected, fresh = QUERIES[name](spark, history).toArrow(), spark.newSession()
+    share = Folder(spark, history).size_of("fuel_prices.parquet") // 40
+    monkeypatch.setattr(session, "_LOG_BYTES_PER_PARTITION", share)
+    monkeypatch.setitem(session._TASK_SIZES, "spark.sql.files.maxPartitionBytes", str(share))
+    with metered(fresh) as meter:
+        assert_same_rows(QUERIES[name](fresh, history), expected)
+    assert meter.widest >= 40
