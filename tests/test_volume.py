@@ -196,6 +196,7 @@ def test_silent_days_are_weighted_without_being_shuffled(spark, tmp_path):
         "weekday_price_profile",
         "check_has_rows",
         "prices_as_of",
+        "quality_report",
     ],
 )
 def test_a_long_log_is_split_over_more_tasks_with_the_same_result(spark, history, monkeypatch, name):
