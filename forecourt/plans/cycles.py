@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import AVG_PRICE, MAX_PRICE, MIN_PRICE, PRICE, STATION_FUEL, SUBURB_DAY, SUBURB_FUEL
 from forecourt.functions.prices import difference, exact_mean, is_plausible, sold_by_litre
+from forecourt.operators.keyed import shuffle_width
 from forecourt.operators.series import each_date
 from forecourt.plans.marts import at_stations, suburb_series, suburb_statistics
 from forecourt.session import materialize
@@ -21,6 +22,7 @@ SHORTEST_PERIOD_DAYS, LONGEST_PERIOD_DAYS = 7, 45
 LONGEST_LEAD_DAYS = 7
 # A correlation over fewer pairs of days than this is not trusted.
 FEWEST_PAIRS = 30
+_FILLED_DAYS_PER_TASK = 500_000
 
 
 def is_plausible_day() -> Column:
@@ -29,14 +31,30 @@ def is_plausible_day() -> Column:
 
 
 def daily_by_region_filled(closes: DataFrame, stations: DataFrame) -> DataFrame:
-    """Daily suburb prices in which a silent station counts at its last close."""
+    """Daily suburb prices in which a silent station counts at its last close.
+
+    A few closes can stand for very many days, so the tasks are counted from the days. Closes meet by suburb
+    and fortnight before they are cut into days, which are never shuffled.
+    """
     known = materialize(at_stations(closes, stations, "suburb").select(*STATION_FUEL, "suburb", "report_date", PRICE))
+    day = F.unix_date("report_date")
+    series = known.groupBy(STATION_FUEL).agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    last_day, days = series.agg(F.max("last"), F.count("*") * (F.max("last") + 1) - F.sum("first")).first()
+    tasks = max(shuffle_width(known), (days or 0) // _FILLED_DAYS_PER_TASK)
+
     next_close = F.lead("closed_on").over(Window.partitionBy(*STATION_FUEL).orderBy("closed_on"))
-    held = known.withColumnRenamed("report_date", "closed_on").withColumn(
-        "through", F.coalesce(next_close - 1, known.agg(F.max("report_date")).scalar())
+    fortnights = F.sequence(*(F.floor(F.col(end) / 14).cast("int") for end in ("closed_on", "through")))
+    held = (
+        known.withColumn("closed_on", day)
+        .withColumn("through", F.coalesce(next_close - 1, F.lit(last_day)))
+        .select(*SUBURB_FUEL, PRICE, "closed_on", "through", F.explode(fortnights).alias("fortnight"))
+        .repartition(tasks, *SUBURB_FUEL, "fortnight")
     )
-    filled = each_date(held, "report_date", F.col("closed_on"), F.col("through"))
-    return suburb_statistics(filled, F.count_if(F.col("report_date") == F.col("closed_on")).alias("reported_count"))
+    opens = F.col("fortnight") * 14
+    bounds = F.greatest("closed_on", opens), F.least("through", opens + 13)
+    filled = each_date(held, "report_date", *map(F.date_from_unix_date, bounds))
+    reported = F.count_if(day == F.col("closed_on")).alias("reported_count")
+    return suburb_statistics(filled, reported, within=["fortnight"])
 
 
 def with_turning_points(daily: DataFrame, days: int = TURNING_DAYS) -> DataFrame:

@@ -15,7 +15,7 @@ from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
 from forecourt.operators import sieves
 from forecourt.operators.spatial import summarise_within
-from forecourt.plans import marts, upserts
+from forecourt.plans import cycles, marts, upserts
 from forecourt.plans.geography import located
 from forecourt.queries.catalogue import QUERIES
 from forecourt.sources.files import Folder
@@ -23,6 +23,7 @@ from forecourt.sources.table import Table
 from tests.support import (
     assert_same_rows,
     at,
+    defined_result,
     frame,
     land,
     payload,
@@ -49,7 +50,7 @@ def history(spark, tmp_path_factory):
 
 @contextmanager
 def metered(spark):
-    """Count the rows that the block has ``shuffled``, and the tasks of its ``widest`` stage."""
+    """Count the rows that the block has ``shuffled`` and the tasks of its ``widest`` stage, and list its ``stages``."""
     context = spark.sparkContext._jsc.sc()
 
     def stages():
@@ -58,13 +59,14 @@ def metered(spark):
         return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
 
     spark.range(1).count()
-    meter, last_before = SimpleNamespace(shuffled=0, widest=0), stages().next().stageId()
+    meter, last_before = SimpleNamespace(shuffled=0, widest=0, stages=[]), stages().next().stageId()
     with planned_as_large(spark):
         yield meter
     newest_first = stages()
     while (stage := newest_first.next()).stageId() > last_before:
         meter.shuffled += stage.shuffleWriteRecords()
         meter.widest = max(meter.widest, stage.numTasks())
+        meter.stages.insert(0, stage)
 
 
 @pytest.mark.parametrize("slot_bits", [1, 20])
@@ -207,3 +209,28 @@ def test_a_long_log_is_split_over_more_tasks_with_the_same_result(spark, history
     with metered(fresh) as meter:
         assert_same_rows(QUERIES[name](fresh, history), expected)
     assert meter.widest >= 40
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_by_region_filled",
+    ],
+)
+def test_the_tasks_that_scan_the_log_hold_none_of_it(spark, history, name):
+    with metered(spark) as meter:
+        assert_same_rows(QUERIES[name](spark, history), defined_result(history, name))
+    scan = next(stage for stage in meter.stages if stage.inputRecords() == REPORTS)
+    assert scan.peakExecutionMemory() == 0
+
+
+def test_more_silent_days_make_more_tasks_and_are_not_shuffled(spark, tmp_path, monkeypatch):
+    prices = [report(1, 180, at("1969-07-01")), report(2, 190, at("1970-06-30"))]
+    location = land(tmp_path, fuel_stations=[station(1), station(2)], fuel_prices=prices)
+    monkeypatch.setattr(cycles, "_FILLED_DAYS_PER_TASK", 10, raising=False)
+    with metered(spark) as meter:
+        filled = QUERIES["daily_by_region_filled"](spark, location).toArrow()
+    assert_same_rows(filled, defined_result(location, "daily_by_region_filled"))
+    assert filled.num_rows == 365
+    assert meter.shuffled < 60
+    assert meter.widest == 36
