@@ -55,7 +55,7 @@ def check_accepted_range(spark: SparkSession, location: str) -> DataFrame:
 
 def check_has_rows(spark: SparkSession, location: str) -> DataFrame:
     """The size of each derived table and whether it is empty, which every other check would let pass."""
-    return quality.emptiness(_checked_tables(Market(spark, location)))
+    return quality.emptiness(_checked_tables(Market(spark, location), LATEST, DAILY, CYCLE))
 
 
 def row_count_reconciliation(spark: SparkSession, location: str) -> DataFrame:

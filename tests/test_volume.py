@@ -240,3 +240,9 @@ def test_more_silent_days_make_more_tasks_and_are_not_shuffled(spark, tmp_path,
     assert filled.num_rows == 365
     assert meter.shuffled < 60
     assert meter.widest == 36
+
+
+def test_tables_are_counted_without_being_stored(spark, history):
+    with metered(spark) as meter:
+        assert_same_rows(QUERIES["check_has_rows"](spark, history), defined_result(history, "check_has_rows"))
+    assert sum(stage.outputRecords() for stage in meter.stages) == REPORTS
