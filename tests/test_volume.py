@@ -222,6 +222,7 @@ def test_a_long_log_is_split_over_more_tasks_with_the_same_result(spark, history
         "check_not_null",
         "weekday_price_profile",
         "prices_as_of",
+        "quality_report",
     ],
 )
 def test_the_tasks_that_scan_the_log_hold_none_of_it(spark, history, name):
