@@ -11,6 +11,7 @@ from forecourt import session
 from forecourt.jobs import incremental
 from forecourt.jobs.outputs import Outputs
 from forecourt.jobs.raw_state import RawState
+from forecourt.jobs.refresh import refresh
 from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
 from forecourt.operators import sieves
@@ -248,3 +249,13 @@ def test_tables_are_counted_without_being_stored(spark, history):
     with metered(spark) as meter:
         assert_same_rows(QUERIES["check_has_rows"](spark, history), defined_result(history, "check_has_rows"))
     assert sum(stage.outputRecords() for stage in meter.stages) == REPORTS
+
+
+def test_a_blocked_refresh_does_not_shuffle_the_log(spark, history, tmp_path):
+    market = Market(spark, history)
+    prices = market.raw_prices.union(frame(spark, [report(1, None, at("2026-10-01"))], "fuel_prices"))
+    with metered(spark) as meter:
+        run = refresh(market.raw_stations, prices, Outputs(spark, str(tmp_path)))
+    outcome = [(step.status, step.row_count) for step in run.steps]
+    assert outcome == [("ok", STATIONS), ("error", REPORTS + 1)] + [("skipped", None)] * 5
+    assert meter.shuffled < REPORTS / 20
