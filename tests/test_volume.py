@@ -259,3 +259,13 @@ def test_a_blocked_refresh_does_not_shuffle_the_log(spark, history, tmp_path):
     outcome = [(step.status, step.row_count) for step in run.steps]
     assert outcome == [("ok", STATIONS), ("error", REPORTS + 1)] + [("skipped", None)] * 5
     assert meter.shuffled < REPORTS / 20
+
+
+def test_current_prices_are_found_without_holding_the_digest(spark, history):
+    market = Market(spark, history)
+    reports = marts.reports_in(session.materialize(marts.digest(market.prices)))
+    with metered(spark) as meter:
+        latest = marts.latest_by_station(reports, market.stations).toArrow()
+    assert_same_rows(latest, defined_result(history, "latest_by_station"))
+    assert next(stage for stage in meter.stages if stage.inputRecords() == REPORTS).peakExecutionMemory() == 0
+    assert reports.count() < 2 * STATIONS
