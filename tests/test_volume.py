@@ -269,3 +269,13 @@ def test_current_prices_are_found_without_holding_the_digest(spark, history):
     assert_same_rows(latest, defined_result(history, "latest_by_station"))
     assert next(stage for stage in meter.stages if stage.inputRecords() == REPORTS).peakExecutionMemory() == 0
     assert reports.count() < 2 * STATIONS
+
+
+def test_the_first_current_prices_sort_only_the_reports_that_contend(spark, states, tmp_path, monkeypatch):
+    now, outputs = states[0], Outputs(spark, str(tmp_path))
+    expected = marts.latest_by_station(now.prices(), now.stations())
+    offered, newest = [], marts.newest_reports
+    monkeypatch.setattr(marts, "newest_reports", lambda rows: offered.append(rows) or newest(rows))
+    incremental.update_latest(now, outputs)
+    assert_same_rows(outputs.latest.read(), expected)
+    assert offered[0].count() < 2 * STATIONS
