@@ -279,3 +279,12 @@ def test_the_first_current_prices_sort_only_the_reports_that_contend(spark, stat
     incremental.update_latest(now, outputs)
     assert_same_rows(outputs.latest.read(), expected)
     assert offered[0].count() < 2 * STATIONS
+
+
+def test_weekdays_shrink_before_their_shuffle_however_wide_it_is(spark, history):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "64")
+    with metered(wide) as meter:
+        profile = QUERIES["weekday_price_profile"](wide, history).toArrow()
+    assert_same_rows(profile, defined_result(history, "weekday_price_profile"))
+    assert meter.shuffled < 3.25 * REPORTS
