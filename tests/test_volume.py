@@ -14,7 +14,7 @@ from forecourt.jobs.raw_state import RawState
 from forecourt.jobs.refresh import refresh
 from forecourt.jobs.sync import RawStore
 from forecourt.market import Market
-from forecourt.operators import sieves
+from forecourt.operators import checks, sieves
 from forecourt.operators.spatial import summarise_within
 from forecourt.plans import cycles, marts, upserts
 from forecourt.plans.geography import located
@@ -288,3 +288,11 @@ def test_weekdays_shrink_before_their_shuffle_however_wide_it_is(spark, history)
         profile = QUERIES["weekday_price_profile"](wide, history).toArrow()
     assert_same_rows(profile, defined_result(history, "weekday_price_profile"))
     assert meter.shuffled < 3.25 * REPORTS
+
+
+def test_the_tasks_that_scan_a_table_for_repeated_keys_hold_none_of_it(spark):
+    rows = session.materialize(spark.range(REPORTS).selectExpr("nullif(greatest(id, 1), 1) AS code", "1 AS day"))
+    with metered(spark) as meter:
+        results = checks.run_checks({"days": rows}, {"days": [checks.UniqueCombination(["code", "day"])]})
+        assert values(results, "failures") == [(1,)]
+    assert [stage.peakExecutionMemory() for stage in meter.stages if stage.inputRecords()] == [0]
